@@ -65,3 +65,32 @@ def materialize(spark: SparkSession, df: DataFrame, job: str) -> DataFrame:
     path = new_work_dir(spark, job)
     df.write.parquet(path)
     return spark.read.parquet(path)
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable by Python workers (once per application).
+
+    Python UDFs and ``mapInPandas`` functions defined here are unpickled on executors, which need
+    the package; it is zipped into the shared folder and added with ``addPyFile``.
+    """
+    import os
+    import zipfile
+
+    app = spark.sparkContext.applicationId
+    if app in _SHIPPED:
+        return
+    pkg_dir = os.path.dirname(os.path.abspath(__file__))
+    target = new_work_dir(spark, "pyfiles").removeprefix("file:")
+    os.makedirs(target, exist_ok=True)
+    archive = f"{target}/tessera.zip"
+    with zipfile.ZipFile(archive, "w") as zf:
+        for base, _dirs, files in os.walk(pkg_dir):
+            for name in files:
+                if name.endswith(".py") or name.endswith(".sql"):
+                    full = os.path.join(base, name)
+                    zf.write(full, os.path.relpath(full, os.path.dirname(pkg_dir)))
+    spark.sparkContext.addPyFile(archive)
+    _SHIPPED.add(app)
