@@ -232,12 +232,11 @@ def indicator_values(responses: DataFrame, label_window_seconds: int = 60) -> Da
     labels = (landed(responses, COUNTRY_API)
               .withColumn("parsed", F.from_json("body", COUNTRY_JSON))
               .filter(F.col("parsed.countries").isNotNull()))
-    window_us = label_window_seconds * 1_000_000
     events = (ind.select("pipeline_id", "response_id", F.lit(None).cast("bigint").alias("label_id"),
-                         F.unix_micros(F.col("requested_at").cast("timestamp")).alias("t"), F.lit(1).alias("kind"))
+                         F.col("requested_at").alias("t"), F.lit(1).alias("kind"))
               .unionByName(labels.select("pipeline_id", F.lit(None).cast("bigint").alias("response_id"),
                                          F.col("response_id").alias("label_id"),
-                                         (F.unix_micros(F.col("requested_at").cast("timestamp")) - window_us).alias("t"),
+                                         F.timestamp_add("SECOND", F.lit(-label_window_seconds), F.col("requested_at")).alias("t"),
                                          F.lit(0).alias("kind"))))
     w = (Window.partitionBy("pipeline_id").orderBy("t", "kind", "label_id")
          .rowsBetween(Window.unboundedPreceding, Window.currentRow))

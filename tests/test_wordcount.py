@@ -13,7 +13,7 @@ def test_word_queries_match_sql(spark, request, data):
 
 
 def test_tokens_keep_case_and_punctuation(spark):
-    lines = spark.createDataFrame([("Sun sun sun,  sun",), ("",), ("  \t ",), ("a b​c\x1cd",)], "line string")
+    lines = spark.createDataFrame([("Sun sun sun,  sun",), ("",), ("  \t ",), ("a b\u200bc\x1cd",)], "line string")
     got = {r.word: r.n for r in W.word_counts(lines).collect()}
     assert got == {"Sun": 1, "sun": 2, "sun,": 1, "a": 1, "b\u200bc": 1, "d": 1}
 
