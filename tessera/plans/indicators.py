@@ -216,7 +216,7 @@ INDICATOR_JSON = "struct<values: map<string, map<string, map<string, double>>>>"
 COUNTRY_JSON = "struct<countries: map<string, struct<label: string>>>"
 
 
-def indicator_values(responses: DataFrame, label_window_seconds: int = 60) -> DataFrame:
+def indicator_value_rows(responses: DataFrame, label_window_seconds: int = 60) -> DataFrame:
     """Flatten indicator API responses to (code, country label, year, value).
 
     Labels come from the same pipeline's latest parsable country-list response requested no
@@ -245,16 +245,21 @@ def indicator_values(responses: DataFrame, label_window_seconds: int = 60) -> Da
                .select("response_id", "label_id"))
     label_maps = labels.select(F.col("response_id").alias("label_id"), F.col("parsed.countries").alias("labels"))
     per_response = (ind.join(matched, "response_id").join(label_maps, "label_id")
-                    .select("response_id", "pipeline_id", "year", "labels",
+                    .select("response_id", "pipeline_id", "requested_at", "year", "labels",
                             F.explode(F.coalesce(F.col("parsed.values")["NGDPD"],
                                                  F.create_map().cast("map<string,map<string,double>>"))).alias("code", "years")))
     return (per_response
             .withColumn("country", F.col("labels")[F.col("code")]["label"])
             .filter(F.col("country").isNotNull())
-            .select("response_id", "pipeline_id", "code", "country", "year",
+            .select("response_id", "pipeline_id", "requested_at", "code", "country", "year",
                     round_half_up(F.col("years")[F.col("year")]).alias("gdp_usd_billion")))
 
 
+def indicator_values(responses: DataFrame, label_window_seconds: int = 60) -> DataFrame:
+    """(response_id, pipeline_id, code, country, year, gdp_usd_billion) of every indicator response."""
+    return indicator_value_rows(responses, label_window_seconds).drop("requested_at")
+
+
 # ---------------------------------------------------------------------------------------------
 # Queries: (spark, tables_dir) -> DataFrame
 # ---------------------------------------------------------------------------------------------
