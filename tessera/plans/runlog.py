@@ -163,6 +163,10 @@ SELECT d.pipeline_id, l.ts AS last_load_at, l.line_no
 FROM (SELECT DISTINCT pipeline_id FROM etl_log) d LEFT JOIN l ON d.pipeline_id = l.pipeline_id AND l.rn = 1
 """
 
+LOADED_PIPELINES_SQL = f"""
+SELECT * FROM ({LAST_LOAD_SQL}) t WHERE last_load_at IS NOT NULL
+"""
+
 FRESHNESS_SQL = f"""
 WITH p AS ({PARSED_LOG_SQL}),
 l AS (

@@ -41,6 +41,19 @@ def valid_trips(trips: DataFrame) -> DataFrame:
     return trips.filter(is_valid_trip())
 
 
+EXACT = "decimal(38,10)"
+
+
+def exact_sum(col: Column) -> Column:
+    """Sum of doubles accumulated as decimals: exact and independent of row order and
+    partitioning, so daily, zonal, monthly and streamed sums add up to the same totals."""
+    return F.sum(col.cast(EXACT))
+
+
+def as_double(col: Column) -> Column:
+    return col.cast("double")
+
+
 def trips_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "taxi_trips")
 
@@ -53,17 +66,22 @@ def trip_totals(valid: DataFrame) -> DataFrame:
     """One row: trip count, fare sum (0 when empty) and mean distance (nulls add 0; 0 when empty)."""
     return valid.agg(
         F.count(F.lit(1)).alias("total_trips"),
-        F.coalesce(F.sum("fare_amount"), F.lit(0.0)).alias("total_fare"),
-        F.coalesce(F.try_divide(F.sum(F.coalesce("trip_distance", F.lit(0.0))), F.count(F.lit(1))),
+        F.coalesce(as_double(exact_sum(F.col("fare_amount"))), F.lit(0.0)).alias("total_fare"),
+        F.coalesce(F.try_divide(as_double(exact_sum(F.coalesce("trip_distance", F.lit(0.0)))), F.count(F.lit(1))),
                    F.lit(0.0)).alias("avg_trip_distance"))
 
 
 def daily_rollup(valid: DataFrame) -> DataFrame:
-    """Per pickup date: trips, fare sum and distance sum (for rolling totals up without a rescan)."""
+    """Per pickup date: trips and exact (decimal) fare and distance sums, so totals can be rolled
+    up from the days without a second scan and without rounding drift."""
     return (valid.groupBy(F.to_date(PICKUP).alias("pickup_date"))
             .agg(F.count(F.lit(1)).alias("trips"),
-                 F.sum("fare_amount").alias("daily_fare"),
-                 F.sum(F.coalesce("trip_distance", F.lit(0.0))).alias("distance_sum")))
+                 exact_sum(F.col("fare_amount")).alias("fare_exact"),
+                 exact_sum(F.coalesce("trip_distance", F.lit(0.0))).alias("distance_exact")))
+
+
+def daily_report(daily: DataFrame) -> DataFrame:
+    return daily.select("pickup_date", "trips", as_double(F.col("fare_exact")).alias("daily_fare"))
 
 
 def totals_from_daily(daily: DataFrame) -> DataFrame:
@@ -71,8 +89,8 @@ def totals_from_daily(daily: DataFrame) -> DataFrame:
     trips = F.coalesce(F.sum("trips"), F.lit(0)).cast("bigint")
     return daily.agg(
         trips.alias("total_trips"),
-        F.coalesce(F.sum("daily_fare"), F.lit(0.0)).alias("total_fare"),
-        F.coalesce(F.try_divide(F.sum("distance_sum"), trips), F.lit(0.0)).alias("avg_trip_distance"))
+        F.coalesce(as_double(F.sum("fare_exact")), F.lit(0.0)).alias("total_fare"),
+        F.coalesce(F.try_divide(as_double(F.sum("distance_exact")), trips), F.lit(0.0)).alias("avg_trip_distance"))
 
 
 def zone_daily(valid: DataFrame) -> DataFrame:
@@ -80,8 +98,8 @@ def zone_daily(valid: DataFrame) -> DataFrame:
     keeps a zone holding a large share of trips from overloading one task."""
     return (valid.groupBy("pu_location_id", F.to_date(PICKUP).alias("pickup_date"))
             .agg(F.count(F.lit(1)).alias("trips"),
-                 F.sum("fare_amount").alias("fare_sum"),
-                 F.sum(F.coalesce("trip_distance", F.lit(0.0))).alias("distance_sum")))
+                 as_double(exact_sum(F.col("fare_amount"))).alias("fare_sum"),
+                 as_double(exact_sum(F.coalesce("trip_distance", F.lit(0.0)))).alias("distance_sum")))
 
 
 def monthly_partial_totals(trips: DataFrame) -> DataFrame:
@@ -91,17 +109,19 @@ def monthly_partial_totals(trips: DataFrame) -> DataFrame:
     table is scanned once. Files without a valid trip keep a row of zeros.
     """
     valid = is_valid_trip()
+    zero = F.lit(0).cast(EXACT)
     per_file = (trips.groupBy("source_file")
                 .agg(F.count_if(valid).alias("trips"),
-                     F.coalesce(F.sum(F.when(valid, F.col("fare_amount"))), F.lit(0.0)).alias("fare_sum"),
-                     F.coalesce(F.sum(F.when(valid, F.coalesce("trip_distance", F.lit(0.0)))), F.lit(0.0)).alias("distance_sum")))
+                     F.coalesce(exact_sum(F.when(valid, F.col("fare_amount"))), zero).alias("fare_sum"),
+                     F.coalesce(exact_sum(F.when(valid, F.coalesce("trip_distance", F.lit(0.0)))), zero).alias("distance_sum")))
     combined = per_file.agg(F.lit(None).cast("string").alias("source_file"),
                             F.coalesce(F.sum("trips"), F.lit(0)).cast("bigint").alias("trips"),
-                            F.coalesce(F.sum("fare_sum"), F.lit(0.0)).alias("fare_sum"),
-                            F.coalesce(F.sum("distance_sum"), F.lit(0.0)).alias("distance_sum"))
+                            F.coalesce(F.sum("fare_sum"), zero).cast(EXACT).alias("fare_sum"),
+                            F.coalesce(F.sum("distance_sum"), zero).cast(EXACT).alias("distance_sum"))
     return (per_file.unionByName(combined)
-            .withColumn("avg_trip_distance",
-                        F.coalesce(F.try_divide(F.col("distance_sum"), F.col("trips")), F.lit(0.0))))
+            .select("source_file", "trips", as_double(F.col("fare_sum")).alias("fare_sum"),
+                    as_double(F.col("distance_sum")).alias("distance_sum"),
+                    F.coalesce(F.try_divide(as_double(F.col("distance_sum")), F.col("trips")), F.lit(0.0)).alias("avg_trip_distance")))
 
 
 def reject_reason() -> Column:
@@ -138,7 +158,7 @@ def taxi_year_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     daily.write.parquet(f"{root}/daily_rollup")
     daily = spark.read.parquet(f"{root}/daily_rollup")
     write_summary_json(totals_from_daily(daily), f"{root}/totals")
-    report = daily.select("pickup_date", "trips", "daily_fare")
+    report = daily_report(daily)
     write_single_csv(report, f"{root}/daily", [F.col("pickup_date")])
     return report
 
@@ -199,9 +219,9 @@ def taxi_fare_quantiles_approx(spark: SparkSession, tables_dir: str) -> DataFram
 
 TRIP_TOTALS_SQL = """
 SELECT count(*)::BIGINT AS total_trips,
-       coalesce(sum(fare_amount), 0)::DOUBLE AS total_fare,
+       coalesce(sum(fare_amount::DECIMAL(38,10)), 0)::DOUBLE AS total_fare,
        CASE WHEN count(*) = 0 THEN 0.0
-            ELSE sum(coalesce(trip_distance, 0))::DOUBLE / count(*) END AS avg_trip_distance
+            ELSE sum(coalesce(trip_distance, 0)::DECIMAL(38,10))::DOUBLE / count(*) END AS avg_trip_distance
 FROM taxi_trips
 WHERE fare_amount > 0
   AND tpep_pickup_datetime >= TIMESTAMP '2024-01-01 00:00:00'
@@ -211,7 +231,7 @@ WHERE fare_amount > 0
 DAILY_METRICS_SQL = """
 SELECT CAST(tpep_pickup_datetime AS DATE) AS pickup_date,
        count(*)::BIGINT AS trips,
-       sum(fare_amount)::DOUBLE AS daily_fare
+       sum(fare_amount::DECIMAL(38,10))::DOUBLE AS daily_fare
 FROM taxi_trips
 WHERE fare_amount > 0
   AND tpep_pickup_datetime >= TIMESTAMP '2024-01-01 00:00:00'
@@ -222,8 +242,8 @@ GROUP BY 1
 ZONE_DAILY_SQL = """
 SELECT pu_location_id, CAST(tpep_pickup_datetime AS DATE) AS pickup_date,
        count(*)::BIGINT AS trips,
-       sum(fare_amount)::DOUBLE AS fare_sum,
-       sum(coalesce(trip_distance, 0))::DOUBLE AS distance_sum
+       sum(fare_amount::DECIMAL(38,10))::DOUBLE AS fare_sum,
+       sum(coalesce(trip_distance, 0)::DECIMAL(38,10))::DOUBLE AS distance_sum
 FROM taxi_trips
 WHERE fare_amount > 0
   AND tpep_pickup_datetime >= TIMESTAMP '2024-01-01 00:00:00'
@@ -235,8 +255,8 @@ MONTHLY_PARTIAL_TOTALS_SQL = """
 WITH f AS (
   SELECT source_file,
          count(*) FILTER (WHERE v)::BIGINT AS trips,
-         coalesce(sum(fare_amount) FILTER (WHERE v), 0)::DOUBLE AS fare_sum,
-         coalesce(sum(coalesce(trip_distance, 0)) FILTER (WHERE v), 0)::DOUBLE AS distance_sum
+         coalesce(sum(fare_amount::DECIMAL(38,10)) FILTER (WHERE v), 0) AS fare_sum,
+         coalesce(sum(coalesce(trip_distance, 0)::DECIMAL(38,10)) FILTER (WHERE v), 0) AS distance_sum
   FROM (SELECT *, coalesce(fare_amount > 0
                   AND tpep_pickup_datetime >= TIMESTAMP '2024-01-01 00:00:00'
                   AND tpep_pickup_datetime < TIMESTAMP '2025-01-01 00:00:00', false) AS v
@@ -245,11 +265,11 @@ WITH f AS (
 ), u AS (
   SELECT * FROM f
   UNION ALL
-  SELECT NULL, coalesce(sum(trips), 0)::BIGINT, coalesce(sum(fare_sum), 0)::DOUBLE,
-         coalesce(sum(distance_sum), 0)::DOUBLE FROM f
+  SELECT NULL, coalesce(sum(trips), 0)::BIGINT, coalesce(sum(fare_sum), 0),
+         coalesce(sum(distance_sum), 0) FROM f
 )
-SELECT source_file, trips, fare_sum, distance_sum,
-       CASE WHEN trips = 0 THEN 0.0 ELSE distance_sum / trips END AS avg_trip_distance
+SELECT source_file, trips, fare_sum::DOUBLE AS fare_sum, distance_sum::DOUBLE AS distance_sum,
+       CASE WHEN trips = 0 THEN 0.0 ELSE distance_sum::DOUBLE / trips END AS avg_trip_distance
 FROM u
 """
 
