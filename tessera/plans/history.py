@@ -18,6 +18,7 @@ from tessera.session import new_work_dir
 from tessera.sources.tables import read_table
 
 HISTORY_COLUMNS = ["pipeline_id", "country", "period", "gdp_usd_billion", "archived_at"]
+HISTORY_SCHEMA = "pipeline_id bigint, country string, gdp_usd_billion double, archived_at timestamp_ntz, period string"
 DEFAULT_WIDE_PERIODS = ["2023-1", "2023-2", "2024-1", "2024-2"]
 DEFAULT_WANTED_PERIODS = ["2022-2", "2023-1", "2023-2", "2024-1", "2024-2", "2025-1"]
 
@@ -117,7 +118,7 @@ def store_history(history: DataFrame, path: str) -> None:
 
 
 def read_history(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path).select(*HISTORY_COLUMNS)
+    return spark.read.schema(HISTORY_SCHEMA).parquet(path).select(*HISTORY_COLUMNS)
 
 
 def rewrite_periods(spark: SparkSession, new_history: DataFrame, periods: DataFrame, path: str,
@@ -130,7 +131,7 @@ def rewrite_periods(spark: SparkSession, new_history: DataFrame, periods: DataFr
     staging = new_work_dir(spark, "history_staging")
     (new_history.join(periods.select("period").distinct(), "period", "left_semi")
      .select(*HISTORY_COLUMNS).write.partitionBy("period").parquet(staging))
-    (spark.read.parquet(staging).select(*HISTORY_COLUMNS)
+    (read_history(spark, staging)
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("period").parquet(path))
     if table_name:
         spark.sql(f"DROP TABLE IF EXISTS {table_name}")
