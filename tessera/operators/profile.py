@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import FractionalType, IntegralType
 
 from tessera.operators.ranking import ranked_small
+from tessera.session import ship_package
 
 
 def numeric_columns(df: DataFrame) -> list[str]:
@@ -98,29 +99,77 @@ def histograms(df: DataFrame, cols: Sequence[str] | None = None, bins: int = 10)
                     F.coalesce("count", F.lit(0)).alias("count")))
 
 
-def correlation_matrix(df: DataFrame, cols: Sequence[str] | None = None) -> DataFrame:
-    """Pearson r of every ordered pair over pairwise-complete rows, in one aggregation.
+PAIR_STATS_SCHEMA = ("i int, j int, n double, sx double, sy double, sxx double, syy double, sxy double, "
+                     "xmin double, xmax double, ymin double, ymax double")
+
 
-    Each pair uses its own masked columns, so both deviations cover the same rows; r is null when
-    fewer than two rows remain or a column is constant there, and exactly 1 on the diagonal.
+def correlation_matrix(df: DataFrame, cols: Sequence[str] | None = None) -> DataFrame:
+    """Pearson r of every ordered pair over pairwise-complete rows.
+
+    One small aggregation gives each column's mean, used as a shift that keeps the sums of
+    squares well conditioned. Each task then turns its Arrow batches into matrices and
+    accumulates, for every pair at once, the count, shifted sums, sums of squares and cross
+    products and the extremes over the rows where both values are present (a few matrix
+    products per batch). The per-task results, 256 rows each for 16 columns, are summed by one
+    small aggregation. r is null with fewer than two rows or a constant column, 1 on the diagonal.
     """
     cols = list(cols) if cols is not None else numeric_columns(df)
-    x = {c: F.col(f"`{c}`").cast("double") for c in cols}
-    aggs = []
-    pairs = [(i, j) for i in range(len(cols)) for j in range(i + 1, len(cols))]
-    for i, j in pairs:
-        a = F.when(x[cols[j]].isNotNull(), x[cols[i]])
-        b = F.when(x[cols[i]].isNotNull(), x[cols[j]])
-        aggs.append(F.try_divide(F.covar_samp(a, b), F.stddev_samp(a) * F.stddev_samp(b)).alias(f"r_{i}_{j}"))
-    for i, c in enumerate(cols):
-        aggs.append(F.when((F.count(x[c]) >= 2) & (F.stddev_samp(x[c]) > 0), F.lit(1.0)).alias(f"r_{i}_{i}"))
-    wide = df.agg(*aggs)
-    structs = []
-    for i, ci in enumerate(cols):
-        for j, cj in enumerate(cols):
-            key = f"r_{min(i, j)}_{max(i, j)}"
-            structs.append(F.struct(F.lit(ci).alias("x"), F.lit(cj).alias("y"), F.col(key).alias("r")))
-    return wide.select(F.inline(F.array(*structs)))
+    k = len(cols)
+    values = df.select(*[F.col(f"`{c}`").cast("double").alias(f"c{i}") for i, c in enumerate(cols)])
+    shift_row = values.agg(*[F.avg(f"c{i}").alias(f"m{i}") for i in range(k)]).collect()[0]
+    shifts = [float(shift_row[f"m{i}"]) if shift_row[f"m{i}"] is not None else 0.0 for i in range(k)]
+    ship_package(df.sparkSession)
+
+    def partial_moments(batches):
+        import numpy as np
+        import pandas as pd
+        acc = None
+        ref = np.array(shifts)
+        for b in batches:
+            x = b.to_numpy(dtype="float64", na_value=np.nan)
+            m = ~np.isnan(x)
+            z = np.where(m, x - ref, 0.0)
+            mf = m.astype("float64")
+            big = np.where(m, x, np.inf)
+            small = np.where(m, x, -np.inf)
+            lo = np.full((k, k), np.inf)
+            hi = np.full((k, k), -np.inf)
+            for j in range(k):
+                rows = m[:, j]
+                if rows.any():
+                    lo[:, j] = big[rows].min(axis=0)
+                    hi[:, j] = small[rows].max(axis=0)
+            part = {"n": mf.T @ mf, "sx": z.T @ mf, "sxx": (z * z).T @ mf, "sxy": z.T @ z, "lo": lo, "hi": hi}
+            if acc is None:
+                acc = part
+            else:
+                for key in ("n", "sx", "sxx", "sxy"):
+                    acc[key] += part[key]
+                acc["lo"] = np.minimum(acc["lo"], lo)
+                acc["hi"] = np.maximum(acc["hi"], hi)
+        if acc is None:
+            return
+        ii, jj = np.meshgrid(np.arange(k), np.arange(k), indexing="ij")
+        yield pd.DataFrame({
+            "i": ii.ravel().astype("int32"), "j": jj.ravel().astype("int32"),
+            "n": acc["n"].ravel(), "sx": acc["sx"].ravel(), "sy": acc["sx"].T.ravel(),
+            "sxx": acc["sxx"].ravel(), "syy": acc["sxx"].T.ravel(), "sxy": acc["sxy"].ravel(),
+            "xmin": acc["lo"].ravel(), "xmax": acc["hi"].ravel(),
+            "ymin": acc["lo"].T.ravel(), "ymax": acc["hi"].T.ravel()})
+
+    stats = (values.mapInPandas(partial_moments, PAIR_STATS_SCHEMA)
+             .groupBy("i", "j").agg(*[F.sum(c).alias(c) for c in ("n", "sx", "sy", "sxx", "syy", "sxy")],
+                                    F.min("xmin").alias("xmin"), F.max("xmax").alias("xmax"),
+                                    F.min("ymin").alias("ymin"), F.max("ymax").alias("ymax")))
+    n = F.col("n")
+    cov = F.col("sxy") - F.col("sx") * F.col("sy") / n
+    vx = F.col("sxx") - F.col("sx") * F.col("sx") / n
+    vy = F.col("syy") - F.col("sy") * F.col("sy") / n
+    defined = (n >= 2) & (F.col("xmin") < F.col("xmax")) & (F.col("ymin") < F.col("ymax"))
+    r = F.when(defined & (F.col("i") == F.col("j")), F.lit(1.0)).when(defined, cov / F.sqrt(vx * vy))
+    names = F.array(*[F.lit(c) for c in cols])
+    return stats.select(F.element_at(names, F.col("i") + 1).alias("x"), F.element_at(names, F.col("j") + 1).alias("y"),
+                        r.alias("r"))
 
 
 def value_counts(df: DataFrame, col: str, count_col: str = "count") -> DataFrame:

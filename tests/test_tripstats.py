@@ -29,7 +29,9 @@ def test_profile_counts(spark, sf001):
         assert r.rows == n and r.non_null == df.filter(f"`{r.column_name}` IS NOT NULL").count()
 
 
-def test_correlations_match_numpy(spark, odd):
+@pytest.mark.parametrize("data", ["sf001", "odd"])
+def test_correlations_match_numpy(spark, request, data):
+    odd = request.getfixturevalue(data)
     pdf = spark.read.parquet(f"{odd}/taxi_trips.parquet").select(*TS.NUMERIC_TRIP_COLUMNS).toPandas().astype(float)
     got = {(r.x, r.y): r.r for r in TS.trip_correlations(spark, odd).collect()}
     assert len(got) == len(TS.NUMERIC_TRIP_COLUMNS) ** 2
