@@ -103,9 +103,11 @@ def malformed_gdp_rows(extract: DataFrame) -> DataFrame:
 def latest_per_pipeline(rows: DataFrame) -> DataFrame:
     """Response id of each pipeline's latest page (requested_at, then response_id) among ``rows``.
 
-    A partial aggregate: each task forwards one row per pipeline, whatever the skew.
+    Rows are first reduced to one per page with a hash aggregate, so the struct maximum (a sort
+    aggregate) only sees pages, and each task forwards one row per pipeline, whatever the skew.
     """
-    return (rows.groupBy("pipeline_id")
+    pages = rows.select("pipeline_id", "requested_at", "response_id").distinct()
+    return (pages.groupBy("pipeline_id")
             .agg(F.max(F.struct("requested_at", "response_id")).alias("latest"))
             .select("pipeline_id", F.col("latest.requested_at").alias("loaded_at"),
                     F.col("latest.response_id").alias("response_id")))
