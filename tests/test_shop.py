@@ -42,3 +42,25 @@ CASES = [
 def test_shop_queries_match_sql(spark, request, data, query, sql):
     d = request.getfixturevalue(data)
     assert_same_rows(query(spark, d), d, sql)
+
+
+def test_collated_names_sort_accents_with_base_letter(spark, sf001):
+    import unicodedata
+
+    def primary(name):
+        return "".join(ch for ch in unicodedata.normalize("NFD", name) if not unicodedata.combining(ch)).lower()
+
+    rows = S.customer_names_collated(spark, sf001).orderBy("position").collect()
+    names = [r.customer_name for r in rows]
+    assert [r.position for r in rows] == list(range(1, len(rows) + 1))
+    assert len(names) == len(set(names))
+    assert any(primary(n) != n.lower() for n in names)
+    assert all(primary(a) <= primary(b) for a, b in zip(names, names[1:]))
+
+
+def test_tables_created_with_defaults(spark, sf001):
+    report = S.shop_tables_create(spark, sf001).collect()
+    tables = {r.table_name for r in report}
+    assert tables == {"customers", "suppliers", "products", "orders", "order_details"}
+    rows = {r.table_name: r.rows for r in report}
+    assert rows["customers"] == spark.read.parquet(f"{sf001}/shop_customers.parquet").count()
