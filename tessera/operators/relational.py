@@ -1,0 +1,159 @@
+"""General relational building blocks: projections, predicates, joins, sorts and reshaping.
+
+Each is a one-step DataFrame or Column function with explicit semantics (null handling, case
+folding, tie order), so jobs state those choices once instead of re-deriving them.
+"""
+
+from __future__ import annotations
+
+import operator
+from collections.abc import Mapping, Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+_COMPARE = {"=": operator.eq, "<>": operator.ne, "!=": operator.ne, "<": operator.lt, "<=": operator.le,
+            ">": operator.gt, ">=": operator.ge}
+
+
+def project(df: DataFrame, cols: Sequence[str] | slice) -> DataFrame:
+    """A named subset of columns, or a slice of them by position."""
+    names = df.columns[cols] if isinstance(cols, slice) else list(cols)
+    return df.select(*[F.col(f"`{c}`") for c in names])
+
+
+def rename(df: DataFrame, mapping: Mapping[str, str]) -> DataFrame:
+    return df.withColumnsRenamed(dict(mapping))
+
+
+def compare(col: Column, op: str, value) -> Column:
+    """``=``, ``<>``, ``<``, ``<=``, ``>``, ``>=`` with SQL null semantics (null is not true)."""
+    return _COMPARE[op](col, value)
+
+
+def filter_compare(df: DataFrame, col: str, op: str, value) -> DataFrame:
+    return df.filter(compare(F.col(col), op, value))
+
+
+def filter_null(df: DataFrame, col: str, negate: bool = False) -> DataFrame:
+    """IS NULL (or IS NOT NULL); an empty string is not null."""
+    return df.filter(F.col(col).isNotNull() if negate else F.col(col).isNull())
+
+
+def filter_in(df: DataFrame, col: str, values: Sequence) -> DataFrame:
+    return df.filter(F.col(col).isin(list(values)))
+
+
+def filter_between(df: DataFrame, col: str, lo, hi) -> DataFrame:
+    """Inclusive range; nulls are left out."""
+    return df.filter(F.col(col).between(lo, hi))
+
+
+def filter_positive(df: DataFrame, col: str) -> DataFrame:
+    """Not null and strictly above zero."""
+    return df.filter(F.col(col) > 0)
+
+
+def filter_non_negative(df: DataFrame, cols: Sequence[str]) -> DataFrame:
+    """Every listed column not null and at least zero, as one conjunction (pushed to the scan)."""
+    cond = F.lit(True)
+    for c in cols:
+        cond = cond & F.col(c).isNotNull() & (F.col(c) >= 0)
+    return df.filter(cond)
+
+
+def case_label(branches: Sequence[tuple[Column, object]], default) -> Column:
+    """Searched CASE: the first true branch wins; a null condition falls through to the default."""
+    out = None
+    for cond, value in branches:
+        out = F.when(cond, F.lit(value)) if out is None else out.when(cond, F.lit(value))
+    return out.otherwise(F.lit(default)) if out is not None else F.lit(default)
+
+
+def fill_missing(df: DataFrame, col: str, value) -> DataFrame:
+    return df.withColumn(col, F.coalesce(F.col(col), F.lit(value)))
+
+
+def join_keys(left: DataFrame, right: DataFrame, on: Sequence[str] | str, how: str) -> DataFrame:
+    """Equi-join of any kind (inner, left, right, full, left_semi, left_anti); the planner picks
+    broadcast or sort-merge from sizes measured at run time."""
+    return left.join(right, on, how)
+
+
+def not_in(left: DataFrame, col: str, values: DataFrame, values_col: str) -> DataFrame:
+    """Null-aware NOT IN: a null in the subquery keeps no row, and a null key is never kept.
+    Whether the subquery holds a null enters as a scalar subquery; the rest is an anti-join."""
+    nulls = values.agg(F.count_if(F.col(values_col).isNull()).alias("n")).scalar()
+    return (left.filter(F.col(col).isNotNull() & (nulls == 0))
+            .join(values.select(F.col(values_col).alias(col)).distinct(), col, "left_anti"))
+
+
+def sort(df: DataFrame, keys: Sequence[str], ascending: Sequence[bool] | None = None,
+         nulls_first: Sequence[bool] | None = None) -> DataFrame:
+    """Multi-key sort with explicit direction and null placement per key (default: nulls first
+    when ascending, last when descending)."""
+    asc = list(ascending) if ascending is not None else [True] * len(keys)
+    nf = list(nulls_first) if nulls_first is not None else list(asc)
+    return df.orderBy(*_ordered(keys, asc, nf))
+
+
+def _ordered(keys: Sequence[str], ascending: Sequence[bool], nulls_first: Sequence[bool]) -> list[Column]:
+    out = []
+    for k, asc, nf in zip(keys, ascending, nulls_first):
+        c = F.col(k)
+        out.append((c.asc_nulls_first() if nf else c.asc_nulls_last()) if asc
+                   else (c.desc_nulls_first() if nf else c.desc_nulls_last()))
+    return out
+
+
+def head(df: DataFrame, n: int, keys: Sequence[str], ascending: Sequence[bool] | None = None,
+         nulls_first: Sequence[bool] | None = None) -> DataFrame:
+    """First n rows of an order (per-task top-n, then a merge)."""
+    asc = list(ascending) if ascending is not None else [True] * len(keys)
+    nf = list(nulls_first) if nulls_first is not None else list(asc)
+    return df.orderBy(*_ordered(keys, asc, nf)).limit(n)
+
+
+def tail(df: DataFrame, n: int, keys: Sequence[str], ascending: Sequence[bool] | None = None,
+         nulls_first: Sequence[bool] | None = None, offset: int = 0) -> DataFrame:
+    """Last n rows of an order, the very last first; ``offset`` skips that many rows from the end
+    (``tail(df, 1, keys, offset=k - 1)`` is the k-th row from the end)."""
+    asc = list(ascending) if ascending is not None else [True] * len(keys)
+    nf = list(nulls_first) if nulls_first is not None else list(asc)
+    reversed_order = _ordered(keys, [not a for a in asc], [not x for x in nf])
+    ordered = df.orderBy(*reversed_order)
+    return (ordered.offset(offset) if offset else ordered).limit(n)
+
+
+def union_distinct(*frames: DataFrame) -> DataFrame:
+    """SQL UNION: rows of all frames, duplicates collapsed."""
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f)
+    return out.distinct()
+
+
+def union_all(frames: Sequence[DataFrame]) -> DataFrame:
+    """Concatenation by column name, duplicates kept."""
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f)
+    return out
+
+
+def zip_columns_to_rows(df: DataFrame, arrays: Mapping[str, str]) -> DataFrame:
+    """Parallel array columns (one list per output column) turned into rows."""
+    zipped = F.arrays_zip(*[F.col(src).alias(dst) for dst, src in arrays.items()])
+    return df.select(F.inline(zipped))
+
+
+def split_flatten(col: Column, sep: str) -> Column:
+    """Split each string of an array at ``sep`` (a regex), flatten, and drop blank entries."""
+    parts = F.flatten(F.transform(col, lambda s: F.split(s, sep)))
+    return F.filter(parts, lambda s: F.trim(s) != "")
+
+
+def map_to_rows(df: DataFrame, col: str, key_name: str = "key", value_name: str = "value") -> DataFrame:
+    """A map of key -> list column turned into one (key, member) row per list entry."""
+    return (df.select(F.explode(F.col(col)).alias(key_name, "_values"))
+            .select(key_name, F.explode("_values").alias(value_name)))

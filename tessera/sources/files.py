@@ -1,0 +1,49 @@
+"""File sources: monthly Parquet files as one dataset, text lines with extra entries, CSV with a
+header or with positional names, and column-oriented JSON extracts."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+
+def read_monthly(spark: SparkSession, paths: Sequence[str], schema: str) -> DataFrame:
+    """All monthly files as one dataset with one declared schema (a single scan, not a union of
+    per-file reads), so filters and column pruning apply to every file."""
+    return spark.read.schema(schema).parquet(*paths)
+
+
+def read_lines(spark: SparkSession, path: str, extra: Sequence[str] = ()) -> DataFrame:
+    """Lines of text files as a ``value`` column, plus extra entries appended."""
+    lines = spark.read.text(path)
+    if extra:
+        lines = lines.unionByName(spark.createDataFrame([(e,) for e in extra], "value string"))
+    return lines
+
+
+def read_csv_with_header(spark: SparkSession, path: str, types: dict[str, str]) -> DataFrame:
+    """CSV with a header row; columns are taken by header name and cast to the declared types.
+    A first header left blank is read as ``_c0``."""
+    raw = (spark.read.option("header", "true").option("escape", '"').option("multiLine", "true")
+           .option("nullValue", "\u0000").csv(path))
+    return raw.select(*[F.col(f"`{c}`").cast(t).alias(c) for c, t in types.items()])
+
+
+def read_csv_positional(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """Headerless CSV whose fields are named by position; the first line is data."""
+    return spark.read.schema(schema).option("header", "false").option("escape", '"').csv(path)
+
+
+def read_columnar_json(spark: SparkSession, path: str, names: dict[str, str]) -> DataFrame:
+    """A JSON document stored column -> row index -> value (one document per file), turned into
+    rows ordered by row index, with columns relabelled by ``names`` (source key -> new name)."""
+    doc = spark.read.text(path, wholetext=True).select(
+        F.from_json("value", "map<string, map<string, string>>").alias("doc"))
+    cells = (doc.select(F.explode("doc").alias("column", "cells"))
+             .select("column", F.explode("cells").alias("row", "value")))
+    keyed = cells.withColumn("row", F.col("row").cast("int"))
+    wide = keyed.groupBy("row").agg(*[F.max(F.when(F.col("column") == src, F.col("value"))).alias(dst)
+                                      for src, dst in names.items()])
+    return wide.withColumnRenamed("row", "row_index")

@@ -1,0 +1,80 @@
+import json
+import os
+import tempfile
+
+from pyspark.sql import functions as F
+
+from tessera.operators import relational as R
+from tessera.sources import files
+from tessera.sources.sinks import save_table
+
+
+def _df(spark):
+    return spark.createDataFrame([(1, "a", 5.0), (2, None, -1.0), (3, "", None), (4, "b", 0.0)],
+                                 "id long, s string, v double")
+
+
+def test_predicates_keep_sql_null_semantics(spark):
+    df = _df(spark)
+    assert [r.id for r in R.filter_compare(df, "v", "<>", 5.0).collect()] == [2, 4]
+    assert [r.id for r in R.filter_null(df, "s").collect()] == [2]
+    assert [r.id for r in R.filter_null(df, "s", negate=True).collect()] == [1, 3, 4]
+    assert [r.id for r in R.filter_in(df, "s", ["a", ""]).collect()] == [1, 3]
+    assert [r.id for r in R.filter_between(df, "v", 0.0, 5.0).collect()] == [1, 4]
+    assert [r.id for r in R.filter_positive(df, "v").collect()] == [1]
+    assert [r.id for r in R.filter_non_negative(df, ["v", "id"]).collect()] == [1, 4]
+    label = R.case_label([(F.col("v") > 1, "big"), (F.col("v") == 0, "zero")], "other")
+    assert [r[0] for r in df.select(label).collect()] == ["big", "other", "other", "zero"]
+    assert R.project(df, slice(0, 2)).columns == ["id", "s"]
+    assert R.rename(df, {"s": "t"}).columns == ["id", "t", "v"]
+
+
+def test_not_in_is_null_aware(spark):
+    df = _df(spark)
+    vals = spark.createDataFrame([(1,), (9,)], "x long")
+    assert sorted(r.id for r in R.not_in(df, "id", vals, "x").collect()) == [2, 3, 4]
+    with_null = spark.createDataFrame([(1,), (None,)], "x long")
+    assert R.not_in(df, "id", with_null, "x").count() == 0
+
+
+def test_sorts_heads_and_tails(spark):
+    df = _df(spark)
+    assert [r.id for r in R.sort(df, ["v"]).collect()] == [3, 2, 4, 1]
+    assert [r.id for r in R.sort(df, ["v"], [False]).collect()] == [1, 4, 2, 3]
+    assert [r.id for r in R.head(df, 2, ["id"]).collect()] == [1, 2]
+    assert [r.id for r in R.tail(df, 2, ["id"]).collect()] == [4, 3]
+    assert [r.id for r in R.tail(df, 1, ["id"], offset=2).collect()] == [2]
+
+
+def test_reshaping(spark):
+    df = spark.createDataFrame([(["x", "y"], [1, 2], {"R": ["a", "b"], "S": ["c"]}, ["p\nq", " ", "r"])],
+                               "a array<string>, b array<int>, m map<string, array<string>>, t array<string>")
+    rows = R.zip_columns_to_rows(df, {"name": "a", "n": "b"}).collect()
+    assert [(r.name, r.n) for r in rows] == [("x", 1), ("y", 2)]
+    assert sorted(tuple(r) for r in R.map_to_rows(df, "m", "region", "country").collect()) == [
+        ("R", "a"), ("R", "b"), ("S", "c")]
+    assert df.select(R.split_flatten(F.col("t"), "\n")).collect()[0][0] == ["p", "q", "r"]
+    u = R.union_distinct(spark.createDataFrame([(1,), (1,)], "x int"), spark.createDataFrame([(1,), (2,)], "x int"))
+    assert sorted(r.x for r in u.collect()) == [1, 2]
+
+
+def test_file_sources_round_trip(spark):
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    doc = {"Country": {"0": "World", "1": "A"}, "GDP": {"0": "10", "1": "—"}}
+    os.makedirs(f"{root}/raw")
+    with open(f"{root}/raw/part.json", "w", encoding="utf-8") as fh:
+        json.dump(doc, fh, ensure_ascii=False)
+    rows = files.read_columnar_json(spark, f"{root}/raw", {"Country": "country", "GDP": "value"}).orderBy("row_index").collect()
+    assert [(r.row_index, r.country, r.value) for r in rows] == [(0, "World", "10"), (1, "A", "—")]
+    df = _df(spark)
+    save_table(df, f"{root}/t", "fail")
+    save_table(df.limit(1), f"{root}/t", "skip")
+    assert spark.read.parquet(f"{root}/t").count() == 4
+    save_table(df.limit(1), f"{root}/t", "replace")
+    assert spark.read.parquet(f"{root}/t").count() == 1
+    df.write.parquet(f"{root}/m1")
+    df.write.parquet(f"{root}/m2")
+    assert files.read_monthly(spark, [f"{root}/m1", f"{root}/m2"], "id long, v double").count() == 8
+    with open(f"{root}/lines.txt", "w") as fh:
+        fh.write("one\ntwo\n")
+    assert [r.value for r in files.read_lines(spark, f"{root}/lines.txt", ["three"]).collect()] == ["one", "two", "three"]
