@@ -110,6 +110,11 @@ def etl_log_parse(spark: SparkSession, tables_dir: str) -> DataFrame:
     return parse_log(log)
 
 
+def etl_log_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run-log lines that do not parse, with their pipeline and line number."""
+    return rejected_lines(_log(spark, tables_dir))
+
+
 def etl_last_successful_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     return last_successful_load(_log(spark, tables_dir))
 
@@ -193,3 +198,8 @@ SELECT pipeline_id, line_no, task, ts AS started_at,
        CASE WHEN next_status = 'Finished' THEN (epoch(next_ts) - epoch(ts))::BIGINT END AS seconds
 FROM m WHERE status = 'Started'
 """
+
+LOG_REJECTS_SQL = f"""
+SELECT l.pipeline_id, l.line_no, l.line FROM etl_log l
+WHERE NOT EXISTS (SELECT 1 FROM ({PARSED_LOG_SQL}) p WHERE p.pipeline_id = l.pipeline_id AND p.line_no = l.line_no)
+"""

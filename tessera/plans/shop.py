@@ -455,6 +455,20 @@ def violation_counts(violations: DataFrame) -> DataFrame:
     return violations.groupBy("table_name", "rule").agg(F.count(F.lit(1)).alias("violations"))
 
 
+def shop_violation_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The constraint check's report: violations per table and rule."""
+    return violation_counts(constraint_violations(spark, tables_dir))
+
+
+def city_customer_pair_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per city (exact text, null cities left out): customers and the number of ordered pairs of
+    different customers there, n * (n - 1) -- the size of the same-city pairing without forming
+    the pairs."""
+    per_city = (_t(spark, tables_dir, "shop_customers").filter(F.col("city").isNotNull())
+                .groupBy("city").agg(F.count(F.lit(1)).alias("customers")))
+    return per_city.withColumn("ordered_pairs", F.col("customers") * (F.col("customers") - 1))
+
+
 # ---------------------------------------------------------------------------------------------
 # The same results in SQL (DuckDB dialect), over the raw tables
 # ---------------------------------------------------------------------------------------------
@@ -652,3 +666,13 @@ UNION ALL SELECT 'order_details', 'missing_reference', 'product_id', order_detai
 UNION ALL SELECT 'products', 'missing_reference', 'supplier_id', product_id, supplier_id::VARCHAR FROM products p
   WHERE supplier_id IS NOT NULL AND NOT EXISTS (SELECT 1 FROM shop_suppliers s WHERE s.supplier_id = p.supplier_id)
 """
+
+SHOP_VIOLATION_COUNTS_SQL = f"""
+SELECT table_name, rule, count(*)::BIGINT AS violations FROM ({SHOP_CONSTRAINT_VIOLATIONS_SQL}) v
+GROUP BY table_name, rule
+"""
+
+CITY_CUSTOMER_PAIR_COUNTS_SQL = """
+SELECT city, count(*)::BIGINT AS customers, (count(*) * (count(*) - 1))::BIGINT AS ordered_pairs
+FROM shop_customers WHERE city IS NOT NULL GROUP BY city
+"""

@@ -187,6 +187,11 @@ def quarantine_counts(quarantined: DataFrame) -> DataFrame:
     return quarantined.groupBy("reason").agg(F.count(F.lit(1)).alias("rows"))
 
 
+def taxi_quarantine_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The quarantine job's report: rejected trip rows per reason."""
+    return quarantine_counts(classify_trips(trips_table(spark, tables_dir)).filter(F.col("reason").isNotNull()))
+
+
 def taxi_daily_parquet_write(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Valid trips written as Parquet partitioned by pickup date, replacing earlier output.
 
@@ -293,3 +298,7 @@ WHERE fare_amount > 0
   AND tpep_pickup_datetime < TIMESTAMP '2025-01-01 00:00:00'
 GROUP BY 1
 """
+
+QUARANTINE_COUNTS_SQL = f"""
+SELECT reason, count(*)::BIGINT AS rows FROM ({QUARANTINE_SQL}) q GROUP BY reason
+"""

@@ -64,3 +64,13 @@ def test_tables_created_with_defaults(spark, sf001):
     assert tables == {"customers", "suppliers", "products", "orders", "order_details"}
     rows = {r.table_name: r.rows for r in report}
     assert rows["customers"] == spark.read.parquet(f"{sf001}/shop_customers.parquet").count()
+
+
+@pytest.mark.parametrize("data", ["sf001", "odd"])
+def test_report_queries_match_sql(spark, request, data):
+    from tessera.plans import runlog, trips
+    d = request.getfixturevalue(data)
+    assert_same_rows(S.shop_violation_counts(spark, d), d, S.SHOP_VIOLATION_COUNTS_SQL)
+    assert_same_rows(S.city_customer_pair_counts(spark, d), d, S.CITY_CUSTOMER_PAIR_COUNTS_SQL)
+    assert_same_rows(trips.taxi_quarantine_counts(spark, d), d, trips.QUARANTINE_COUNTS_SQL)
+    assert_same_rows(runlog.etl_log_rejects(spark, d), d, runlog.LOG_REJECTS_SQL)
