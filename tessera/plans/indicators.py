@@ -18,7 +18,7 @@ from tessera.functions.parse import (clean_name, is_readable_grouped_int,
                                      parse_grouped_int, rescale_round, round_half_up, url_path,
                                      url_query_param)
 from tessera.functions.text import trim_ws
-from tessera.operators.ranking import top_n_per_group
+from tessera.operators.ranking import spread_for_cpu, top_n_per_group
 from tessera.session import checkpoint_root, new_work_dir
 from tessera.sources.sinks import write_if_absent, write_json_lines, write_parquet
 from tessera.sources.tables import read_table
@@ -42,8 +42,9 @@ EXTRACT_SCHEMA = ("response_id bigint, pipeline_id bigint, row_ordinal int, coun
 # ---------------------------------------------------------------------------------------------
 
 def landed(responses: DataFrame, path_suffix: str) -> DataFrame:
-    """Usable responses (status exactly 200) of one endpoint."""
-    return responses.filter((F.col("status") == 200) & url_path(F.col("url")).endswith(path_suffix))
+    """Usable responses (status exactly 200) of one endpoint, spread over the cluster's cores
+    when the landed table is a single small file (page bodies are parsed per row)."""
+    return spread_for_cpu(responses.filter((F.col("status") == 200) & url_path(F.col("url")).endswith(path_suffix)))
 
 
 def response_status_report(responses: DataFrame) -> DataFrame:

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.functions.text import clean_post, extract_emoticons, remove_stopwords, split_ws
-from tessera.operators.ranking import top_n_per_group
+from tessera.operators.ranking import spread_for_cpu, top_n_per_group
 from tessera.operators.udf import map_column
 from tessera.session import materialize, new_work_dir
 from tessera.sources.tables import read_table
@@ -166,7 +166,7 @@ def reverse_lower() -> Callable[[str], str]:
 # ---------------------------------------------------------------------------------------------
 
 def _posts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, "sentiment_posts")
+    return spread_for_cpu(read_table(spark, tables_dir, "sentiment_posts"))
 
 
 def vocabulary(spark: SparkSession, tables_dir: str, stop_words: Sequence[str] | None = None) -> DataFrame:

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tessera.functions.parse import iso_ntz
 from tessera.functions.text import letter_runs
+from tessera.operators.ranking import spread_for_cpu
 from tessera.plans.posts import excluded_terms, gap_threshold, top_terms
 from tessera.session import new_work_dir
 from tessera.sources.tables import read_table
@@ -31,7 +32,7 @@ def rating_class(score: Column) -> Column:
 
 
 def parsed_pages(pages: DataFrame) -> DataFrame:
-    return pages.withColumn("reviews", F.from_json("body", REVIEW_JSON))
+    return spread_for_cpu(pages).withColumn("reviews", F.from_json("body", REVIEW_JSON))
 
 
 def unparsable_pages(pages: DataFrame) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.functions.text import split_ws, trim_ws
+from tessera.operators.ranking import spread_for_cpu
 from tessera.session import new_work_dir
 from tessera.sources.sinks import write_sorted_lines
 from tessera.sources.tables import read_table
@@ -20,7 +21,7 @@ COUNTS_PREFIX = "/data/wc/"
 
 
 def lines_under(lines: DataFrame, prefix: str) -> DataFrame:
-    return lines.filter(F.col("path").startswith(prefix))
+    return spread_for_cpu(lines.filter(F.col("path").startswith(prefix)))
 
 
 def word_counts(lines: DataFrame, text_col: str = "line") -> DataFrame:
