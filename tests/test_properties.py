@@ -55,3 +55,17 @@ def test_trip_totals_are_exact_and_partition_independent(spark, rows, parts):
     zones = T.zone_daily(valid.repartition(parts)).groupBy("pickup_date").agg(F.sum("trips").alias("t")).collect()
     daily = {r.pickup_date: r.trips for r in T.daily_report(T.daily_rollup(valid)).collect()}
     assert {r.pickup_date: r.t for r in zones} == daily
+
+
+# Every character Python treats as white space, plus near-misses that are not (zero-width, BOM).
+SPACES = [chr(c) for c in range(0x3001) if chr(c).isspace()] + ["\u200b", "\ufeff", "\u180e"]
+WORDY = st.lists(st.one_of(st.sampled_from(SPACES), st.sampled_from(list("ab,.Z\xe9\ud55c"))), max_size=25).map("".join)
+
+
+@SETTINGS
+@given(lines=st.lists(WORDY, max_size=10))
+def test_tokens_match_python_split(spark, lines):
+    from collections import Counter
+    df = spark.createDataFrame([(x,) for x in lines], "line string")
+    got = {r.word: r.n for r in W.word_counts(df).collect()}
+    assert got == dict(Counter(t for x in lines for t in x.split()))
