@@ -55,16 +55,23 @@ def product_name(app_id: Column) -> Column:
     return F.regexp_extract(app_id, r"^[^.]+\.([^.]+)\.[^.]+$", 1)
 
 
+MAX_PRODUCT_NAMES = 100_000
+
+
 def review_keyword_lists(records: DataFrame, stop_words: Sequence[str],
                          product_names: Column | None = None) -> DataFrame:
     """Letter-run tokens of each review minus exact stop words and product names.
 
-    By default the product names are derived from the app ids present, gathered once as a small
-    array (one entry per app) by a scalar subquery and shared by every row.
+    By default the product names are derived from the app ids present, gathered once as an array
+    (one entry per app) by a scalar subquery and shared by every row; the job fails rather than
+    ship more than ``MAX_PRODUCT_NAMES`` names to every task.
     """
     if product_names is None:
-        product_names = (records.select(product_name(F.col("app_id")).alias("name"))
-                         .filter(F.col("name") != "").agg(F.collect_set("name")).scalar())
+        names = (records.select(product_name(F.col("app_id")).alias("name"))
+                 .filter(F.col("name") != "").agg(F.collect_set("name").alias("v")))
+        product_names = names.select(
+            F.when(F.size("v") > MAX_PRODUCT_NAMES,
+                   F.raise_error(F.lit(f"more than {MAX_PRODUCT_NAMES} product names"))).otherwise(F.col("v"))).scalar()
     stops = F.array(*[F.lit(w) for w in sorted(set(stop_words))]).cast("array<string>")
     return (records.withColumn("_drop", F.array_union(stops, F.coalesce(product_names, F.array().cast("array<string>"))))
             .select("page_id", "position", "polarity",

@@ -196,3 +196,112 @@ def test_indicator_values_match_python(spark, request, data):
                 expected.append((r.response_id, code, lab[code]["label"], m.group(1), v))
     got = [(r.response_id, r.code, r.country, r.year, r.gdp_usd_billion) for r in I.indicator_api_values(spark, d).collect()]
     assert sorted(got, key=repr) == sorted(expected, key=repr)
+
+
+class RegionLists(HTMLParser):
+    """Heading texts and <p> texts of the rows of the first table inside the 'fancy' div."""
+
+    def __init__(self):
+        super().__init__(convert_charrefs=False)
+        self.in_fancy, self.fancy_depth, self.in_table, self.table_done = False, 0, False, False
+        self.rows, self.cur, self.mode = [], None, None
+
+    def handle_starttag(self, tag, attrs):
+        a = dict(attrs)
+        if tag == "div":
+            if self.in_fancy:
+                self.fancy_depth += 1
+            elif "fancy" in (a.get("class") or "").split():
+                self.in_fancy, self.fancy_depth = True, 1
+        elif self.in_fancy and tag == "table" and not self.table_done:
+            self.in_table = True
+        elif self.in_table and tag == "tr":
+            self.rows.append({"th": [], "p": []})
+        elif self.in_table and self.rows and tag == "th":
+            self.rows[-1]["th"].append([])
+            self.mode = "th"
+        elif self.in_table and self.rows and tag == "p":
+            self.rows[-1]["p"].append([])
+            self.mode = "p"
+
+    def handle_endtag(self, tag):
+        if tag in ("th", "p"):
+            self.mode = None
+        if self.in_table and tag == "table":
+            self.in_table, self.table_done = False, True
+        if tag == "div" and self.in_fancy:
+            self.fancy_depth -= 1
+            if self.fancy_depth == 0:
+                self.in_fancy = False
+
+    def handle_data(self, data):
+        if self.in_table and self.rows and self.mode:
+            self.rows[-1][self.mode][-1].append(data)
+
+    def handle_entityref(self, name):
+        self.handle_data({"nbsp": "\xa0", "amp": "&", "lt": "<", "gt": ">", "quot": '"'}.get(name, f"&{name};"))
+
+
+def py_membership(body):
+    p = RegionLists()
+    p.feed(body)
+    p.close()
+    heads = [re.sub(r"[\r\n\xa0]", "", "".join(r["th"][0])) for r in p.rows if r["th"]]
+    lists = []
+    for r in p.rows:
+        if not r["p"]:
+            continue
+        members = []
+        for para in r["p"]:
+            for line in "".join(para).split("\n"):
+                t = line.replace("\r", "")
+                t = re.sub(r"(?<=[A-Za-z])\xa0\xa0(?=[A-Za-z])", " ", t)
+                t = re.sub(r"(?<=[A-Za-z])\.(?=[A-Za-z])", " ", t)
+                t = t.replace("\xa0\xa0", "").replace("\xa0", " ").strip(WS)
+                if t:
+                    members.append(t)
+        lists.append(members)
+    out = {}
+    for h, members in zip(heads, lists):
+        out[h] = members
+    return {(h, m) for h, ms in out.items() for m in ms}
+
+
+@pytest.mark.parametrize("data", ["sf001", "odd"])
+def test_region_top5_average_matches_brute_force(spark, request, data):
+    d = request.getfixturevalue(data)
+    rows = spark.read.parquet(f"{d}/web_responses.parquet").filter("status = 200").collect()
+    gdp, regions = {}, {}
+    for r in rows:
+        path = re.sub(r"^[A-Za-z][A-Za-z0-9+.\-]*://[^/?#]*", "", r.url).split("?")[0].split("#")[0]
+        if path.endswith("/wiki/Economies_by_nominal_GDP"):
+            refined = []
+            for k, vals in enumerate(py_gdp_rows(r.body), start=1):
+                x = py_refine(vals[0], vals[1]) if k > 1 and vals[0] is not None else None
+                if x:
+                    refined.append((k, *x))
+            if refined:
+                gdp.setdefault(r.pipeline_id, []).append(((r.requested_at, r.response_id), refined))
+        elif path.endswith("/regions/list.html"):
+            members = py_membership(r.body)
+            if members:
+                regions.setdefault(r.pipeline_id, []).append(((r.requested_at, r.response_id), members))
+    expected = {}
+    for pid in gdp:
+        if pid not in regions:
+            continue
+        snap = max(gdp[pid])[1]
+        members = max(regions[pid])[1]
+        by_region = {}
+        for region, country in members:
+            for k, name, value in snap:
+                if name == country:
+                    by_region.setdefault(region, []).append((value, name, k))
+        for region, items in by_region.items():
+            items.sort(key=lambda t: (t[0] is None, -(t[0] or 0), t[1], t[2]))
+            vals = [Decimal(repr(v)) for v, _, _ in items[:5] if v is not None]
+            avg = float((sum(vals) / len(vals)).quantize(Decimal("0.01"), rounding=ROUND_HALF_UP)) if vals else None
+            expected[(pid, region)] = avg
+    got = {(r.pipeline_id, r.region): r.top5_avg for r in I.region_top5_average(spark, d).collect()}
+    assert got == expected
+    assert expected or data == "odd"
