@@ -91,3 +91,56 @@ def test_distinct_users_within_bound(spark, sf001):
 def test_user_function_keeps_rows(spark, sf001):
     rows = P.post_text_user_function(spark, sf001).collect()
     assert all(r.mapped == (None if r.text is None else r.text.lower()[::-1]) for r in rows)
+
+
+def _py_counts(rows, stops):
+    counts = Counter()
+    for r in rows:
+        cls = {4: "positive", 0: "negative"}.get(r.target)
+        if cls and r.text is not None:
+            for t in py_clean(r.text, stops).lower().split():
+                counts[(cls, t)] += 1
+    return counts
+
+
+def test_vocabulary_reports_match_python(spark, sf001):
+    stops = set(P.default_stop_words())
+    rows = spark.read.parquet(f"{sf001}/sentiment_posts.parquet").collect()
+    counts = _py_counts(rows, stops)
+    by_class = {c: {t: n for (k, t), n in counts.items() if k == c} for c in ("positive", "negative")}
+    mx = {c: max(v.values()) for c, v in by_class.items()}
+    top = {c: sorted(v.items(), key=lambda x: (-x[1], x[0]))[:200] for c, v in by_class.items()}
+    got_top = P.post_top_terms(spark, sf001).collect()
+    for c in top:
+        mine = sorted((r for r in got_top if r["class"] == c), key=lambda r: r["rank"])
+        assert [(r.term, r.n) for r in mine] == top[c]
+        assert all(abs(r.weight - r.n / mx[c]) < 1e-15 for r in mine)
+    shared = set(by_class["positive"]) & set(by_class["negative"])
+    gaps = {t: abs(by_class["positive"][t] / mx["positive"] - by_class["negative"][t] / mx["negative"]) for t in shared}
+    got_gaps = {r.term: (r.p, r.n, r.raw_gap, r.ratio_gap) for r in P.post_term_gaps(spark, sf001).collect()}
+    assert set(got_gaps) == shared
+    for t in shared:
+        p, n = by_class["positive"][t], by_class["negative"][t]
+        assert got_gaps[t][:3] == (p, n, abs(p - n)) and abs(got_gaps[t][3] - gaps[t]) < 1e-12
+    mean = sum(gaps.values()) / len(gaps)
+    sd = (sum((g - mean) ** 2 for g in gaps.values()) / len(gaps)) ** 0.5
+    th = P.post_gap_threshold(spark, sf001).collect()[0]
+    assert th.shared_terms == len(gaps) and abs(th.threshold - (mean + 2 * sd)) < 1e-12
+    excluded = {t for t, g in gaps.items() if round(g, 12) <= round(mean + 2 * sd, 12)}
+    expected = {(c, t, n) for (c, t), n in counts.items() if t not in excluded and len(t) > 1}
+    assert {(r["class"], r.term, r.n) for r in P.post_distinctive_terms(spark, sf001).collect()} == expected
+    top_terms = {c: {t for t, _ in v} for c, v in top.items()}
+    assert {r.term for r in P.post_shared_terms(spark, sf001).collect()} == top_terms["positive"] & top_terms["negative"]
+    excl = {(r["class"], r.term) for r in P.post_exclusive_top_terms(spark, sf001).collect()}
+    assert excl == {("positive", t) for t in top_terms["positive"] - top_terms["negative"]} | {
+        ("negative", t) for t in top_terms["negative"] - top_terms["positive"]}
+    look = {(r["class"], r.term): r.n for r in P.post_term_lookup(spark, sf001).collect()}
+    assert look == {(c, t): by_class[c].get(t, 0) for c in by_class for t in P.DEFAULT_LOOKUP_TERMS}
+    emo = Counter()
+    for r in rows:
+        cls = {4: "positive", 0: "negative"}.get(r.target)
+        if cls:
+            kept = " ".join(w for w in r.text.split() if w.lower() not in stops)
+            for e in re.findall(_EMO, kept):
+                emo[(cls, e)] += 1
+    assert {(r["class"], r.emoticon): r.n for r in P.post_emoticon_counts(spark, sf001).collect()} == dict(emo)
