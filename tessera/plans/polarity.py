@@ -23,7 +23,7 @@ from tessera.sources.tables import read_table
 
 
 def with_tokens(posts: DataFrame, stop_words: Sequence[str]) -> DataFrame:
-    cleaned = clean_post(remove_stopwords(F.coalesce(F.col("text"), F.lit("")), list(stop_words)))
+    cleaned = clean_post(remove_stopwords(F.coalesce(F.col("text"), F.lit("")), list(stop_words), normalize=False))
     return posts.withColumn("tokens", split_ws(F.lower(cleaned)))
 
 

@@ -46,12 +46,12 @@ def labelled(posts: DataFrame) -> DataFrame:
 
 def clean_posts(posts: DataFrame, stop_words: Sequence[str]) -> DataFrame:
     """Stop words removed first (so a stop word with punctuation attached survives), then cleaned."""
-    return posts.select("ids", "target", clean_post(remove_stopwords(F.col("text"), list(stop_words))).alias("clean_text"))
+    return posts.select("ids", "target", clean_post(remove_stopwords(F.col("text"), list(stop_words), normalize=False)).alias("clean_text"))
 
 
 def class_term_counts(posts: DataFrame, stop_words: Sequence[str]) -> DataFrame:
     """(class, term, n): lower-cased tokens of the cleaned posts, appended emoticons included."""
-    cleaned = clean_post(remove_stopwords(F.col("text"), list(stop_words)))
+    cleaned = clean_post(remove_stopwords(F.col("text"), list(stop_words), normalize=False))
     return (labelled(posts)
             .select("class", F.explode(split_ws(F.lower(cleaned))).alias("term"))
             .groupBy("class", "term").agg(F.count(F.lit(1)).alias("n")))
@@ -136,7 +136,7 @@ def term_lookup(counts: DataFrame, terms: Sequence[str], classes: Sequence[str]
 def emoticon_counts(posts: DataFrame, stop_words: Sequence[str]) -> DataFrame:
     """Occurrences of each emoticon per class, from the text after stop-word removal."""
     return (labelled(posts)
-            .select("class", F.explode(extract_emoticons(remove_stopwords(F.col("text"), list(stop_words)))).alias("emoticon"))
+            .select("class", F.explode(extract_emoticons(remove_stopwords(F.col("text"), list(stop_words), normalize=False))).alias("emoticon"))
             .groupBy("class", "emoticon").agg(F.count(F.lit(1)).alias("n")))
 
 
@@ -157,7 +157,7 @@ def distinct_users(posts: DataFrame, rsd: float = 0.005, exact_below: int = 1000
 
 
 def reverse_lower() -> Callable[[str], str]:
-    """The reference per-value function: code points of the lower-cased text, reversed."""
+    """The default per-value function: code points of the lower-cased text, reversed."""
     return lambda s: s.lower()[::-1]
 
 

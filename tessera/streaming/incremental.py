@@ -82,7 +82,7 @@ def term_counts_stream(spark: SparkSession, source_dir: str, checkpoint_dir: str
     """Per-class term counts of posts landing as CSV files. Each batch's partial counts go to
     ``output_dir/batch_id=N`` (overwritten if the batch is replayed after a stop)."""
     posts = read_posts_stream(spark, source_dir, files_per_trigger)
-    cleaned = clean_post(remove_stopwords(F.col("text"), list(stop_words)))
+    cleaned = clean_post(remove_stopwords(F.col("text"), list(stop_words), normalize=False))
     tokens = labelled(posts).select("class", F.explode(split_ws(F.lower(cleaned))).alias("term"))
 
     def write_partial(batch: DataFrame, batch_id: int) -> None:
