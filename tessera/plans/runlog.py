@@ -9,11 +9,12 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.functions.parse import month_distance, parse_log_stamp
 from tessera.functions.text import trim_ws
+from tessera.operators.sequence import next_in_order
 from tessera.session import new_work_dir
 from tessera.sources.tables import read_table
 
@@ -82,12 +83,11 @@ def task_durations(parsed: DataFrame) -> DataFrame:
     """Each Started line with its finish: the next line of the same pipeline and task text, in
     (ts, line_no) order, when that line is a Finished one; a Started line in between means none.
 
-    One window per (pipeline, task) over Started/Finished lines only, with ``lead``.
+    The next line comes from ``next_in_order`` over Started/Finished lines, which splits a
+    pipeline with a very long log over several tasks instead of one window partition.
     """
-    w = Window.partitionBy("pipeline_id", "task").orderBy("ts", "line_no")
-    marked = (parsed.filter(F.col("status").isin("Started", "Finished"))
-              .withColumn("next_status", F.lead("status").over(w))
-              .withColumn("next_ts", F.lead("ts").over(w)))
+    marked = next_in_order(parsed.filter(F.col("status").isin("Started", "Finished")),
+                           ["pipeline_id", "task"], ["ts", "line_no"], ["status", "ts"])
     finished = F.when(F.col("next_status") == "Finished", F.col("next_ts"))
     return (marked.filter(F.col("status") == "Started")
             .select("pipeline_id", "line_no", "task", F.col("ts").alias("started_at"),

@@ -8,7 +8,7 @@ from tessera.plans import (history, indicators, posts, reviews, runlog, shop, tr
 PLANNED = [
     indicators.region_top5_average, indicators.region_top5_members, indicators.gdp_over_threshold,
     indicators.indicator_api_values, history.gdp_history_wide, history.gdp_history_lookup_period,
-    history.gdp_history_available_periods, runlog.etl_task_durations, runlog.etl_freshness,
+    history.gdp_history_available_periods, runlog.etl_freshness,
     trips.taxi_trip_totals, trips.taxi_zone_daily, trips.taxi_monthly_partial_totals,
     tripstats.trip_histograms, tripstats.trip_crosstab, tripstats.trip_head_tail,
     posts.post_top_terms, posts.post_term_gaps, posts.post_exclusive_top_terms, posts.post_distinct_users_approx,
