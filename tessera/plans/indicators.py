@@ -357,3 +357,11 @@ def indicator_api_values(spark: SparkSession, tables_dir: str) -> DataFrame:
 def response_status(spark: SparkSession, tables_dir: str) -> DataFrame:
     return response_status_report(_responses(spark, tables_dir))
 
+
+
+RESPONSE_STATUS_SQL = """
+SELECT regexp_extract(url, '^(?:[A-Za-z][A-Za-z0-9+.\\-]*://[^/?#]*)?([^?#]*)', 1) AS endpoint, status,
+       count(*)::BIGINT AS responses, count(*) FILTER (WHERE body = '')::BIGINT AS empty_bodies,
+       status = 200 AS usable
+FROM web_responses GROUP BY 1, 2
+"""

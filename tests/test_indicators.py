@@ -267,9 +267,8 @@ def py_membership(body):
     return {(h, m) for h, ms in out.items() for m in ms}
 
 
-@pytest.mark.parametrize("data", ["sf001", "odd"])
-def test_region_top5_average_matches_brute_force(spark, request, data):
-    d = request.getfixturevalue(data)
+def _current(spark, d):
+    """Brute force: each pipeline's current snapshot and membership, from the stdlib parser."""
     rows = spark.read.parquet(f"{d}/web_responses.parquet").filter("status = 200").collect()
     gdp, regions = {}, {}
     for r in rows:
@@ -286,22 +285,70 @@ def test_region_top5_average_matches_brute_force(spark, request, data):
             members = py_membership(r.body)
             if members:
                 regions.setdefault(r.pipeline_id, []).append(((r.requested_at, r.response_id), members))
-    expected = {}
-    for pid in gdp:
-        if pid not in regions:
-            continue
-        snap = max(gdp[pid])[1]
-        members = max(regions[pid])[1]
+    snaps = {pid: max(v)[1] for pid, v in gdp.items()}
+    members = {pid: max(v)[1] for pid, v in regions.items()}
+    return snaps, members
+
+
+def _ranked(snaps, members, zero_fill=False):
+    out = {}
+    for pid, snap in snaps.items():
         by_region = {}
-        for region, country in members:
+        for region, country in members.get(pid, ()):
             for k, name, value in snap:
                 if name == country:
-                    by_region.setdefault(region, []).append((value, name, k))
+                    v = 0.0 if zero_fill and value is None else value
+                    by_region.setdefault(region, []).append((v, name, k))
         for region, items in by_region.items():
             items.sort(key=lambda t: (t[0] is None, -(t[0] or 0), t[1], t[2]))
-            vals = [Decimal(repr(v)) for v, _, _ in items[:5] if v is not None]
-            avg = float((sum(vals) / len(vals)).quantize(Decimal("0.01"), rounding=ROUND_HALF_UP)) if vals else None
-            expected[(pid, region)] = avg
+            out[(pid, region)] = items
+    return out
+
+
+def _avg(items):
+    vals = [Decimal(repr(v)) for v, _, _ in items[:5] if v is not None]
+    return float((sum(vals) / len(vals)).quantize(Decimal("0.01"), rounding=ROUND_HALF_UP)) if vals else None
+
+
+@pytest.mark.parametrize("data", ["sf001", "odd"])
+def test_regional_reports_match_brute_force(spark, request, data):
+    d = request.getfixturevalue(data)
+    snaps, members = _current(spark, d)
+    ranked = _ranked(snaps, members)
+    expected = {key: _avg(items) for key, items in ranked.items()}
     got = {(r.pipeline_id, r.region): r.top5_avg for r in I.region_top5_average(spark, d).collect()}
     assert got == expected
     assert expected or data == "odd"
+    filled = {key: _avg(items) for key, items in _ranked(snaps, members, zero_fill=True).items()}
+    assert {(r.pipeline_id, r.region): r.top5_avg for r in I.region_top5_average_zero_fill(spark, d).collect()} == filled
+    top = {(r.pipeline_id, r.region, r.rank): (r.country, r.gdp_usd_billion) for r in I.region_top5_members(spark, d).collect()}
+    assert top == {(pid, region, i + 1): (name, v) for (pid, region), items in ranked.items()
+                   for i, (v, name, _) in enumerate(items[:5])}
+    lists = {(r.pipeline_id, r.region): ([(m.country, m.gdp_usd_billion) for m in r.members], r.member_count)
+             for r in I.region_member_lists(spark, d).collect()}
+    assert lists == {key: (sorted(((n, v) for v, n, _ in items), key=lambda x: (x[0], x[1] is not None, x[1] or 0)),
+                           len(items)) for key, items in ranked.items()}
+    over = {(r.pipeline_id, r.position): (r.country, r.gdp_usd_billion) for r in I.gdp_over_threshold(spark, d).collect()}
+    want_over, counts = {}, {}
+    for pid, snap in snaps.items():
+        passed = sorted((t for t in snap if t[2] is not None and t[2] >= 100), key=lambda t: (-t[2], t[1], t[0]))
+        for i, (_, name, v) in enumerate(passed, start=1):
+            want_over[(pid, i)] = (name, v)
+        counts[pid] = (len(passed), len(snap))
+    assert over == want_over
+    assert {r.pipeline_id: (r.economies, r.snapshot_rows) for r in I.gdp_count_over_threshold(spark, d).collect()} == counts
+    from tessera.plans import history as H
+    hist = spark.read.parquet(f"{d}/gdp_history.parquet").collect()
+    known = {(h.pipeline_id, h.country) for h in hist}
+    new = {(pid, name) for pid, snap in snaps.items() for _, name, _ in snap} - known
+    keys = {(r.pipeline_id, r.country): r.is_new for r in H.gdp_history_register_keys(spark, d).collect()}
+    assert keys == {**{k: False for k in known}, **{k: True for k in new}}
+
+
+
+
+@pytest.mark.parametrize("data", ["sf001", "odd"])
+def test_status_report_matches_sql(spark, request, data):
+    from oracle import assert_same_rows
+    d = request.getfixturevalue(data)
+    assert_same_rows(I.response_status(spark, d), d, I.RESPONSE_STATUS_SQL)
