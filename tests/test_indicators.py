@@ -352,3 +352,44 @@ def test_status_report_matches_sql(spark, request, data):
     from oracle import assert_same_rows
     d = request.getfixturevalue(data)
     assert_same_rows(I.response_status(spark, d), d, I.RESPONSE_STATUS_SQL)
+
+
+@pytest.mark.parametrize("data", ["sf001", "odd"])
+def test_archive_and_backfill_match_brute_force(spark, request, data):
+    import datetime as dt
+    from tessera.plans import history as H
+    d = request.getfixturevalue(data)
+    rows = spark.read.parquet(f"{d}/web_responses.parquet").filter("status = 200").collect()
+    pages = {}
+    for r in rows:
+        if r.url.split("?")[0].endswith("/wiki/Economies_by_nominal_GDP"):
+            refined = [py_refine(v[0], v[1]) for k, v in enumerate(py_gdp_rows(r.body), start=1) if k > 1 and v[0] is not None]
+            refined = [x for x in refined if x]
+            if refined:
+                pages.setdefault(r.pipeline_id, []).append(((r.requested_at, r.response_id), refined))
+    hist = [tuple(h) for h in spark.read.parquet(f"{d}/gdp_history.parquet").select(*H.HISTORY_COLUMNS).collect()]
+
+    def period(t):
+        return f"{t.year - 1}-2" if t.month <= 4 else f"{t.year}-1" if t.month <= 10 else f"{t.year}-2"
+
+    outgoing = []
+    for pid, v in pages.items():
+        (t, _), snap = max(v)
+        outgoing += [(pid, name, period(t), value, t) for name, value in snap]
+    keys = {(o[0], o[1], o[2]) for o in outgoing}
+    expected = [h for h in hist if (h[0], h[1], h[2]) not in keys] + outgoing
+    got = [tuple(r) for r in H.gdp_history_archive(spark, d).collect()]
+    assert sorted(got, key=repr) == sorted(expected, key=repr)
+
+    values = [r for r in I.indicator_value_rows(spark.read.parquet(f"{d}/web_responses.parquet")).collect() if r.year == "2023"]
+    latest = {}
+    for r in values:
+        latest[r.pipeline_id] = max(latest.get(r.pipeline_id, (dt.datetime.min, -1)), (r.requested_at, r.response_id))
+    best = {}
+    for r in values:
+        if (r.requested_at, r.response_id) == latest[r.pipeline_id] and r.gdp_usd_billion is not None:
+            k = (r.pipeline_id, r.country)
+            best[k] = max(best.get(k, r.gdp_usd_billion), r.gdp_usd_billion)
+    known = {(h[0], h[1]) for h in hist}
+    want = {(pid, c, "2023", best.get((pid, c))) for pid, c in known}
+    assert {tuple(r) for r in H.gdp_history_backfill_year(spark, d).collect()} == want

@@ -77,3 +77,18 @@ def test_truncated_pages_are_quarantined(spark):
     assert len(rows) == 1 and rows[0].polarity == "positive" and rows[0].at == dt.datetime(2024, 1, 2, 3, 4, 5)
     kw = R.review_keyword_lists(R.review_rows(pages), ["app"]).collect()
     assert kw[0].keywords == ["좋아요"]
+
+
+def test_distinctive_review_terms_match_python(spark, sf001):
+    top = R.review_top_terms(spark, sf001).collect()
+    lists = {c: {r.term: r.weight for r in top if r["class"] == c} for c in ("positive", "neutral", "negative")}
+    shared = set(lists["positive"]) & set(lists["negative"])
+    gaps = {t: abs(lists["positive"][t] - lists["negative"][t]) for t in shared}
+    excluded = set()
+    if gaps:
+        mean = sum(gaps.values()) / len(gaps)
+        sd = (sum((g - mean) ** 2 for g in gaps.values()) / len(gaps)) ** 0.5
+        excluded = {t for t, g in gaps.items() if round(g, 12) <= round(mean + sd, 12)}
+    want = {(c, t, w) for c, terms in lists.items() for t, w in terms.items() if t not in excluded}
+    got = {(r["class"], r.term, r.weight) for r in R.review_distinctive_terms(spark, sf001).collect()}
+    assert got == want and excluded
