@@ -126,6 +126,12 @@ def review_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     return review_rows(pages)
 
 
+def review_page_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Landed review pages whose body is not a JSON array of reviews (for example truncated)."""
+    return unparsable_pages(read_table(spark, tables_dir, "review_pages")).select(
+        "page_id", "app_id", "fetched_at", F.length("body").alias("body_length"))
+
+
 def review_keywords(spark: SparkSession, tables_dir: str) -> DataFrame:
     return review_keyword_lists(_records(spark, tables_dir), DEFAULT_STOP_WORDS)
 

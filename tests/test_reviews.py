@@ -92,3 +92,18 @@ def test_distinctive_review_terms_match_python(spark, sf001):
     want = {(c, t, w) for c, terms in lists.items() for t, w in terms.items() if t not in excluded}
     got = {(r["class"], r.term, r.weight) for r in R.review_distinctive_terms(spark, sf001).collect()}
     assert got == want and excluded
+
+
+@pytest.mark.parametrize("data", ["sf001", "odd", "sf01"])
+def test_page_quarantine_matches_python(spark, request, data):
+    import os
+    d = request.getfixturevalue(data) if data != "sf01" else os.environ["TEST_DATA_DIR"] + "/sf0.1"
+    bad = set()
+    for p in spark.read.parquet(f"{d}/review_pages.parquet").collect():
+        try:
+            ok = isinstance(json.loads(p.body), list)
+        except ValueError:
+            ok = False
+        if not ok:
+            bad.add(p.page_id)
+    assert {r.page_id for r in R.review_page_quarantine(spark, d).collect()} == bad
