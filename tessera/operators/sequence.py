@@ -82,3 +82,79 @@ def _with_next(rows, successors, keys, carry, prefix):
         rows[prefix + c] = nxt[c].astype(object).where(same, None)
     rows["_has_next"] = same.astype("int32")
     return rows
+
+
+def last_value_in_order(df: DataFrame, keys: Sequence[str], order: Sequence[str], value: str,
+                        out_col: str) -> DataFrame:
+    """Add ``out_col``: the last non-null ``value`` among rows with the same keys at or before
+    each row in ascending ``order`` (a forward fill), with the same range partitioning as
+    ``next_in_order``. Each task fills inside its partition; a partition whose first key began in
+    an earlier partition takes that key's last value from a table with one row per partition."""
+    checkpoint_root(df.sparkSession)
+    ship_package(df.sparkSession)
+    key_list = list(keys)
+    sort_cols = [F.col(c).asc_nulls_first() for c in key_list + list(order)]
+    ordered = (df.repartitionByRange(*sort_cols).sortWithinPartitions(*sort_cols)
+               .withColumn("_pid", F.spark_partition_id())
+               .withColumn("_mid", F.monotonically_increasing_id())
+               .checkpoint(eager=True))
+    vtype = ordered.schema[value].dataType
+    schema = StructType(ordered.schema.fields + [StructField(out_col, vtype, True),
+                                                 StructField("_first_group", IntegerType(), True)])
+
+    def fill(batches):
+        import pandas as pd
+        carry_key, carry_val, first_key, in_first = None, None, None, True
+        for batch in batches:
+            if len(batch) == 0:
+                continue
+            part = batch.reset_index(drop=True).copy()
+            key = pd.Series(list(zip(*[part[k].astype(object).where(part[k].notna(), None) for k in key_list])))
+            prev = key.shift(1)
+            if carry_key is not None:
+                prev.iloc[0] = carry_key
+            change = key != prev
+            if carry_key is None:
+                change.iloc[0] = True
+            group = change.cumsum()
+            vals = part[value].astype(object).where(part[value].notna(), None)
+            filled = vals.groupby(group).ffill()
+            if carry_key is not None and key.iloc[0] == carry_key:
+                head = group == group.iloc[0]
+                filled = filled.where(~(head & filled.isna()), carry_val)
+            if first_key is None:
+                first_key = key.iloc[0]
+            first_mask = (key == first_key) & in_first
+            if in_first and bool((key != first_key).any()):
+                in_first = False
+            part[out_col] = filled.astype(object).where(filled.notna(), None)
+            part["_first_group"] = first_mask.astype("int32")
+            carry_key, carry_val = key.iloc[-1], part[out_col].iloc[-1]
+            yield part
+
+    within = ordered.mapInPandas(fill, schema)
+    ends = (ordered.groupBy("_pid").agg(F.min("_mid").alias("_first_mid"), F.max("_mid").alias("_last_mid")))
+    first_rows = ordered.join(F.broadcast(ends.select(F.col("_first_mid").alias("_mid"))), "_mid", "left_semi")
+    last_keys = (ordered.join(F.broadcast(ends.select(F.col("_last_mid").alias("_mid"))), "_mid", "left_semi")
+                 .select("_pid", *[F.col(k).alias(f"_last_{k}") for k in key_list]))
+    # The value a partition hands on: the latest non-null value of its last key inside it.
+    match = None
+    for k in key_list:
+        eq = F.col(k).eqNullSafe(F.col(f"_last_{k}"))
+        match = eq if match is None else match & eq
+    end_values = (ordered.filter(F.col(value).isNotNull())
+                  .join(F.broadcast(last_keys), "_pid").filter(match)
+                  .groupBy("_pid").agg(F.max_by(value, "_mid").alias("end_value")))
+    summary = (first_rows.select("_pid", F.struct(*key_list).alias("first_key"))
+               .join(last_keys.select("_pid", F.struct(*[F.col(f"_last_{k}").alias(k) for k in key_list]).alias("last_key")), "_pid")
+               .join(end_values, "_pid", "left"))
+    w_key = Window.partitionBy("last_key").orderBy("_pid").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    w_pid = Window.orderBy("_pid")
+    carried = (summary.withColumn("run_value", F.last("end_value", ignorenulls=True).over(w_key))
+               .withColumn("prev_last_key", F.lag("last_key").over(w_pid))
+               .withColumn("prev_run_value", F.lag("run_value").over(w_pid))
+               .select("_pid", F.when(F.col("prev_last_key") == F.col("first_key"), F.col("prev_run_value")).alias("_carry")))
+    return (within.join(F.broadcast(carried), "_pid", "left")
+            .select(*[F.col(c) for c in df.columns],
+                    F.when(F.col(out_col).isNull() & (F.col("_first_group") == 1), F.col("_carry"))
+                    .otherwise(F.col(out_col)).alias(out_col)))

@@ -19,6 +19,7 @@ from tessera.functions.parse import (clean_name, is_readable_grouped_int,
                                      url_query_param)
 from tessera.functions.text import trim_ws
 from tessera.operators.ranking import spread_for_cpu, top_n_per_group
+from tessera.operators.sequence import last_value_in_order
 from tessera.session import checkpoint_root, new_work_dir
 from tessera.sources.sinks import write_if_absent, write_json_lines, write_parquet
 from tessera.sources.tables import read_table
@@ -223,9 +224,10 @@ def indicator_value_rows(responses: DataFrame, label_window_seconds: int = 60) -
     """Flatten indicator API responses to (code, country label, year, value).
 
     Labels come from the same pipeline's latest parsable country-list response requested no
-    later than ``label_window_seconds`` after the indicator response. That as-of match runs as a
-    sort within each pipeline over response metadata only (no pairs are formed), then one
-    equi-join brings in the chosen label map. Codes without a label (aggregates) drop out.
+    later than ``label_window_seconds`` after the indicator response. That as-of match is a forward
+    fill over response metadata sorted within each pipeline (no pairs are formed, and a pipeline
+    with very many responses spans several tasks), then one equi-join brings in the chosen label
+    map. Codes without a label (aggregates) drop out.
     """
     ind = (landed(responses, INDICATOR_API)
            .withColumn("year", url_query_param(F.col("url"), "periods"))
@@ -241,11 +243,10 @@ def indicator_value_rows(responses: DataFrame, label_window_seconds: int = 60) -
                                          F.col("response_id").alias("label_id"),
                                          F.timestamp_add("SECOND", F.lit(-label_window_seconds), F.col("requested_at")).alias("t"),
                                          F.lit(0).alias("kind"))))
-    w = (Window.partitionBy("pipeline_id").orderBy("t", "kind", "label_id")
-         .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    matched = (events.withColumn("label_id", F.last("label_id", ignorenulls=True).over(w))
-               .filter((F.col("kind") == 1) & F.col("label_id").isNotNull())
-               .select("response_id", "label_id"))
+    matched = (last_value_in_order(events, ["pipeline_id"], ["t", "kind", "label_id", "response_id"],
+                                   "label_id", "chosen_label")
+               .filter((F.col("kind") == 1) & F.col("chosen_label").isNotNull())
+               .select("response_id", F.col("chosen_label").alias("label_id")))
     label_maps = labels.select(F.col("response_id").alias("label_id"), F.col("parsed.countries").alias("labels"))
     per_response = (ind.join(matched, "response_id").join(label_maps, "label_id")
                     .select("response_id", "pipeline_id", "requested_at", "year", "labels",
