@@ -18,6 +18,13 @@ MONTHS = ["January", "February", "March", "April", "May", "June",
 LOG_STAMP = r"^(\d{4})-(" + "|".join(MONTHS) + r")-(\d{2})-(\d{2})-(\d{2})-(\d{2})$"
 
 
+def ntz_literal(value) -> Column:
+    """A zone-less timestamp literal. Built from text, so neither the Python process's zone nor
+    the session zone shifts it (a datetime literal would pass through both)."""
+    text = value.isoformat(sep=" ") if hasattr(value, "isoformat") else str(value)
+    return F.lit(text).cast("timestamp_ntz")
+
+
 def strip_footnotes(col: Column) -> Column:
     """Remove every shortest [...] span; does not trim."""
     return F.regexp_replace(col, FOOTNOTE, "")

@@ -12,7 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.functions.parse import format_log_stamp, month_distance
+from tessera.functions.parse import format_log_stamp, month_distance, ntz_literal
 from tessera.plans import history as H
 from tessera.plans import indicators as I
 from tessera.plans.runlog import DEFAULT_AS_OF, MAX_MONTHS, is_finished_load, parse_log
@@ -28,7 +28,7 @@ def pipeline_freshness(log: DataFrame, responses: DataFrame, as_of: dt.datetime
                        max_months: int = MAX_MONTHS) -> DataFrame:
     """Every pipeline of the log or the responses with its last load at or before ``as_of`` and
     whether that load is fresh (at most ``max_months`` calendar months old)."""
-    as_of_col = F.lit(as_of).cast("timestamp_ntz")
+    as_of_col = ntz_literal(as_of)
     loads = (parse_log(log).filter(is_finished_load() & (F.col("ts") <= as_of_col))
              .groupBy("pipeline_id").agg(F.max("ts").alias("last_load_at")))
     pipelines = log.select("pipeline_id").union(responses.select("pipeline_id")).distinct()
@@ -43,7 +43,7 @@ def log_lines(refreshed: DataFrame, log: DataFrame, as_of: dt.datetime) -> DataF
     last_line = log.groupBy("pipeline_id").agg(F.max("line_no").alias("last_line"))
     steps = F.array(*[F.struct(F.lit(i + 1).alias("k"), F.lit(s).alias("status"), F.lit(t).alias("task"))
                       for i, (s, t) in enumerate(LOG_STEPS)])
-    stamp = format_log_stamp(F.lit(as_of).cast("timestamp_ntz"))
+    stamp = format_log_stamp(ntz_literal(as_of))
     return (refreshed.select("pipeline_id").distinct().join(last_line, "pipeline_id", "left")
             .select("pipeline_id", "last_line", F.explode(steps).alias("s"))
             .select("pipeline_id", (F.coalesce("last_line", F.lit(0)) + F.col("s.k")).cast("bigint").alias("line_no"),
@@ -54,7 +54,7 @@ def refresh(spark: SparkSession, responses: DataFrame, log: DataFrame, history:
             as_of: dt.datetime = DEFAULT_AS_OF, root: str | None = None) -> DataFrame:
     """Run the refresh for every stale pipeline and return the new current tables."""
     root = root or new_work_dir(spark, "gdp_refresh")
-    as_of_col = F.lit(as_of).cast("timestamp_ntz")
+    as_of_col = ntz_literal(as_of)
     gate = pipeline_freshness(log, responses, as_of)
     stale = gate.filter(~F.col("is_fresh"))
     stale_responses = responses.join(stale.select("pipeline_id"), "pipeline_id", "left_semi")

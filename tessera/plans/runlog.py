@@ -12,7 +12,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.functions.parse import month_distance, parse_log_stamp
+from tessera.functions.parse import month_distance, ntz_literal, parse_log_stamp
 from tessera.functions.text import trim_ws
 from tessera.operators.sequence import next_in_order
 from tessera.session import new_work_dir
@@ -72,7 +72,7 @@ def last_successful_load(log: DataFrame, as_of: Column | None = None) -> DataFra
 def freshness(log: DataFrame, as_of: dt.datetime = DEFAULT_AS_OF, max_months: int = MAX_MONTHS) -> DataFrame:
     """Fresh when a load exists at or before ``as_of`` and is at most ``max_months`` calendar
     months old (days ignored); no load means stale."""
-    as_of_col = F.lit(as_of).cast("timestamp_ntz")
+    as_of_col = ntz_literal(as_of)
     last = last_successful_load(log, as_of_col)
     months = month_distance(F.col("last_load_at"), as_of_col)
     return last.select("pipeline_id", "last_load_at", months.alias("months_since"),

@@ -16,6 +16,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tessera.functions.parse import ntz_literal
 from tessera.operators.ranking import global_row_index, ranked_small
 from tessera.session import checkpoint_root, new_work_dir
 from tessera.sources.sinks import publish_version
@@ -60,7 +61,7 @@ def quantity_label(q: Column) -> Column:
 
 
 def in_range(ts: Column, start: dt.datetime, stop: dt.datetime) -> Column:
-    return (ts >= F.lit(start).cast("timestamp_ntz")) & (ts < F.lit(stop).cast("timestamp_ntz"))
+    return (ts >= ntz_literal(start)) & (ts < ntz_literal(stop))
 
 
 # ---------------------------------------------------------------------------------------------
@@ -307,7 +308,7 @@ def shop_customer_update(spark: SparkSession, tables_dir: str, country: str = "A
 
 def shop_order_delete(spark: SparkSession, tables_dir: str, cutoff: dt.datetime = dt.datetime(2022, 7, 1)) -> DataFrame:
     orders = _t(spark, tables_dir, "shop_orders")
-    kept = delete_where(orders, F.col("order_date") < F.lit(cutoff).cast("timestamp_ntz"))
+    kept = delete_where(orders, F.col("order_date") < ntz_literal(cutoff))
     return publish_version(spark, kept, "tessera_shop_orders", _tables_root(spark))
 
 
@@ -317,8 +318,9 @@ def shop_order_copy(spark: SparkSession, tables_dir: str, year: int = 2023) -> D
     _t(spark, tables_dir, "shop_orders").createOrReplaceTempView("_tessera_orders_src")
     location = new_work_dir(spark, "shop_order_copy")
     spark.sql(f"CREATE TABLE {name} USING parquet LOCATION '{location}' AS "
-              "SELECT * FROM _tessera_orders_src WHERE order_date >= :start AND order_date < :stop",
-              args={"start": dt.datetime(year, 1, 1), "stop": dt.datetime(year + 1, 1, 1)})
+              "SELECT * FROM _tessera_orders_src WHERE order_date >= CAST(:start AS TIMESTAMP_NTZ) "
+              "AND order_date < CAST(:stop AS TIMESTAMP_NTZ)",
+              args={"start": f"{year:04d}-01-01 00:00:00", "stop": f"{year + 1:04d}-01-01 00:00:00"})
     return spark.table(name)
 
 
@@ -336,7 +338,8 @@ BUSY_CUSTOMERS_REPORT = """
 -- Customers with at least :min_orders orders in [:start, :stop).
 WITH windowed AS (
   SELECT customer_id FROM tessera_shop_orders_src
-  WHERE order_date >= :start AND order_date < :stop AND customer_id IS NOT NULL
+  WHERE order_date >= CAST(:start AS TIMESTAMP_NTZ) AND order_date < CAST(:stop AS TIMESTAMP_NTZ)
+    AND customer_id IS NOT NULL
 ), counted AS (
   SELECT customer_id, count(*) AS orders FROM windowed GROUP BY customer_id
 )
@@ -352,7 +355,8 @@ def shop_parameterized_report(spark: SparkSession, tables_dir: str,
     """A SQL report with a CTE whose values are bound as parameters, never pasted into the text."""
     _t(spark, tables_dir, "shop_orders").createOrReplaceTempView("tessera_shop_orders_src")
     _t(spark, tables_dir, "shop_customers").createOrReplaceTempView("tessera_shop_customers_src")
-    return spark.sql(BUSY_CUSTOMERS_REPORT, args={"start": start, "stop": stop, "min_orders": min_orders})
+    return spark.sql(BUSY_CUSTOMERS_REPORT, args={"start": start.isoformat(sep=" "), "stop": stop.isoformat(sep=" "),
+                                                  "min_orders": min_orders})
 
 
 SHOP_DDL = {

@@ -12,6 +12,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tessera.functions.parse import ntz_literal
 from tessera.session import new_work_dir
 from tessera.sources.sinks import write_single_csv, write_summary_json
 from tessera.sources.tables import read_table
@@ -30,7 +31,7 @@ TRIP_SCHEMA = (
 
 def in_year(ts: Column, start: dt.datetime = YEAR_START, end: dt.datetime = YEAR_END) -> Column:
     """Half-open range test; a null time is not in the range."""
-    return (ts >= F.lit(start).cast("timestamp_ntz")) & (ts < F.lit(end).cast("timestamp_ntz"))
+    return (ts >= ntz_literal(start)) & (ts < ntz_literal(end))
 
 
 def is_valid_trip(fare: str = "fare_amount", pickup: str = PICKUP) -> Column:

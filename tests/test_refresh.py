@@ -3,6 +3,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
+from tessera.functions.parse import ntz_literal
 from tessera.plans import indicators as I
 from tessera.plans import refresh as R
 from tessera.plans import runlog as L
@@ -18,7 +19,7 @@ def test_refresh_replaces_stale_pipelines_only(spark, request, data):
     root = new_work_dir(spark, "refresh_test")
     got = R.refresh(spark, responses, log, history, root=root)
     fresh = {r.pipeline_id for r in L.freshness(log).filter("is_fresh").collect()}
-    as_of = F.lit(R.DEFAULT_AS_OF).cast("timestamp_ntz")
+    as_of = ntz_literal(R.DEFAULT_AS_OF)
     expected = (I.current_snapshots(responses, as_of).filter(~F.col("pipeline_id").isin(list(fresh) or [-1]))
                 .select("pipeline_id", "country", "gdp_usd_billion"))
     assert sorted(got.collect()) == sorted(expected.collect())
