@@ -32,53 +32,78 @@ def _overwrite(path: str):
     return write
 
 
-def _run(query_builder, checkpoint_dir: str) -> None:
-    """Run a stream until everything currently landed is processed, then stop."""
-    q = (query_builder.option("checkpointLocation", checkpoint_dir)
-         .trigger(availableNow=True).start())
+def _run(query_builder, checkpoint_dir: str, spark: SparkSession | None = None,
+         state_partitions: int | None = None) -> None:
+    """Run a stream until everything currently landed is processed, then stop.
+
+    ``state_partitions`` sets the number of state-store partitions of a stateful query. Spark takes
+    it from ``spark.sql.shuffle.partitions`` when the query first starts and keeps it in the
+    checkpoint, so the setting is applied only while the query starts and then restored; a
+    restarted query keeps the count it was created with.
+    """
+    conf_key = "spark.sql.shuffle.partitions"
+    previous = spark.conf.get(conf_key) if spark is not None and state_partitions else None
+    if previous is not None:
+        spark.conf.set(conf_key, str(state_partitions))
+    try:
+        q = (query_builder.option("checkpointLocation", checkpoint_dir)
+             .trigger(availableNow=True).start())
+    finally:
+        if previous is not None:
+            spark.conf.set(conf_key, previous)
     q.awaitTermination()
     if q.exception() is not None:
         raise q.exception()
 
 
+def _read_stream(spark: SparkSession, schema: str, files_per_trigger: int | None):
+    reader = spark.readStream.schema(schema)
+    if files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", files_per_trigger)
+    return reader
+
+
 def daily_trip_metrics_stream(spark: SparkSession, source_dir: str, checkpoint_dir: str, output_dir: str,
-                              files_per_trigger: int = 1) -> DataFrame:
+                              files_per_trigger: int | None = None, state_partitions: int = 16) -> DataFrame:
     """Valid trips and fare per pickup date over trip files landing in ``source_dir``.
 
     A late row (filed under a later month) updates its own pickup date. The state is one row per
-    date; after every micro-batch the complete daily table is rewritten to ``output_dir``.
+    date; after every micro-batch the complete daily table is rewritten to ``output_dir``. The
+    partial counts are combined per task before the state shuffle, so the state partitions see at
+    most one row per date and task; ``files_per_trigger`` (default: everything landed) bounds a
+    micro-batch when a backlog of files has to be worked off in steps.
     """
-    trips = (spark.readStream.schema(TRIP_SCHEMA).option("maxFilesPerTrigger", files_per_trigger)
-             .parquet(source_dir))
+    trips = _read_stream(spark, TRIP_SCHEMA, files_per_trigger).parquet(source_dir)
     daily = (valid_trips(trips).groupBy(F.to_date(PICKUP).alias("pickup_date"))
              .agg(F.count(F.lit(1)).alias("trips"), exact_sum(F.col("fare_amount")).alias("fare_exact")))
     report = daily.select("pickup_date", "trips", as_double(F.col("fare_exact")).alias("daily_fare"))
-    _run(report.writeStream.outputMode("complete").foreachBatch(_overwrite(output_dir)), checkpoint_dir)
+    _run(report.writeStream.outputMode("complete").foreachBatch(_overwrite(output_dir)), checkpoint_dir,
+         spark, state_partitions)
     return spark.read.parquet(output_dir)
 
 
 def last_load_stream(spark: SparkSession, source_dir: str, checkpoint_dir: str, output_dir: str,
-                     files_per_trigger: int = 1) -> DataFrame:
+                     files_per_trigger: int | None = None, state_partitions: int = 16) -> DataFrame:
     """Each pipeline's last finished load over run-log lines landing in any order, repeats
     included. State is one row per pipeline; the complete table is rewritten after every batch."""
-    lines = (spark.readStream.schema(LOG_SCHEMA).option("maxFilesPerTrigger", files_per_trigger)
-             .parquet(source_dir))
+    lines = _read_stream(spark, LOG_SCHEMA, files_per_trigger).parquet(source_dir)
     last = (parse_log(lines).filter(is_finished_load())
             .groupBy("pipeline_id").agg(F.max(F.struct("ts", "line_no")).alias("m"))
             .select("pipeline_id", F.col("m.ts").alias("last_load_at"), F.col("m.line_no").alias("line_no")))
-    _run(last.writeStream.outputMode("complete").foreachBatch(_overwrite(output_dir)), checkpoint_dir)
+    _run(last.writeStream.outputMode("complete").foreachBatch(_overwrite(output_dir)), checkpoint_dir,
+         spark, state_partitions)
     return spark.read.parquet(output_dir)
 
 
-def read_posts_stream(spark: SparkSession, source_dir: str, files_per_trigger: int = 1) -> DataFrame:
+def read_posts_stream(spark: SparkSession, source_dir: str, files_per_trigger: int | None = None) -> DataFrame:
     """Headerless CSV post files with the six named fields, as they land."""
-    return (spark.readStream.schema(POST_FIELDS).option("header", "false").option("escape", '"')
-            .option("multiLine", "true").option("nullValue", "\u0000")
-            .option("maxFilesPerTrigger", files_per_trigger).csv(source_dir))
+    return (_read_stream(spark, POST_FIELDS, files_per_trigger).option("header", "false")
+            .option("escape", '"').option("multiLine", "true").option("nullValue", "\u0000")
+            .csv(source_dir))
 
 
 def term_counts_stream(spark: SparkSession, source_dir: str, checkpoint_dir: str, output_dir: str,
-                       stop_words: Sequence[str], files_per_trigger: int = 1) -> DataFrame:
+                       stop_words: Sequence[str], files_per_trigger: int | None = None) -> DataFrame:
     """Per-class term counts of posts landing as CSV files. Each batch's partial counts go to
     ``output_dir/batch_id=N`` (overwritten if the batch is replayed after a stop)."""
     posts = read_posts_stream(spark, source_dir, files_per_trigger)
