@@ -283,10 +283,13 @@ def gdp_extract_table(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def gdp_refine(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Refined GDP rows of every landed page; also writes the refined table sorted by value
-    (descending, nulls last) and the rejected rows beside it."""
+    (descending, nulls last) and the rejected rows beside it. The pages are parsed once: the raw
+    rows are written and both outputs are derived from them."""
+    root = new_work_dir(spark, "gdp_refine")
     extract = extract_gdp_rows(landed(_responses(spark, tables_dir), GDP_PAGE))
+    write_parquet(extract, f"{root}/extract")
+    extract = spark.read.parquet(f"{root}/extract")
     refined = refine_gdp_rows(extract).drop("requested_at")
-    root = new_work_dir(spark, "gdp_refine")
     write_parquet(refined.orderBy(F.col("gdp_usd_billion").desc_nulls_last(), "response_id", "row_ordinal"),
                   f"{root}/refined")
     write_parquet(malformed_gdp_rows(extract), f"{root}/rejects")
