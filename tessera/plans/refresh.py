@@ -60,7 +60,9 @@ def refresh(spark: SparkSession, responses: DataFrame, log: DataFrame, history:
     stale_responses = responses.join(stale.select("pipeline_id"), "pipeline_id", "left_semi")
 
     # Extract: the chosen page of each stale pipeline, stored unchanged before any transform.
-    current = I.current_snapshots(stale_responses, as_of_col)
+    # The new snapshots are written once: the raw extract, the archive and the replace all use them.
+    I.current_snapshots(stale_responses, as_of_col).write.parquet(f"{root}/new_snapshots")
+    current = spark.read.parquet(f"{root}/new_snapshots")
     chosen = current.select("response_id").distinct()
     raw = I.extract_gdp_rows(I.landed(stale_responses, I.GDP_PAGE).join(chosen, "response_id", "left_semi"))
     write_json_lines(raw.select(*I.EXTRACT_COLUMNS), f"{root}/raw_extract")
