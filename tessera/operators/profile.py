@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import FractionalType, IntegralType
 
 from tessera.operators.ranking import ranked_small
-from tessera.session import ship_package
+from tessera.session import checkpoint_root, ship_package
 
 
 def numeric_columns(df: DataFrame) -> list[str]:
@@ -45,24 +45,73 @@ def describe(df: DataFrame, cols: Sequence[str] | None = None, exact: bool = Tru
              accuracy: int = 10_000) -> DataFrame:
     """Count, mean, sample deviation, min, quartiles and max per numeric column.
 
-    Quartiles interpolate linearly between order statistics. ``exact`` uses ``percentile``, whose
-    buffer holds each distinct value with its count; for columns with very many distinct values
-    pass ``exact=False`` to use mergeable sketches with rank error 1/accuracy instead.
+    Quartiles interpolate linearly between order statistics. ``exact`` takes them from
+    ``exact_quantiles`` (distributed, no column's values gathered in one task); ``exact=False``
+    uses mergeable sketches with rank error 1/accuracy in the same single scan as the moments.
     """
     cols = list(cols) if cols is not None else numeric_columns(df)
     qs = [0.25, 0.5, 0.75]
     aggs = []
     for i, c in enumerate(cols):
         x = F.col(f"`{c}`").cast("double")
-        pct = F.percentile(x, qs) if exact else F.percentile_approx(x, qs, accuracy).cast("array<double>")
         aggs += [F.count(x).alias(f"count__{i}"), F.avg(x).alias(f"mean__{i}"),
                  F.stddev_samp(x).alias(f"std__{i}"), F.min(x).alias(f"min__{i}"),
-                 pct.alias(f"pct__{i}"), F.max(x).alias(f"max__{i}")]
+                 F.max(x).alias(f"max__{i}")]
+        if not exact:
+            aggs.append(F.percentile_approx(x, qs, accuracy).cast("array<double>").alias(f"pct__{i}"))
     wide = df.agg(*aggs)
-    long = _long(wide, cols, ["count", "mean", "std", "min", "pct", "max"])
-    return long.select("column_name", "count", "mean", "std", "min",
-                       F.get("pct", 0).alias("p25"), F.get("pct", 1).alias("p50"), F.get("pct", 2).alias("p75"),
-                       "max")
+    fields = ["count", "mean", "std", "min", "max"] + ([] if exact else ["pct"])
+    long = _long(wide, cols, fields)
+    if exact:
+        quartiles = (exact_quantiles(df, cols, qs).groupBy("column_name")
+                     .agg(*[F.max(F.when(F.col("q") == q, F.col("value"))).alias(f"p{int(q * 100)}") for q in qs]))
+        long = long.join(F.broadcast(quartiles), "column_name", "left")
+    else:
+        long = long.select("*", *[F.get("pct", k).alias(f"p{int(q * 100)}") for k, q in enumerate(qs)])
+    return long.select("column_name", "count", "mean", "std", "min", "p25", "p50", "p75", "max")
+
+
+def exact_quantiles(df: DataFrame, cols: Sequence[str], qs: Sequence[float]) -> DataFrame:
+    """(column_name, q, value): the q-quantile of each column's non-null values, interpolated
+    linearly between the order statistics around h = q * (n - 1). Columns without values have no
+    rows.
+
+    Spark's ``percentile`` merges every distinct value of a column into one buffer. Here the
+    (column, value) counts are range-partitioned instead, so a column with very many distinct
+    values spans many tasks: each task takes running counts inside its partition, the offset of
+    each (partition, column) comes from a table with one row per partition and column, and every
+    order statistic is the value whose running count range holds its rank (at most two per
+    quantile and column are gathered).
+    """
+    spark = df.sparkSession
+    checkpoint_root(spark)
+    freq = unpivot_values(df, cols).groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("n"))
+    # Checkpointed, so the partition of every value stays fixed for the offsets and running counts.
+    ranged = (freq.repartitionByRange(F.col("column_name"), F.col("value"))
+              .withColumn("_pid", F.spark_partition_id()).checkpoint(eager=True))
+    totals = ranged.groupBy("_pid", "column_name").agg(F.sum("n").alias("part_n"))
+    offsets = totals.select(
+        "_pid", "column_name",
+        (F.sum("part_n").over(Window.partitionBy("column_name").orderBy("_pid")) - F.col("part_n")).alias("offset"))
+    ranks = (totals.groupBy("column_name").agg(F.sum("part_n").alias("total"))
+             .select("column_name", F.explode(F.array(*[F.lit(float(q)) for q in qs])).alias("q"), "total")
+             .withColumn("h", F.col("q") * (F.col("total") - 1))
+             .select("column_name", "q", "h", F.floor("h").alias("lo"), F.ceil("h").alias("hi")))
+    needed = ranks.select("column_name", F.explode(F.array_distinct(F.array("lo", "hi"))).alias("rank"))
+    running = Window.partitionBy("_pid", "column_name").orderBy("value").rowsBetween(Window.unboundedPreceding, 0)
+    spans = (ranged.join(F.broadcast(offsets), ["_pid", "column_name"])
+             .withColumn("upto", F.col("offset") + F.sum("n").over(running))
+             .withColumn("before", F.col("upto") - F.col("n")))
+    order_stats = (spans.join(F.broadcast(needed), (spans.column_name == needed.column_name)
+                              & (needed.rank >= spans.before) & (needed.rank < spans.upto))
+                   .groupBy(spans.column_name)
+                   .agg(F.map_from_entries(F.collect_list(F.struct(needed.rank, spans.value))).alias("at")))
+    picked = (ranks.join(order_stats, "column_name")
+              .select("column_name", "q", "h", "lo", F.col("at")[F.col("lo")].alias("v_lo"),
+                      F.col("at")[F.col("hi")].alias("v_hi")))
+    value = F.when(F.col("v_lo") == F.col("v_hi"), F.col("v_lo")).otherwise(
+        F.col("v_lo") + (F.col("h") - F.col("lo")) * (F.col("v_hi") - F.col("v_lo")))
+    return picked.select("column_name", "q", value.alias("value"))
 
 
 def unpivot_values(df: DataFrame, cols: Sequence[str], value_type: str = "double") -> DataFrame:

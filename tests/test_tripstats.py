@@ -45,3 +45,26 @@ def test_correlations_match_numpy(spark, request, data):
         else:
             assert math.isclose(r, float(np.corrcoef(a, b)[0, 1]), rel_tol=1e-9, abs_tol=1e-12), (x, y)
         assert got[(y, x)] == r
+
+
+def test_exact_quantiles_match_numpy_over_many_partitions(spark):
+    from tessera.operators.profile import exact_quantiles
+    rng = np.random.default_rng(7)
+    n = 3000
+    # Made-up columns: heavy repeats, a long-tailed column, nulls, a constant and an empty column.
+    a = rng.integers(0, 5, n).astype(float)
+    b = rng.lognormal(0, 2, n)
+    rows = [(float(a[i]), None if i % 7 == 0 else float(b[i]), 4.5, None) for i in range(n)]
+    df = spark.createDataFrame(rows, "a double, b double, c double, d double").repartition(5)
+    qs = [0.0, 0.1, 0.25, 0.5, 0.75, 0.999, 1.0]
+    previous = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "37")
+    try:
+        got = {(r.column_name, r.q): r.value for r in exact_quantiles(df, ["a", "b", "c", "d"], qs).collect()}
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", previous)
+    for name, values in [("a", a), ("b", np.array([v for i, v in enumerate(b) if i % 7])), ("c", np.full(n, 4.5))]:
+        for q in qs:
+            assert math.isclose(got[(name, q)], float(np.quantile(values, q)), rel_tol=1e-12), (name, q)
+    assert not any(k[0] == "d" for k in got)
+    assert len(got) == 3 * len(qs)
