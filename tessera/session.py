@@ -9,6 +9,8 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+import zipfile
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -71,27 +73,24 @@ def materialize(spark: SparkSession, df: DataFrame, job: str) -> DataFrame:
 _SHIPPED: set[str] = set()
 
 
+def package_archive() -> str:
+    """This package zipped into a fresh temporary folder of the Spark driver; returns the path."""
+    package = Path(__file__).resolve().parent
+    archive = Path(tempfile.mkdtemp(prefix="tessera-package-")).resolve() / "tessera.zip"
+    with zipfile.ZipFile(archive, "w") as zf:
+        for file in sorted(package.rglob("*")):
+            if file.suffix in (".py", ".sql"):
+                zf.write(file, file.relative_to(package.parent))
+    return str(archive)
+
+
 def ship_package(spark: SparkSession) -> None:
     """Make this package importable by Python workers (once per application).
 
-    Python UDFs and ``mapInPandas`` functions defined here are unpickled on executors, which need
-    the package; it is zipped into the shared folder and added with ``addPyFile``.
+    Python functions defined here are unpickled on executors, which need the package. The driver
+    zips it locally and Spark hands the archive to every executor, so no shared folder is needed.
     """
-    import os
-    import zipfile
-
     app = spark.sparkContext.applicationId
-    if app in _SHIPPED:
-        return
-    pkg_dir = os.path.dirname(os.path.abspath(__file__))
-    target = new_work_dir(spark, "pyfiles").removeprefix("file:")
-    os.makedirs(target, exist_ok=True)
-    archive = f"{target}/tessera.zip"
-    with zipfile.ZipFile(archive, "w") as zf:
-        for base, _dirs, files in os.walk(pkg_dir):
-            for name in files:
-                if name.endswith(".py") or name.endswith(".sql"):
-                    full = os.path.join(base, name)
-                    zf.write(full, os.path.relpath(full, os.path.dirname(pkg_dir)))
-    spark.sparkContext.addPyFile(archive)
-    _SHIPPED.add(app)
+    if app not in _SHIPPED:
+        spark.sparkContext.addPyFile(package_archive())
+        _SHIPPED.add(app)
