@@ -21,6 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tessera.llm.filters import KeyFilter
 from tessera.llm.graph import connected_components
 from tessera.llm.words import batches_of, hash_shingles, hash_words, mix
 from tessera.session import materialize, ship_package
@@ -28,7 +29,6 @@ from tessera.session import materialize, ship_package
 SIMILARITY = 0.8
 BANDS, SAMPLES_PER_BAND = 16, 5
 SKETCH_BITS = 18
-FILTER_BITS = 22
 _SKETCH_PARTS = 16
 _SLICE = 2 << 20
 
@@ -167,20 +167,14 @@ def _candidates(nodes: DataFrame) -> DataFrame:
 def _shingle_sets(docs: DataFrame, text: str, wanted: DataFrame) -> DataFrame:
     """Shingle sets of the ``wanted`` (node, print1, print2). A bit filter of fixed size drops most
     other documents before the shuffle; the join decides."""
-    bits = (wanted.select(F.expr(f"pmod(print1, {1 << FILTER_BITS})").alias("bit"))
-            .groupBy(F.expr("bit div 64").alias("word")).agg(F.expr("bit_or(shiftleft(1L, cast(bit % 64 as int)))").alias("bits")))
-    words = np.zeros((1 << FILTER_BITS) // 64, np.int64)
-    for row in bits.collect():
-        words[row["word"]] = row["bits"]
-    shared = docs.sparkSession.sparkContext.broadcast(words)
+    shared = docs.sparkSession.sparkContext.broadcast(KeyFilter(wanted, "print1"))
 
     def collect_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for piece in batches_of(batch, text, _SLICE):
                 texts = _Shingled(piece.column(text))
                 one, two = texts.fingerprints()
-                bit = one & ((1 << FILTER_BITS) - 1)
-                hits = np.flatnonzero(shared.value[bit >> 6] >> (bit & 63) & 1)
+                hits = shared.value.passes(one.view(np.uint64))
                 sets = [np.concatenate([texts.ids[a:b], texts.counts[a:b]]).tobytes()
                         for a, b in zip(texts.first[hits], texts.first[hits + 1])]
                 yield pa.RecordBatch.from_arrays([pa.array(one[hits]), pa.array(two[hits]), pa.array(sets, pa.binary())],
