@@ -35,7 +35,8 @@ RULES = (
     Rule("symbols_per_word", "n_symbols / n_words", most=0.1),
     Rule("repeated_lines", "n_dup_lines / n_lines", most=0.6),
     Rule("repeated_words", "n_repeat_words / n_words", most=0.2),
-    Rule("stop_words", "n_stop_words / n_words", least=0.02),
+    # A short text may lack function words by chance.
+    Rule("stop_words", "if(n_words < 30, 1, n_stop_words / n_words)", least=0.02),
 )
 
 
