@@ -3,8 +3,8 @@
 A surrogate is a keyed permutation of the entity within its format: digits become digits, letters
 letters of the same case and script, vowels vowels, given names names of the same gender. The same
 entity always gets the same surrogate, so references stay linked across texts, and different
-entities of a format never share one. Surrogates that equal another entity of the same text are
-permuted again.
+entities of a format never share one. Where two entities of a text that are read as different kinds
+would still collide, the later one is permuted again.
 """
 
 from __future__ import annotations
@@ -112,7 +112,9 @@ def _permute_name(name: Column, key: str) -> Column:
         for names in GIVEN_NAMES:
             table = F.array(*map(F.lit, names))
             place = F.array_position(table, part)
-            new = F.when(place > 0, F.get(table, _shift(place - 1, len(names), key, F.lit(names[0])))).otherwise(new)
+            # One shift per list, never by none or all of it, so that every name changes.
+            ahead = 1 + F.pmod(F.xxhash64(F.lit(key), F.lit(names[0])), F.lit(len(names) - 1))
+            new = F.when(place > 0, F.get(table, F.pmod(place - 1 + ahead, F.lit(len(names))).cast("int"))).otherwise(new)
         return new
 
     return F.array_join(F.transform(F.split(name, " "), word), " ")
@@ -148,9 +150,14 @@ def replace_private_data(docs: DataFrame, key: str, text: str = "text", report:
     entities = F.when(whole.rlike(_HINT), F.regexp_extract_all(whole, F.lit(pattern), F.lit(0))).otherwise(F.array().cast("array<string>"))
     found = docs.withColumn("_entities", entities)
     made = found.withColumn("_surrogates", F.transform("_entities", lambda e: surrogate(e, key)))
-    # A surrogate that is another entity of the text would join two people in one; move it on.
-    again = F.transform("_surrogates", lambda s: F.when(F.array_contains("_entities", s), surrogate(s, key)).otherwise(s))
-    checked = made.withColumn("_surrogates", F.when(F.arrays_overlap("_entities", "_surrogates"), again).otherwise(F.col("_surrogates")))
+    # Equal counts of distinct entities and surrogates prove that none collide.
+    distinct = F.size(F.array_distinct("_entities")) == F.size(F.array_distinct("_surrogates"))
+
+    def apart(new: Column, i: Column) -> Column:
+        first = F.array_position("_surrogates", new).cast("int") - 1
+        return F.when(F.get("_entities", first) == F.get("_entities", i), new).otherwise(surrogate(new, key))
+
+    checked = made.withColumn("_surrogates", F.when(distinct, F.col("_surrogates")).otherwise(F.transform("_surrogates", apart)))
     between = F.split(whole, pattern, -1)
     pieces = F.zip_with(between, "_surrogates", lambda plain, new: F.concat(plain, F.coalesce(new, F.lit(""))))
     done = checked.withColumn(text, F.when(F.size("_entities") > 0, F.array_join(pieces, "")).otherwise(whole))
