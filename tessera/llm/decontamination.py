@@ -133,7 +133,7 @@ def drop_contaminated(docs: DataFrame, items: DataFrame, doc_id: str = "doc_id",
     """The rows of ``docs`` that contain no item, unchanged."""
     found = contaminated_documents(docs, items, doc_id, text).select(F.col("doc_id").alias("_id"), F.col("text_key").alias("_key"))
     found = materialize(docs.sparkSession, found.distinct(), "contaminated")
-    return docs.join(found, F.col("_id").eqNullSafe(docs[doc_id]) & (F.col("_key") == F.xxhash64(docs[text])), "left_anti")
+    return docs.join(found, found["_id"].eqNullSafe(docs[doc_id]) & (found["_key"] == F.xxhash64(docs[text])), "left_anti")
 
 
 def benchmark_leaks(spark, tables_dir: str) -> DataFrame:

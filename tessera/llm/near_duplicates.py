@@ -253,10 +253,11 @@ def drop_near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "t
     chosen = (near_duplicate_classes(docs, doc_id, text, similarity).filter("chosen")
               .groupBy("class_key", "doc_id").agg(F.min("text_key").alias("text_key"), F.count("*").alias("rows")))
     chosen = materialize(docs.sparkSession, chosen, "chosen")
-    same = F.col("_id").eqNullSafe(docs[doc_id].cast("long")) & (F.col("_key") == F.xxhash64(F.lit(1), docs[text]))
 
     def held(which: str) -> DataFrame:
-        return docs.join(chosen.filter(which).select(F.col("doc_id").alias("_id"), F.col("text_key").alias("_key")), same, "left_semi")
+        keys = chosen.filter(which).select(F.col("doc_id").alias("_id"), F.col("text_key").alias("_key"))
+        same = keys["_id"].eqNullSafe(docs[doc_id].cast("long")) & (keys["_key"] == F.xxhash64(F.lit(1), docs[text]))
+        return docs.join(keys, same, "left_semi")
 
     repeated = held("rows > 1")
     return held("rows = 1").unionByName(repeated.dropDuplicates([doc_id, text]))

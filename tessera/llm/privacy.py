@@ -54,7 +54,7 @@ KINDS = (
     Kind("phone", r"(?<![\w+])\+\d{1,3}[ -]?\(?\d{2,4}\)?(?:[ -]?\d{2,4}){2,3}(?!\w)|(?<!\w)\(?\d{3}\)?[ -]\d{3}-\d{4}(?!\w)", kept_start=r"^\+\d{1,3}(?=[ (-])|^"),
     Kind("national_id", r"(?<![\w-])\d{3}-\d{2}-\d{4}(?![\w-])"),
     Kind("card", r"(?<![\w-])\d{4}(?:[ -]?\d{4}){2}[ -]?\d{1,7}(?![\w-])"),
-    Kind("name", rf"(?<!\p{{L}}){TITLES}\.? \p{{Lu}}\p{{L}}+(?: \p{{Lu}}\p{{L}}+)?", kept_start=r"^[^ ]* ", letters=NAME_LETTERS),
+    Kind("name", rf"(?<!\p{{L}}){TITLES}\.? \p{{Lu}}\p{{L}}+(?: (?!{TITLES}\b)\p{{Lu}}\p{{L}}+)?", kept_start=r"^[^ ]* ", letters=NAME_LETTERS),
 )
 #: Every entity holds a digit, an @, an equals sign, a colon or a title; other texts are left alone.
 _HINT = rf"[0-9@=:]|{TITLES}"
@@ -142,13 +142,15 @@ def surrogate(entity: Column, key: str) -> Column:
 def replace_private_data(docs: DataFrame, key: str, text: str = "text", report: str | None = None) -> DataFrame:
     """``docs`` with private data in the column ``text`` replaced; other columns and rows stay.
 
-    ``key`` is the secret that surrogates depend on. ``report`` names an optional new column with the
-    number of entities replaced. Texts without any, and null texts, are unchanged.
+    ``key`` is the secret that surrogates depend on. ``report`` names an optional column, new
+    or replaced, with the number of entities replaced. Texts without any, and null texts, are unchanged.
     """
     pattern = "|".join(f"(?:{k.pattern})" for k in KINDS)
-    whole = F.col(text)
+    # Other columns wait in a struct, where their names cannot clash.
+    boxed = docs.select(F.struct("*").alias("row"), F.col(text).alias("whole"))
+    whole = F.col("whole")
     entities = F.when(whole.rlike(_HINT), F.regexp_extract_all(whole, F.lit(pattern), F.lit(0))).otherwise(F.array().cast("array<string>"))
-    found = docs.withColumn("_entities", entities)
+    found = boxed.withColumn("_entities", entities)
     made = found.withColumn("_surrogates", F.transform("_entities", lambda e: surrogate(e, key)))
     # Equal counts of distinct entities and surrogates prove that none collide.
     distinct = F.size(F.array_distinct("_entities")) == F.size(F.array_distinct("_surrogates"))
@@ -160,10 +162,11 @@ def replace_private_data(docs: DataFrame, key: str, text: str = "text", report:
     checked = made.withColumn("_surrogates", F.when(distinct, F.col("_surrogates")).otherwise(F.transform("_surrogates", apart)))
     between = F.split(whole, pattern, -1)
     pieces = F.zip_with(between, "_surrogates", lambda plain, new: F.concat(plain, F.coalesce(new, F.lit(""))))
-    done = checked.withColumn(text, F.when(F.size("_entities") > 0, F.array_join(pieces, "")).otherwise(whole))
+    done = F.when(F.size("_entities") > 0, F.array_join(pieces, "")).otherwise(whole).alias(text)
+    columns = [done if c == text else F.col("row").getField(c).alias(c) for c in docs.columns if c != report]
     if report:
-        done = done.withColumn(report, F.coalesce(F.size("_entities"), F.lit(0)).cast("long"))
-    return done.drop("_entities", "_surrogates")
+        columns.append(F.greatest(F.size("_entities"), F.lit(0)).cast("long").alias(report))
+    return checked.select(*columns)
 
 
 def documents_without_private_data(spark, tables_dir: str) -> DataFrame:
