@@ -43,11 +43,17 @@ def cell_text(fragment: Column) -> Column:
     return F.regexp_replace(inner_text(fragment), EDGE_SPACE, "")
 
 
+def open_tag(tag: str, css_class: str) -> str:
+    """Pattern of an opening ``tag`` whose class list holds ``css_class`` as a whole name."""
+    listed = rf"\"(?:[^\"]*\s)?{css_class}(?:\s[^\"]*)?\"|'(?:[^']*\s)?{css_class}(?:\s[^']*)?'|{css_class}(?=[\s>])"
+    return rf"<{tag}\s(?:[^>]*\s)?class\s*=\s*(?:{listed})[^>]*>"
+
+
 def first_table_with_class(html: Column, css_class: str) -> Column:
-    """Inner HTML of the first closed table whose class list holds ``css_class``; '' if none."""
-    pattern = (r"(?is)<table\b[^>]*\bclass\s*=\s*[\"']?(?:[^\"'>]*\s)?" + css_class
-               + r"(?:\s[^\"'>]*)?[\"']?[^>]*>(.*?)</table\s*>")
-    return F.regexp_extract(html, pattern, 1)
+    """Inner HTML of the first table whose class list holds ``css_class``; '' if there is none or
+    if it is not closed before another table starts."""
+    found = F.regexp_extract(html, rf"(?is){open_tag('table', css_class)}.*?(?:</table\s*>|<table\b|$)", 0)
+    return F.regexp_extract(found, r"(?is)^<table[^>]*>(.*)</table\s*>$", 1)
 
 
 def table_rows(table_inner: Column) -> Column:

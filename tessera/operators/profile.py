@@ -229,19 +229,15 @@ def value_counts(df: DataFrame, col: str, count_col: str = "count") -> DataFrame
         "position", F.col("position").cast("int"))
 
 
-def crosstab(df: DataFrame, row: str, col: str, max_values: int = 10_000, count_col: str = "count") -> DataFrame:
+def crosstab(df: DataFrame, row: str, col: str, count_col: str = "count") -> DataFrame:
     """Long-form contingency table over all (row value, column value) combinations, zeros included.
 
-    The distinct column values travel as one array (a scalar subquery), checked against
-    ``max_values`` before use; each distinct row value expands it, so no join pairs rows.
+    Rows are counted once; both value lists come from the counts. The result has one row per
+    combination, so it suits columns with few distinct values.
     """
-    seen = (df.filter(F.col(row).isNotNull() & F.col(col).isNotNull())
-            .groupBy(row, col).agg(F.count(F.lit(1)).alias(count_col)))
-    values = df.filter(F.col(col).isNotNull()).agg(F.collect_set(col).alias("v")).select(
-        F.when(F.size("v") > max_values,
-               F.raise_error(F.lit(f"more than {max_values} distinct values in {col}"))).otherwise(F.col("v"))).scalar()
-    grid = (df.filter(F.col(row).isNotNull()).select(row).distinct()
-            .withColumn("_v", values).select(row, F.explode("_v").alias(col)))
+    seen = df.groupBy(row, col).agg(F.count(F.lit(1)).alias(count_col))
+    values = seen.filter(F.col(col).isNotNull()).agg(F.collect_set(col)).scalar()
+    grid = seen.filter(F.col(row).isNotNull()).select(row).distinct().select(row, F.explode(values).alias(col))
     return (grid.join(seen, [row, col], "left")
             .select(row, col, F.coalesce(count_col, F.lit(0)).alias(count_col)))
 

@@ -48,17 +48,3 @@ def global_row_index(df: DataFrame, order: Sequence[Column], index_col: str = "p
     return (tagged.join(F.broadcast(offsets.select("_pid", "_offset")), "_pid")
             .withColumn(index_col, F.col("_offset") + F.col("_local") + F.lit(start))
             .drop("_pid", "_local", "_offset"))
-
-
-def spread_for_cpu(df: DataFrame, min_tasks: int | None = None) -> DataFrame:
-    """Spread rows over at least ``min_tasks`` tasks (default: the cluster's parallelism) before
-    CPU-heavy per-row work, but only when the input yields fewer tasks than that, as a small
-    single-file table does. Large inputs already have many splits and pass through unchanged, so
-    no shuffle is added where it would cost the most."""
-    target = min_tasks or df.sparkSession.sparkContext.defaultParallelism
-    planned = df._jdf.queryExecution().sparkPlan().toString()
-    if "Exchange" in planned:
-        return df
-    if df.rdd.getNumPartitions() < target:
-        return df.repartition(target)
-    return df

@@ -1,10 +1,9 @@
-"""The next row within a key, in order, without funnelling a key into one task.
+"""Next rows and forward fills within a key, without funnelling a key into one task.
 
-A ``lead`` window partitions by key, so a key holding a third of all rows becomes one task's
-work. Here the rows are range-partitioned on (key, order) instead, which splits a hot key over
-several balanced partitions; each task takes the next row inside its partition with a vectorized
-shift over its Arrow batches, and only each partition's last row needs the first row of the next
-non-empty partition, which comes from a table with one row per partition.
+A window partitions by key, so a key holding a third of all rows becomes one task's work. Here the
+rows are range-partitioned on (key, order) first, which splits a hot key over several ranges. The
+windows run within (range, key), and what crosses from one range to the next comes from a table
+with one row per range.
 """
 
 from __future__ import annotations
@@ -13,9 +12,15 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, StructField, StructType
 
-from tessera.session import checkpoint_root, ship_package
+from tessera.session import checkpoint_root
+
+
+def _ranges(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """``df`` with its range number ``_range``; checkpointed, so ranges stay fixed if an executor is lost."""
+    checkpoint_root(df.sparkSession)
+    by = [F.col(c).asc_nulls_first() for c in [*keys, *order]]
+    return df.repartitionByRange(*by).withColumn("_range", F.spark_partition_id()).checkpoint(eager=True)
 
 
 def next_in_order(df: DataFrame, keys: Sequence[str], order: Sequence[str], carry: Sequence[str],
@@ -23,138 +28,32 @@ def next_in_order(df: DataFrame, keys: Sequence[str], order: Sequence[str], carr
     """Add ``prefix + c`` for each ``c`` in ``carry``: its value on the next row with the same
     keys in ascending ``order`` (null on a key's last row). ``keys`` plus ``order`` must order the
     rows totally."""
-    checkpoint_root(df.sparkSession)
-    ship_package(df.sparkSession)
-    key_list, carry_list = list(keys), list(carry)
-    sort_cols = [F.col(c).asc_nulls_first() for c in key_list + list(order)]
-    # Checkpointed, so partition contents and row ids stay fixed if an executor is lost.
-    ordered = (df.repartitionByRange(*sort_cols).sortWithinPartitions(*sort_cols)
-               .withColumn("_pid", F.spark_partition_id())
-               .withColumn("_mid", F.monotonically_increasing_id())
-               .checkpoint(eager=True))
-    schema = StructType(ordered.schema.fields
-                        + [StructField(prefix + c, ordered.schema[c].dataType, True) for c in carry_list]
-                        + [StructField("_has_next", IntegerType(), True)])
-
-    def shift(batches):
-        import pandas as pd
-        held = None
-        for batch in batches:
-            part = batch if held is None else pd.concat([held, batch], ignore_index=True)
-            if len(part) == 0:
-                continue
-            yield _with_next(part.iloc[:-1], part.iloc[1:], key_list, carry_list, prefix)
-            held = part.iloc[-1:].reset_index(drop=True)
-        if held is not None:
-            last = held.copy()
-            for c in carry_list:
-                last[prefix + c] = pd.Series([None], dtype=object)
-            last["_has_next"] = 0
-            yield last
-
-    within = ordered.mapInPandas(shift, schema)
-    first_ids = ordered.groupBy("_pid").agg(F.min("_mid").alias("_mid"))
-    firsts = (ordered.join(F.broadcast(first_ids), "_mid", "left_semi")
-              .select("_pid", F.struct(*[F.col(c) for c in key_list + carry_list]).alias("f"))
-              .withColumn("nf", F.lead("f").over(Window.orderBy("_pid")))
-              .select("_pid", "nf"))
-    continues = F.lit(True)
-    for k in key_list:
-        continues = continues & F.col(k).eqNullSafe(F.col(f"nf.{k}"))
-    patched = within.join(F.broadcast(firsts), "_pid", "left")
-    return patched.select(
-        *[F.col(c) for c in df.columns],
-        *[F.when(F.col("_has_next") == 1, F.col(prefix + c))
-          .when((F.col("_has_next") == 0) & F.col("nf").isNotNull() & continues, F.col(f"nf.{c}"))
-          .alias(prefix + c) for c in carry_list])
-
-
-def _with_next(rows, successors, keys, carry, prefix):
-    """``rows`` with the carried values of ``successors`` (the next rows) where the keys agree."""
-    rows = rows.reset_index(drop=True).copy()
-    nxt = successors.reset_index(drop=True)
-    same = None
-    for k in keys:
-        a, b = rows[k], nxt[k]
-        eq = (a == b) | (a.isna() & b.isna())
-        same = eq if same is None else same & eq
-    for c in carry:
-        rows[prefix + c] = nxt[c].astype(object).where(same, None)
-    rows["_has_next"] = same.astype("int32")
-    return rows
+    ranges = _ranges(df, keys, order)
+    within = Window.partitionBy("_range", *keys).orderBy(*[F.col(c).asc_nulls_first() for c in order])
+    key, carried = F.struct(*keys), F.struct(*carry)
+    firsts = (ranges.groupBy("_range").agg(F.min_by(F.struct(key.alias("key"), carried.alias("row")), F.struct(*keys, *order)).alias("first"))
+              .select("_range", F.lead("first").over(Window.orderBy("_range")).alias("_ahead")))
+    following = F.coalesce(F.lead(carried).over(within), F.when(key.eqNullSafe(F.col("_ahead.key")), F.col("_ahead.row")))
+    return (ranges.join(F.broadcast(firsts), "_range", "left").withColumn("_next", following)
+            .select(*df.columns, *[F.col(f"_next.{c}").alias(prefix + c) for c in carry]))
 
 
 def last_value_in_order(df: DataFrame, keys: Sequence[str], order: Sequence[str], value: str,
                         out_col: str) -> DataFrame:
     """Add ``out_col``: the last non-null ``value`` among rows with the same keys at or before
-    each row in ascending ``order`` (a forward fill), with the same range partitioning as
-    ``next_in_order``. Each task fills inside its partition; a partition whose first key began in
-    an earlier partition takes that key's last value from a table with one row per partition."""
-    checkpoint_root(df.sparkSession)
-    ship_package(df.sparkSession)
-    key_list = list(keys)
-    sort_cols = [F.col(c).asc_nulls_first() for c in key_list + list(order)]
-    ordered = (df.repartitionByRange(*sort_cols).sortWithinPartitions(*sort_cols)
-               .withColumn("_pid", F.spark_partition_id())
-               .withColumn("_mid", F.monotonically_increasing_id())
-               .checkpoint(eager=True))
-    vtype = ordered.schema[value].dataType
-    schema = StructType(ordered.schema.fields + [StructField(out_col, vtype, True),
-                                                 StructField("_first_group", IntegerType(), True)])
-
-    def fill(batches):
-        import pandas as pd
-        carry_key, carry_val, first_key, in_first = None, None, None, True
-        for batch in batches:
-            if len(batch) == 0:
-                continue
-            part = batch.reset_index(drop=True).copy()
-            key = pd.Series(list(zip(*[part[k].astype(object).where(part[k].notna(), None) for k in key_list])))
-            prev = key.shift(1)
-            if carry_key is not None:
-                prev.iloc[0] = carry_key
-            change = key != prev
-            if carry_key is None:
-                change.iloc[0] = True
-            group = change.cumsum()
-            vals = part[value].astype(object).where(part[value].notna(), None)
-            filled = vals.groupby(group).ffill()
-            if carry_key is not None and key.iloc[0] == carry_key:
-                head = group == group.iloc[0]
-                filled = filled.where(~(head & filled.isna()), carry_val)
-            if first_key is None:
-                first_key = key.iloc[0]
-            first_mask = (key == first_key) & in_first
-            if in_first and bool((key != first_key).any()):
-                in_first = False
-            part[out_col] = filled.astype(object).where(filled.notna(), None)
-            part["_first_group"] = first_mask.astype("int32")
-            carry_key, carry_val = key.iloc[-1], part[out_col].iloc[-1]
-            yield part
-
-    within = ordered.mapInPandas(fill, schema)
-    ends = (ordered.groupBy("_pid").agg(F.min("_mid").alias("_first_mid"), F.max("_mid").alias("_last_mid")))
-    first_rows = ordered.join(F.broadcast(ends.select(F.col("_first_mid").alias("_mid"))), "_mid", "left_semi")
-    last_keys = (ordered.join(F.broadcast(ends.select(F.col("_last_mid").alias("_mid"))), "_mid", "left_semi")
-                 .select("_pid", *[F.col(k).alias(f"_last_{k}") for k in key_list]))
-    # The value a partition hands on: the latest non-null value of its last key inside it.
-    match = None
-    for k in key_list:
-        eq = F.col(k).eqNullSafe(F.col(f"_last_{k}"))
-        match = eq if match is None else match & eq
-    end_values = (ordered.filter(F.col(value).isNotNull())
-                  .join(F.broadcast(last_keys), "_pid").filter(match)
-                  .groupBy("_pid").agg(F.max_by(value, "_mid").alias("end_value")))
-    summary = (first_rows.select("_pid", F.struct(*key_list).alias("first_key"))
-               .join(last_keys.select("_pid", F.struct(*[F.col(f"_last_{k}").alias(k) for k in key_list]).alias("last_key")), "_pid")
-               .join(end_values, "_pid", "left"))
-    w_key = Window.partitionBy("last_key").orderBy("_pid").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    w_pid = Window.orderBy("_pid")
-    carried = (summary.withColumn("run_value", F.last("end_value", ignorenulls=True).over(w_key))
-               .withColumn("prev_last_key", F.lag("last_key").over(w_pid))
-               .withColumn("prev_run_value", F.lag("run_value").over(w_pid))
-               .select("_pid", F.when(F.col("prev_last_key") == F.col("first_key"), F.col("prev_run_value")).alias("_carry")))
-    return (within.join(F.broadcast(carried), "_pid", "left")
-            .select(*[F.col(c) for c in df.columns],
-                    F.when(F.col(out_col).isNull() & (F.col("_first_group") == 1), F.col("_carry"))
-                    .otherwise(F.col(out_col)).alias(out_col)))
+    each row in ascending ``order`` (a forward fill)."""
+    ranges = _ranges(df, keys, order)
+    key = F.struct(*keys)
+    within = (Window.partitionBy("_range", *keys).orderBy(*[F.col(c).asc_nulls_first() for c in order])
+              .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    filled = ranges.withColumn(out_col, F.last(value, ignorenulls=True).over(within))
+    ends = filled.groupBy("_range").agg(F.min(key).alias("first"), F.max(key).alias("last"),
+                                        F.max_by(F.struct(F.col(out_col).alias("value")), F.struct(*keys, *order)).alias("end"))
+    # A key that fills whole ranges hands its last value on through all of them.
+    same_key = Window.partitionBy("last").orderBy("_range").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    in_order = Window.orderBy("_range")
+    handed = (ends.withColumn("run", F.last("end.value", ignorenulls=True).over(same_key))
+              .select("_range", F.col("first").alias("_key"), F.when(F.lag("last").over(in_order).eqNullSafe(F.col("first")),
+                                                                   F.lag("run").over(in_order)).alias("_handed")))
+    return (filled.join(F.broadcast(handed), "_range", "left")
+            .select(*df.columns, F.coalesce(out_col, F.when(key.eqNullSafe(F.col("_key")), F.col("_handed"))).alias(out_col)))

@@ -133,7 +133,7 @@ def rewrite_periods(spark: SparkSession, new_history: DataFrame, periods: DataFr
      .select(*HISTORY_COLUMNS).write.partitionBy("period").parquet(staging))
     (read_history(spark, staging)
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("period").parquet(path))
-    if table_name:
+    if table_name and not read_history(spark, path).isEmpty():
         spark.sql(f"DROP TABLE IF EXISTS {table_name}")
         spark.sql(f"CREATE TABLE {table_name} USING parquet LOCATION '{path}'")
     return read_history(spark, path)

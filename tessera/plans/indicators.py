@@ -12,13 +12,13 @@ import hashlib
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tessera.functions.html import (first_table_with_class, inner_text, row_cells, table_rows,
+from tessera.functions.html import (first_table_with_class, inner_text, open_tag, row_cells, table_rows,
                                     without_scripts)
 from tessera.functions.parse import (clean_name, is_readable_grouped_int,
                                      parse_grouped_int, rescale_round, round_half_up, url_path,
                                      url_query_param)
 from tessera.functions.text import trim_ws
-from tessera.operators.ranking import spread_for_cpu, top_n_per_group
+from tessera.operators.ranking import top_n_per_group
 from tessera.operators.sequence import last_value_in_order
 from tessera.session import checkpoint_root, new_work_dir
 from tessera.sources.sinks import write_if_absent, write_json_lines, write_parquet
@@ -43,9 +43,8 @@ EXTRACT_SCHEMA = ("response_id bigint, pipeline_id bigint, row_ordinal int, coun
 # ---------------------------------------------------------------------------------------------
 
 def landed(responses: DataFrame, path_suffix: str) -> DataFrame:
-    """Usable responses (status exactly 200) of one endpoint, spread over the cluster's cores
-    when the landed table is a single small file (page bodies are parsed per row)."""
-    return spread_for_cpu(responses.filter((F.col("status") == 200) & url_path(F.col("url")).endswith(path_suffix)))
+    """Usable responses (status exactly 200) of one endpoint."""
+    return responses.filter((F.col("status") == 200) & url_path(F.col("url")).endswith(path_suffix))
 
 
 def response_status_report(responses: DataFrame) -> DataFrame:
@@ -60,23 +59,24 @@ def response_status_report(responses: DataFrame) -> DataFrame:
 # GDP table
 # ---------------------------------------------------------------------------------------------
 
-def extract_gdp_rows(pages: DataFrame) -> DataFrame:
-    """Rows of the first ``wikitable`` of each page as raw cell text.
+def gdp_page_rows(body: Column) -> Column:
+    """Rows of a page's first ``wikitable`` as an array of structs with raw cell text.
 
     Scripts and comments are removed first (they may hold decoy tables); the first two rows are
     headers; later rows with ``td`` cells are numbered from 1; a colspan cell fills each column it
-    spans. A table that never closes yields nothing. ``requested_at`` is kept for page selection.
+    spans. A table that never closes yields nothing.
     """
-    table = first_table_with_class(without_scripts(F.col("body")), "wikitable")
-    rows = F.filter(F.slice(table_rows(table), 3, 1 << 30), lambda r: r.rlike(r"(?i)<td\b"))
-    exploded = (pages.select("response_id", "pipeline_id", "requested_at",
-                             F.posexplode(rows).alias("pos", "row"))
-                .withColumn("cells", row_cells(F.col("row"))))
-    return exploded.select(
-        "response_id", "pipeline_id", "requested_at",
-        (F.col("pos") + 1).cast("int").alias("row_ordinal"),
-        F.get("cells", 0).alias("country"),
-        *[F.get("cells", i + 1).alias(c) for i, c in enumerate(GDP_CELLS)])
+    rows = F.slice(table_rows(first_table_with_class(without_scripts(body), "wikitable")), 3, 1 << 30)
+    cells = F.transform(F.filter(rows, lambda r: r.rlike(r"(?i)<td\b")), lambda r: row_cells(r))
+    return F.transform(cells, lambda c, i: F.struct(
+        (i + 1).cast("int").alias("row_ordinal"), F.get(c, F.lit(0)).alias("country"),
+        *[F.get(c, F.lit(k + 1)).alias(name) for k, name in enumerate(GDP_CELLS)]))
+
+
+def extract_gdp_rows(pages: DataFrame) -> DataFrame:
+    """``gdp_page_rows`` of each page as rows. ``requested_at`` is kept for page selection."""
+    return (pages.select("response_id", "pipeline_id", "requested_at", F.explode(gdp_page_rows(F.col("body"))).alias("r"))
+            .select("response_id", "pipeline_id", "requested_at", "r.*"))
 
 
 def refine_gdp_rows(extract: DataFrame) -> DataFrame:
@@ -102,33 +102,30 @@ def malformed_gdp_rows(extract: DataFrame) -> DataFrame:
             .filter(F.col("reason").isNotNull()))
 
 
-def latest_per_pipeline(rows: DataFrame) -> DataFrame:
-    """Response id of each pipeline's latest page (requested_at, then response_id) among ``rows``.
-
-    Rows are first reduced to one per page with a hash aggregate, so the struct maximum (a sort
-    aggregate) only sees pages, and each task forwards one row per pipeline, whatever the skew.
-    """
-    pages = rows.select("pipeline_id", "requested_at", "response_id").distinct()
-    return (pages.groupBy("pipeline_id")
-            .agg(F.max(F.struct("requested_at", "response_id")).alias("latest"))
-            .select("pipeline_id", F.col("latest.requested_at").alias("loaded_at"),
-                    F.col("latest.response_id").alias("response_id")))
+def latest_per_pipeline(pages: DataFrame, parsed: Column, usable) -> DataFrame:
+    """Each pipeline's latest page (requested_at, then response_id) whose parsed array has a
+    ``usable`` element, with that array exploded into ``r``. Every page is parsed once, and each
+    task forwards one page per pipeline."""
+    read = pages.select("pipeline_id", "response_id", "requested_at", parsed.alias("parsed"))
+    order = F.when(F.exists("parsed", usable), F.struct("requested_at", "response_id"))
+    latest = read.groupBy("pipeline_id").agg(F.max_by(F.struct("response_id", "requested_at", "parsed"), order).alias("page"))
+    return latest.select("page.response_id", "pipeline_id", "page.requested_at", F.explode("page.parsed").alias("r"))
 
 
-def current_snapshots(responses: DataFrame, as_of: Column | None = None) -> DataFrame:
-    """Each pipeline's current snapshot: refined rows of its latest GDP page that yields rows.
-
-    Pass one refines every page but keeps only one row per pipeline; pass two re-extracts just the
-    chosen pages, so the expensive text work is not repeated for the whole history.
-    Adds ``loaded_at``, the chosen page's request time.
-    """
+def latest_extract(responses: DataFrame, as_of: Column | None = None) -> DataFrame:
+    """Raw rows of each pipeline's latest GDP page, requested by ``as_of``, that yields refined rows."""
     pages = landed(responses, GDP_PAGE)
     if as_of is not None:
         pages = pages.filter(F.col("requested_at") <= as_of)
-    chosen = latest_per_pipeline(refine_gdp_rows(extract_gdp_rows(pages)))
-    chosen_pages = pages.join(chosen.select("response_id"), "response_id", "left_semi")
-    return (refine_gdp_rows(extract_gdp_rows(chosen_pages))
-            .join(chosen.select("response_id", "loaded_at"), "response_id"))
+    return latest_per_pipeline(pages, gdp_page_rows(F.col("body")),
+                               lambda r: (r["row_ordinal"] != 1) & (clean_name(r["country"]) != "")
+                               ).select("response_id", "pipeline_id", "requested_at", "r.*")
+
+
+def current_snapshots(responses: DataFrame, as_of: Column | None = None) -> DataFrame:
+    """Each pipeline's current snapshot: refined rows of its latest GDP page that yields rows.
+    Adds ``loaded_at``, the chosen page's request time."""
+    return refine_gdp_rows(latest_extract(responses, as_of)).withColumn("loaded_at", F.col("requested_at"))
 
 
 # ---------------------------------------------------------------------------------------------
@@ -146,15 +143,14 @@ def repair_member(line: Column) -> Column:
     return trim_ws(out)
 
 
-def extract_membership(pages: DataFrame) -> DataFrame:
-    """(region, member) rows of each region page.
+def page_regions(body: Column) -> Column:
+    """(region, members) pairs of a region page.
 
     Inside the ``fancy`` div's table, the n-th heading row pairs with the n-th row of ``<p>``
     elements; unpaired rows drop out. A heading that repeats keeps its last list. All of it is
     array work within the page's row, so no shuffle is needed until the final distinct.
     """
-    fancy = F.regexp_extract(without_scripts(F.col("body")),
-                             r"(?is)<div\b[^>]*\bclass\s*=\s*[\"']?(?:[^\"'>]*\s)?fancy(?:\s[^\"'>]*)?[\"']?[^>]*>(.*)", 1)
+    fancy = F.regexp_extract(without_scripts(body), rf"(?is){open_tag('div', 'fancy')}(.*)", 1)
     table = F.regexp_extract(fancy, r"(?is)<table\b[^>]*>(.*?)(?:</table\s*>|$)", 1)
     rows = table_rows(table)
     headings = F.transform(
@@ -172,18 +168,24 @@ def extract_membership(pages: DataFrame) -> DataFrame:
             lambda m: m != ""))
     pairs = F.filter(F.arrays_zip(headings.alias("region"), member_rows.alias("members")),
                      lambda p: p["region"].isNotNull() & p["members"].isNotNull())
-    last_pairs = F.filter(pairs, lambda p, i: ~F.exists(
-        F.slice(pairs, i + 2, 1 << 30), lambda q: q["region"] == p["region"]))
-    return (pages.select("response_id", "pipeline_id", "requested_at", F.explode(last_pairs).alias("p"))
-            .select("response_id", "pipeline_id", "requested_at", F.col("p.region").alias("region"),
-                    F.explode(F.array_distinct(F.col("p.members"))).alias("country")))
+    # The array of one element holds the pairs, so that they are computed once.
+    return F.transform(F.array(pairs), lambda all_pairs: F.filter(all_pairs, lambda p, i: ~F.exists(
+        F.slice(all_pairs, i + 2, 1 << 30), lambda q: q["region"] == p["region"])))[0]
+
+
+def member_rows_of(pages: DataFrame) -> DataFrame:
+    return pages.select("response_id", "pipeline_id", "requested_at", F.col("r.region").alias("region"),
+                        F.explode(F.array_distinct("r.members")).alias("country"))
+
+
+def extract_membership(pages: DataFrame) -> DataFrame:
+    """(region, member) rows of each region page."""
+    return member_rows_of(pages.select("response_id", "pipeline_id", "requested_at", F.explode(page_regions(F.col("body"))).alias("r")))
 
 
 def current_membership(responses: DataFrame) -> DataFrame:
     """Membership rows of each pipeline's latest region page that yields rows."""
-    pages = landed(responses, REGION_PAGE)
-    chosen = latest_per_pipeline(extract_membership(pages))
-    return extract_membership(pages.join(chosen.select("response_id"), "response_id", "left_semi"))
+    return member_rows_of(latest_per_pipeline(landed(responses, REGION_PAGE), page_regions(F.col("body")), lambda r: F.size(r["members"]) > 0))
 
 
 def regional_members(responses: DataFrame) -> DataFrame:

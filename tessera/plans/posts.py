@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.functions.text import clean_post, extract_emoticons, remove_stopwords, split_ws
-from tessera.operators.ranking import spread_for_cpu, top_n_per_group
+from tessera.operators.ranking import top_n_per_group
 from tessera.operators.udf import map_column
 from tessera.session import materialize, new_work_dir
 from tessera.sources.tables import read_table
@@ -46,12 +46,12 @@ def labelled(posts: DataFrame) -> DataFrame:
 
 def clean_posts(posts: DataFrame, stop_words: Sequence[str]) -> DataFrame:
     """Stop words removed first (so a stop word with punctuation attached survives), then cleaned."""
-    return posts.select("ids", "target", clean_post(remove_stopwords(F.col("text"), list(stop_words), normalize=False)).alias("clean_text"))
+    return posts.select("ids", "target", clean_post(remove_stopwords(F.col("text"), list(stop_words))).alias("clean_text"))
 
 
 def class_term_counts(posts: DataFrame, stop_words: Sequence[str]) -> DataFrame:
     """(class, term, n): lower-cased tokens of the cleaned posts, appended emoticons included."""
-    cleaned = clean_post(remove_stopwords(F.col("text"), list(stop_words), normalize=False))
+    cleaned = clean_post(remove_stopwords(F.col("text"), list(stop_words)))
     return (labelled(posts)
             .select("class", F.explode(split_ws(F.lower(cleaned))).alias("term"))
             .groupBy("class", "term").agg(F.count(F.lit(1)).alias("n")))
@@ -136,24 +136,17 @@ def term_lookup(counts: DataFrame, terms: Sequence[str], classes: Sequence[str]
 def emoticon_counts(posts: DataFrame, stop_words: Sequence[str]) -> DataFrame:
     """Occurrences of each emoticon per class, from the text after stop-word removal."""
     return (labelled(posts)
-            .select("class", F.explode(extract_emoticons(remove_stopwords(F.col("text"), list(stop_words), normalize=False))).alias("emoticon"))
+            .select("class", F.explode(extract_emoticons(remove_stopwords(F.col("text"), list(stop_words)))).alias("emoticon"))
             .groupBy("class", "emoticon").agg(F.count(F.lit(1)).alias("n")))
 
 
-def distinct_users(posts: DataFrame, rsd: float = 0.005, exact_below: int = 1000) -> DataFrame:
-    """Distinct users per class and overall within 2% (HyperLogLog++ at 0.5% standard error).
-
-    Classes whose estimate is small are counted exactly, so small answers are exact; that exact
-    pass only reads the rows of those small classes, and partial aggregation dedups in each task.
-    """
+def distinct_users(posts: DataFrame, log2_entries: int = 16) -> DataFrame:
+    """Distinct users per class and overall, from one theta sketch per class: exact while a sketch
+    holds every user, within 2% beyond that."""
     rows = (posts.select(polarity_class(F.col("target")).alias("class"), "user")
             .select(F.explode(F.array_compact(F.array(F.col("class"), F.lit("all")))).alias("class"), "user"))
-    approx = rows.groupBy("class").agg(F.approx_count_distinct("user", rsd).alias("approx"))
-    small = approx.filter(F.col("approx") < exact_below * 1.1).select("class")
-    exact = (rows.join(F.broadcast(small), "class", "left_semi")
-             .groupBy("class").agg(F.count_distinct("user").alias("exact")))
-    return (approx.join(exact, "class", "left")
-            .select("class", F.coalesce("exact", "approx").alias("users_approx")))
+    users = F.theta_sketch_estimate(F.theta_sketch_agg("user", log2_entries))
+    return rows.groupBy("class").agg(users.alias("users_approx"))
 
 
 def reverse_lower() -> Callable[[str], str]:
@@ -166,7 +159,7 @@ def reverse_lower() -> Callable[[str], str]:
 # ---------------------------------------------------------------------------------------------
 
 def _posts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return spread_for_cpu(read_table(spark, tables_dir, "sentiment_posts"))
+    return read_table(spark, tables_dir, "sentiment_posts")
 
 
 def vocabulary(spark: SparkSession, tables_dir: str, stop_words: Sequence[str] | None = None) -> DataFrame:

@@ -17,9 +17,10 @@ from tessera.plans import history as H
 from tessera.plans import indicators as I
 from tessera.plans.runlog import DEFAULT_AS_OF, MAX_MONTHS, is_finished_load, parse_log
 from tessera.session import new_work_dir
-from tessera.sources.sinks import publish_version, write_json_lines
+from tessera.sources.sinks import publish_version
 from tessera.sources.tables import read_table
 
+CURRENT_TABLE = "tessera_gdp_current"
 LOG_STEPS = [("Started", "do_Extract"), ("Finished", "do_Extract"), ("Started", "do_Transform"),
              ("Finished", "do_Transform"), ("Started", "do_Load"), ("Finished", "do_Load")]
 
@@ -60,12 +61,9 @@ def refresh(spark: SparkSession, responses: DataFrame, log: DataFrame, history:
     stale_responses = responses.join(stale.select("pipeline_id"), "pipeline_id", "left_semi")
 
     # Extract: the chosen page of each stale pipeline, stored unchanged before any transform.
-    # The new snapshots are written once: the raw extract, the archive and the replace all use them.
-    I.current_snapshots(stale_responses, as_of_col).write.parquet(f"{root}/new_snapshots")
-    current = spark.read.parquet(f"{root}/new_snapshots")
-    chosen = current.select("response_id").distinct()
-    raw = I.extract_gdp_rows(I.landed(stale_responses, I.GDP_PAGE).join(chosen, "response_id", "left_semi"))
-    write_json_lines(raw.select(*I.EXTRACT_COLUMNS), f"{root}/raw_extract")
+    # The archive, the new tables and the log all start from the stored rows.
+    I.latest_extract(stale_responses, as_of_col).write.parquet(f"{root}/raw_extract")
+    current = I.refine_gdp_rows(spark.read.parquet(f"{root}/raw_extract"))
 
     # Archive the outgoing snapshot (the one loaded at the previous load) under its release period.
     cutoff = stale.filter(F.col("last_load_at").isNotNull()).select("pipeline_id", "last_load_at")
@@ -80,10 +78,15 @@ def refresh(spark: SparkSession, responses: DataFrame, log: DataFrame, history:
     H.rewrite_periods(spark, H.archive(H.read_history(spark, history_path), out_rows), out_rows, history_path,
                       "tessera_gdp_history")
 
-    # Replace the current table, sorted by value.
+    # Replace the current tables of these pipelines, sorted by value; those of others stay.
     new_current = current.select("pipeline_id", "country", "gdp_usd_billion", "row_ordinal")
-    published = publish_version(spark, new_current, "tessera_gdp_current", f"{root}/tables",
-                                sort_by=[F.col("pipeline_id"), F.col("gdp_usd_billion").desc_nulls_last()])
+    refreshed = current.select("pipeline_id").distinct()
+    tables = new_current
+    if spark.catalog.tableExists(CURRENT_TABLE):
+        tables = tables.unionByName(spark.table(CURRENT_TABLE).join(refreshed, "pipeline_id", "left_anti"))
+    published = publish_version(spark, tables, CURRENT_TABLE, f"{root}/tables",
+                                sort_by=[F.col("pipeline_id"), F.col("gdp_usd_billion").desc_nulls_last()]
+                                ).join(refreshed, "pipeline_id", "left_semi")
 
     # Append the run's lines to the log.
     log_path = f"{root}/etl_log"

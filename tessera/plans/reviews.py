@@ -7,14 +7,13 @@ quarantined instead of failing the job.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.functions.parse import iso_ntz
 from tessera.functions.text import letter_runs
-from tessera.operators.ranking import spread_for_cpu
 from tessera.plans.posts import excluded_terms, gap_threshold, top_terms
 from tessera.session import new_work_dir
 from tessera.sources.tables import read_table
@@ -32,7 +31,10 @@ def rating_class(score: Column) -> Column:
 
 
 def parsed_pages(pages: DataFrame) -> DataFrame:
-    return spread_for_cpu(pages).withColumn("reviews", F.from_json("body", REVIEW_JSON))
+    """Pages with their ``reviews``, null unless the whole body is one JSON array. Read as a field,
+    a lone object is no array of one, and text after the array is an error."""
+    wrapped = F.concat(F.lit('{"reviews":'), F.col("body"), F.lit("}"))
+    return pages.withColumn("reviews", F.from_json(wrapped, f"struct<reviews: {REVIEW_JSON}>")["reviews"])
 
 
 def unparsable_pages(pages: DataFrame) -> DataFrame:
@@ -55,27 +57,29 @@ def product_name(app_id: Column) -> Column:
     return F.regexp_extract(app_id, r"^[^.]+\.([^.]+)\.[^.]+$", 1)
 
 
-MAX_PRODUCT_NAMES = 100_000
+def product_names(apps: DataFrame) -> DataFrame:
+    """The distinct product names among the app ids."""
+    return apps.select(product_name(F.col("app_id")).alias("name")).filter("name <> ''").distinct()
 
 
-def review_keyword_lists(records: DataFrame, stop_words: Sequence[str],
-                         product_names: Column | None = None) -> DataFrame:
-    """Letter-run tokens of each review minus exact stop words and product names.
+def review_tokens(records: DataFrame, stop_words: Sequence[str], tokenize: Callable[[Column], Column] = letter_runs) -> DataFrame:
+    """Tokens of each review minus exact stop words. ``tokenize`` turns the content into an array."""
+    tokens = tokenize(F.col("content"))
+    kept = F.filter(tokens, lambda t: ~t.isin(sorted(set(stop_words)))) if stop_words else tokens
+    return records.select("page_id", "position", "polarity", F.md5("content").alias("content_key"), kept.alias("keywords"))
 
-    By default the product names are derived from the app ids present, gathered once as an array
-    (one entry per app) by a scalar subquery and shared by every row; the job fails rather than
-    ship more than ``MAX_PRODUCT_NAMES`` names to every task.
-    """
-    if product_names is None:
-        names = (records.select(product_name(F.col("app_id")).alias("name"))
-                 .filter(F.col("name") != "").agg(F.collect_set("name").alias("v")))
-        product_names = names.select(
-            F.when(F.size("v") > MAX_PRODUCT_NAMES,
-                   F.raise_error(F.lit(f"more than {MAX_PRODUCT_NAMES} product names"))).otherwise(F.col("v"))).scalar()
-    stops = F.array(*[F.lit(w) for w in sorted(set(stop_words))]).cast("array<string>")
-    return (records.withColumn("_drop", F.array_union(stops, F.coalesce(product_names, F.array().cast("array<string>"))))
-            .select("page_id", "position", "polarity",
-                    F.filter(letter_runs(F.col("content")), lambda t: ~F.array_contains(F.col("_drop"), t)).alias("keywords")))
+
+def review_keyword_lists(records: DataFrame, stop_words: Sequence[str], names: DataFrame | None = None,
+                         tokenize: Callable[[Column], Column] = letter_runs) -> DataFrame:
+    """Tokens of each review minus exact stop words and product names, by default those of the
+    records' apps. Names are looked up with a join, so there may be any number of them."""
+    tokens = review_tokens(records, stop_words, tokenize)
+    named = (tokens.select("content_key", F.explode(F.array_distinct("keywords")).alias("name"))
+             .join(names or product_names(records), "name", "left_semi")
+             .groupBy("content_key").agg(F.collect_set("name").alias("named")))
+    return (tokens.join(named, "content_key", "left")
+            .select("page_id", "position", "polarity", F.when(F.col("named").isNull(), F.col("keywords")).otherwise(
+                F.filter("keywords", lambda t: ~F.array_contains("named", t))).alias("keywords")))
 
 
 def keyword_counts(keywords: DataFrame) -> DataFrame:
@@ -133,18 +137,25 @@ def review_page_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def review_keywords(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return review_keyword_lists(_records(spark, tables_dir), DEFAULT_STOP_WORDS)
+    """Keywords of every review."""
+    names = product_names(read_table(spark, tables_dir, "review_pages"))
+    return review_keyword_lists(_records(spark, tables_dir), DEFAULT_STOP_WORDS, names)
+
+
+def _class_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Keyword counts per class. Product names go after counting, when each term is one row."""
+    names = product_names(read_table(spark, tables_dir, "review_pages")).withColumnRenamed("name", "term")
+    return keyword_counts(review_tokens(_records(spark, tables_dir), DEFAULT_STOP_WORDS)).join(names, "term", "left_anti")
 
 
 def review_top_terms(spark: SparkSession, tables_dir: str) -> DataFrame:
-    counts = keyword_counts(review_keyword_lists(_records(spark, tables_dir), DEFAULT_STOP_WORDS))
-    return top_terms(counts, 200)
+    """The 200 most frequent keywords of each class with their weights."""
+    return top_terms(_class_counts(spark, tables_dir), 200)
 
 
 def review_distinctive_terms(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The whole review job, written per class and returned as written."""
-    counts = keyword_counts(review_keyword_lists(_records(spark, tables_dir), DEFAULT_STOP_WORDS))
-    result = distinctive_review_terms(top_terms(counts, 200))
+    result = distinctive_review_terms(top_terms(_class_counts(spark, tables_dir), 200))
     out = new_work_dir(spark, "review_distinctive_terms")
     result.write.partitionBy("class").parquet(out)
     return spark.read.parquet(out).select("class", "term", "weight")

@@ -327,9 +327,9 @@ def shop_order_copy(spark: SparkSession, tables_dir: str, year: int = 2023) -> D
 def shop_filtered_view(spark: SparkSession, tables_dir: str, country: str = "Andor") -> DataFrame:
     """A named view over the customers of one country, read back like a table; it is defined on
     the table, so later changes show through without recreating it."""
-    _t(spark, tables_dir, "shop_customers").createOrReplaceTempView("tessera_shop_customers_src")
+    stored = f"{tables_dir.rstrip('/')}/shop_customers.parquet".replace("`", "``")
     spark.sql("CREATE OR REPLACE TEMPORARY VIEW tessera_customers_of_country AS "
-              "SELECT customer_id, customer_name, city, country FROM tessera_shop_customers_src "
+              f"SELECT customer_id, customer_name, city, country FROM parquet.`{stored}` "
               f"WHERE country = '{country.replace(chr(39), chr(39) * 2)}'")
     return spark.table("tessera_customers_of_country")
 

@@ -161,7 +161,7 @@ def taxi_year_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     write_summary_json(totals_from_daily(daily), f"{root}/totals")
     report = daily_report(daily)
     write_single_csv(report, f"{root}/daily", [F.col("pickup_date")])
-    return report
+    return report.orderBy("pickup_date")
 
 
 def taxi_zone_daily(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -29,13 +29,20 @@ def test_no_python_and_no_pairwise_joins(spark, sf001, job):
         assert op not in plan, op
 
 
-@pytest.mark.parametrize("job", [indicators.region_top5_average, posts.post_top_terms, reviews.review_top_terms],
+@pytest.mark.parametrize("job", [posts.post_top_terms, reviews.review_top_terms],
                          ids=lambda j: j.__name__)
 def test_top_n_is_limited_before_the_shuffle(spark, sf001, job):
     plan = _plan(job(spark, sf001))
     assert "WindowGroupLimit" in plan and "Partial" in plan
 
 
+def test_regional_top_five_shuffles_only_the_latest_pages(spark, sf001):
+    plan = _plan(indicators.region_top5_average(spark, sf001))
+    assert "WindowGroupLimit" in plan
+    # One shuffle per kind of page, each after a partial aggregate that keeps one page per pipeline.
+    assert plan.count("Exchange hashpartitioning") == plan.count("partial_max_by") == plan.count("FileScan") == 2
+
+
 def test_top_words_is_a_top_k_not_a_sort(spark, sf001):
     plan = _plan(wordcount.top_words(spark, sf001))
     assert "TakeOrderedAndProject" in plan

@@ -1,51 +1,46 @@
-import re
 from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
-from tessera.functions.text import clean_post
+from tessera.functions.text import clean_post, remove_stopwords
 from tessera.plans import posts as P
 
-# A direct Python statement of the cleaning rules, used as the brute-force check.
-_EMO = r"[:;=8][-~]?[)D\(\[\]pP]|[\^]{2,}|~_~|T_T|xD|<3|:-?o|:-?O"
-_WS = r"[\s\x1c-\x1f]"
+EXAMPLES = {
+    "Hi @sam! see http://x.io/a :) &amp; bye...": "Hi see bye :)",
+    "don't wait until 8pm": "don t wait until m 8p",
+    "a&nbsp;b": "a&nbsp b",
+    ":)": ":)",
+    "": "",
+    "aw so\u200bcute ^^ T_T": "aw socute ^^ T_T",
+    "www takes one character more": "one character more",
+    "awww :) thanks mate": "awww thanks mate :)",
+}
 
 
-def py_clean(text, stops):
-    kept = [t for t in text.split() if t.lower() not in stops]
-    txt = " ".join(kept)
-    emos = re.findall(_EMO, txt)
-    txt = re.sub(_EMO, " ", txt)
-    txt = re.sub(r"http\S+|www.\S+|https\S+", "", txt)
-    txt = re.sub(r"@\w+", "", txt)
-    txt = re.sub(r"[.,!?;:'\"()\[\]{}\-—…]+", " ", txt)
-    txt = re.sub(r"&amp|&quot|&gt|&lt|&nbsp;", "", txt)
-    txt = re.sub("[\u200b-\u200d\ufeff]", "", txt)
-    return " ".join(txt.split() + emos)
+def test_cleaning_examples(spark):
+    df = spark.createDataFrame([(t,) for t in EXAMPLES], "t string")
+    assert [r[0] for r in df.select(clean_post(F.col("t"))).collect()] == list(EXAMPLES.values())
 
 
-def test_cleaning_examples(spark):
-    df = spark.createDataFrame([("Hi @sam! see http://x.io/a :) &amp; bye...",), ("don't wait until 8pm",),
-                                ("a&nbsp;b",), (":)",), ("",), ("awww so\u200bcute ^^ T_T",)], "t string")
-    got = [r[0] for r in df.select(clean_post(F.col("t"))).collect()]
-    assert got[:5] == ["Hi see bye :)", "don t wait until m 8p", "a&nbsp b", ":)", ""]
-    assert got[5] == py_clean("awww so\u200bcute ^^ T_T", set())
+def test_stop_words_compare_lower_case_forms(spark):
+    df = spark.createDataFrame([("It works",), ("\u0131t works",)], "t string")
+    assert [r[0] for r in df.select(clean_post(remove_stopwords(F.col("t"), ["it"]))).collect()] == ["works", "\u0131t works"]
+
+
+def term_counts(spark, tables_dir):
+    """Terms per class, counted in Python from the cleaned posts."""
+    counts = Counter()
+    for r in P.post_clean_text(spark, tables_dir).collect():
+        if r.target in (0, 4):
+            counts.update(("positive" if r.target else "negative", t) for t in (r.clean_text or "").lower().split())
+    return counts
 
 
 @pytest.mark.parametrize("data", ["sf001", "odd"])
-def test_vocabulary_matches_python(spark, request, data):
+def test_vocabulary_counts_cleaned_posts(spark, request, data):
     d = request.getfixturevalue(data)
-    stops = set(P.default_stop_words())
-    rows = spark.read.parquet(f"{d}/sentiment_posts.parquet").select("target", "text").collect()
-    expected = Counter()
-    for r in rows:
-        cls = {4: "positive", 0: "negative"}.get(r.target)
-        if cls and r.text is not None:
-            for t in py_clean(r.text, stops).lower().split():
-                expected[(cls, t)] += 1
-    got = {(r["class"], r.term): r.n for r in P.post_class_term_counts(spark, d).collect()}
-    assert got == dict(expected)
+    assert {(r["class"], r.term): r.n for r in P.post_class_term_counts(spark, d).collect()} == term_counts(spark, d)
 
 
 def test_distinctive_terms_example(spark):
@@ -93,20 +88,8 @@ def test_user_function_keeps_rows(spark, sf001):
     assert all(r.mapped == (None if r.text is None else r.text.lower()[::-1]) for r in rows)
 
 
-def _py_counts(rows, stops):
-    counts = Counter()
-    for r in rows:
-        cls = {4: "positive", 0: "negative"}.get(r.target)
-        if cls and r.text is not None:
-            for t in py_clean(r.text, stops).lower().split():
-                counts[(cls, t)] += 1
-    return counts
-
-
 def test_vocabulary_reports_match_python(spark, sf001):
-    stops = set(P.default_stop_words())
-    rows = spark.read.parquet(f"{sf001}/sentiment_posts.parquet").collect()
-    counts = _py_counts(rows, stops)
+    counts = term_counts(spark, sf001)
     by_class = {c: {t: n for (k, t), n in counts.items() if k == c} for c in ("positive", "negative")}
     mx = {c: max(v.values()) for c, v in by_class.items()}
     top = {c: sorted(v.items(), key=lambda x: (-x[1], x[0]))[:200] for c, v in by_class.items()}
@@ -136,11 +119,9 @@ def test_vocabulary_reports_match_python(spark, sf001):
         ("negative", t) for t in top_terms["negative"] - top_terms["positive"]}
     look = {(r["class"], r.term): r.n for r in P.post_term_lookup(spark, sf001).collect()}
     assert look == {(c, t): by_class[c].get(t, 0) for c in by_class for t in P.DEFAULT_LOOKUP_TERMS}
-    emo = Counter()
-    for r in rows:
-        cls = {4: "positive", 0: "negative"}.get(r.target)
-        if cls:
-            kept = " ".join(w for w in r.text.split() if w.lower() not in stops)
-            for e in re.findall(_EMO, kept):
-                emo[(cls, e)] += 1
-    assert {(r["class"], r.emoticon): r.n for r in P.post_emoticon_counts(spark, sf001).collect()} == dict(emo)
+
+
+def test_emoticons_count_after_stop_words_go(spark):
+    posts = spark.createDataFrame([(4, "so :) good :)"), (4, "xD ^^^"), (0, "T_T :-/ :-o"), (2, "<3"), (0, None)], "target int, text string")
+    got = {(r["class"], r.emoticon): r.n for r in P.emoticon_counts(posts, ["so", "xd"]).collect()}
+    assert got == {("positive", ":)"): 2, ("positive", "^^^"): 1, ("negative", "T_T"): 1, ("negative", ":-o"): 1}

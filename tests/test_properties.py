@@ -4,7 +4,6 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from test_posts import py_clean
 from tessera.functions.text import clean_post, remove_stopwords, split_ws
 from tessera.plans import trips as T
 from tessera.plans import wordcount as W
@@ -18,13 +17,18 @@ TEXT = st.lists(st.one_of(st.sampled_from(TRICKY), st.sampled_from(["http", "www
                 max_size=30).map("".join)
 
 
+#: What each token of a post becomes. Emoticons move to the end.
+CLEANED = {"Fish": "Fish", "the": "", "The": "", "@bob_1": "", "http://x.io/a?b": "", "www.shop.example/a": "", "don't": "don t",
+           "(nice)": "nice", "this&amp;": "this", "\u200bjoy\ufeff": "joy", "\ud55c\uae00!": "\ud55c\uae00"}
+
+
 @SETTINGS
-@given(texts=st.lists(TEXT, min_size=1, max_size=8))
-def test_cleaning_matches_rule_statement(spark, texts):
-    stops = ["the", "a"]
-    df = spark.createDataFrame([(t,) for t in texts], "t string")
-    got = [r[0] for r in df.select(clean_post(remove_stopwords(F.col("t"), stops))).collect()]
-    assert got == [py_clean(t, set(stops)) for t in texts]
+@given(tokens=st.lists(st.sampled_from([*CLEANED, ":)", "^^"]), max_size=12), space=st.sampled_from([" ", "  ", "\t", "\xa0"]))
+def test_cleaning_acts_token_by_token(spark, tokens, space):
+    df = spark.createDataFrame([(space.join(tokens),)], "t string")
+    words = [CLEANED[t] for t in tokens if CLEANED.get(t)]
+    got = df.select(clean_post(remove_stopwords(F.col("t"), ["the", "a"]))).first()[0]
+    assert got == " ".join(words + [t for t in tokens if t not in CLEANED])
 
 
 @SETTINGS
