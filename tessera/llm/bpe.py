@@ -12,7 +12,7 @@ from __future__ import annotations
 import hashlib
 import json
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -25,8 +25,9 @@ from tessera.llm.words import batches_of
 from tessera.session import ship_package
 
 VOCABULARY_FILE = "word_bpe_49k.json"
-#: Words kept with their encodings; the store starts anew when full, which changes no result.
-_STORE_WORDS = 400_000
+#: Results kept for reuse, and the longest text they are kept for. A full store starts anew, and a
+#: longer text is encoded each time; neither changes a result.
+_STORE_ENTRIES, _STORE_CHARS = 400_000, 64
 
 
 def _byte_symbols() -> list[str]:
@@ -43,29 +44,38 @@ class TokenizationAutomaton:
     def __init__(self, vocabulary: str):
         spec = json.loads(vocabulary)
         model = spec["model"]
-        self.end = model["end_of_word_suffix"] or ""
-        self.ids: dict[str, int] = model["vocab"]
         added = {t["content"]: t["id"] for t in spec["added_tokens"]}
-        self.labels = {i: t for t, i in [*self.ids.items(), *added.items()]}
+        self.labels = {i: t for t, i in [*model["vocab"].items(), *added.items()]}
         self.added = added
         self.split_added = regex.compile("(" + "|".join(map(regex.escape, sorted(added, key=len, reverse=True))) + ")") if added else None
         self.split_words = regex.compile(next(p["pattern"]["Regex"] for p in spec["pre_tokenizer"]["pretokenizers"] if p["type"] == "Split"))
-        self.bytes_to_symbols = dict(enumerate(_byte_symbols()))
-        self._compile([m if isinstance(m, list) else m.split(" ") for m in model["merges"]])
-        self.follows: dict[tuple[str, str], bool] = {}
-        self.store: dict[str, bytes] = {}
-
-    def _compile(self, merges: list[list[str]]) -> None:
-        self.rank = {(a, b): r for r, (a, b) in reversed(list(enumerate(merges)))}
+        self._compile(model["vocab"], [m if isinstance(m, list) else m.split(" ") for m in model["merges"]], model["end_of_word_suffix"] or "")
+        self.follows = _Store(lambda arcs: self._may_follow(*arcs, len(self.rank)))
+        self.words = _Store(self._word)
+        #: Runs between spaces, which no word spans: most are asked for often, punctuation included.
+        self.runs = _Store(lambda run: b"".join(map(self.words.__getitem__, self.split_words.findall(run))))
+
+    def _compile(self, vocabulary: dict[str, int], merges: list[list[str]], end: str) -> None:
+        """Arcs are written as one character per byte, the last byte of a word raised by 256."""
+        to_bytes = str.maketrans({symbol: chr(b) for b, symbol in enumerate(_byte_symbols())})
+
+        def arc(token: str) -> str:
+            plain = token.removesuffix(end).translate(to_bytes)
+            return _mark_end(plain) if end and token.endswith(end) and plain else plain
+
+        self.mark_end = _mark_end if end else str
+        merges = [(arc(a), arc(b)) for a, b in merges]
+        self.rank = {pair: r for r, pair in reversed(list(enumerate(merges)))}
         #: Per arc: the rank of the merge that made it, and its two parts.
-        self.made: dict[str, tuple[int, str, str]] = {}
-        for symbol in self.bytes_to_symbols.values():
-            for base in (symbol, symbol + self.end):
-                self.made[base] = (-1, "", "")
+        self.made: dict[str, tuple[int, str, str]] = {chr(b): (-1, "", "") for b in range(512 if end else 256)}
         for rank, (a, b) in enumerate(merges):
             if a + b not in self.made and a in self.made and b in self.made and self._may_follow(a, b, rank):
                 self.made[a + b] = (rank, a, b)
-        self.longest = max(map(len, self.made))
+        self.ids = {arc(token): i.to_bytes(4, "little") for token, i in vocabulary.items() if arc(token) in self.made}
+        #: Length of the longest arc that begins with the given three characters.
+        self.reach: dict[str, int] = {}
+        for label in self.made:
+            self.reach[label[:3]] = max(self.reach.get(label[:3], 0), len(label))
 
     def _may_follow(self, left: str, right: str, before: int) -> bool:
         """Whether no merge of a rank under ``before`` joins symbols across the boundary.
@@ -86,33 +96,31 @@ class TokenizationAutomaton:
                 return True
 
     def _word(self, word: str) -> bytes:
-        """Token ids of one word, as little-endian 32-bit integers."""
-        text = "".join(map(self.bytes_to_symbols.__getitem__, word.encode()))
-        whole = text + self.end
-        if whole in self.made:
-            return self.ids[whole].to_bytes(4, "little")
-        made, follows, size = self.made, self.follows, len(text)
-        arcs: list[str] = [""] * (size + 1)  # the last arc on the path that reads each prefix
-        for end in range(1, size + 1):
-            tail = self.end if end == size else ""
-            for start in range(max(0, end - self.longest), end):
-                arc = text[start:end] + tail
-                if arc not in made:
-                    continue
-                if start:
-                    step = (arcs[start], arc)
-                    allowed = follows.get(step)
-                    if allowed is None:
-                        allowed = follows[step] = self._may_follow(*step, len(self.rank))
-                    if not allowed:
-                        continue
-                arcs[end] = arc
-                break
-        path, at = [], size
-        while at:
-            path.append(self.ids[arcs[at]])
-            at -= len(arcs[at]) - (len(self.end) if at == size else 0)
-        return np.array(path[::-1], "<u4").tobytes()
+        """Token ids of one word, as little-endian 32-bit integers.
+
+        Takes the longest arc that may follow the one before, and goes back where none leads on.
+        Each prefix has one path only, so a place once left that way is never entered again.
+        """
+        text = self.mark_end(word.encode().decode("latin-1"))
+        ids, follows, reach = self.ids, self.follows, self.reach
+        if text in ids:
+            return ids[text]
+        path, left, at, size = [], set(), 0, len(text)
+        stop = reach.get(text[:3], 2)
+        while at < size:
+            while stop > at:
+                arc = text[at:stop]
+                if arc in ids and stop not in left and (not path or follows[path[-1], arc]):
+                    path.append(arc)
+                    at = stop
+                    stop = min(at + reach.get(text[at:at + 3], 2), size)
+                    break
+                stop -= 1
+            else:
+                left.add(at)
+                stop = at - 1
+                at -= len(path.pop())
+        return b"".join(map(ids.__getitem__, path))
 
     def encode(self, text: str) -> bytes:
         """Token ids of a text, as little-endian 32-bit integers."""
@@ -123,14 +131,7 @@ class TokenizationAutomaton:
                 continue
             # Each character is lower-cased by itself, so a final sigma is no special case.
             plain = part if part.isascii() else unicodedata.normalize("NFC", part).replace("Σ", "σ")
-            for word in self.split_words.findall(plain.lower()):
-                ids = self.store.get(word)
-                if ids is None:
-                    if len(self.store) >= _STORE_WORDS:
-                        self.store.clear()
-                        self.follows.clear()
-                    ids = self.store[word] = self._word(word)
-                out.append(ids)
+            out.extend(map(self.runs.__getitem__, plain.lower().replace("\n", " ").split(" ")))
         return b"".join(out)
 
     def decode(self, ids: np.ndarray) -> str:
@@ -138,6 +139,26 @@ class TokenizationAutomaton:
         return " ".join(map(self.labels.__getitem__, ids.tolist()))
 
 
+class _Store(dict):
+    """Results of a function, each computed when first asked for."""
+
+    def __init__(self, compute: Callable):
+        super().__init__()
+        self.compute = compute
+
+    def __missing__(self, key):
+        result = self.compute(key)
+        if len(self) >= _STORE_ENTRIES:
+            self.clear()
+        if len(key) <= _STORE_CHARS:
+            self[key] = result
+        return result
+
+
+def _mark_end(word: str) -> str:
+    return word[:-1] + chr(ord(word[-1]) + 256)
+
+
 _compiled: dict[int, TokenizationAutomaton] = {}
 
 
