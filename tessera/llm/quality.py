@@ -101,7 +101,8 @@ def judge(measured: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
 
     names = [f.name for f in measured.schema["measures"].dataType.fields]
     clash = [c for c in measured.columns if c in names]
-    flat = measured.select(*[F.col(c).alias(f"_own_{c}") if c in clash else F.col(c) for c in measured.columns], "measures.*")
+    # A generator's output is computed once; plain fields would be measured anew by each rule of a filter.
+    flat = measured.select(*[F.col(c).alias(f"_own_{c}") if c in clash else F.col(c) for c in measured.columns], F.inline(F.array("measures")))
     judged = (flat.withColumn("base_failed", (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words")))
               .withColumn("failed_rules", F.when(F.col("n_words") > 0, F.array_compact(F.array(*map(fails, rules)))).otherwise(F.array().cast("array<string>")))
               .withColumn("kept", ~F.col("base_failed") & (F.size("failed_rules") == 0)))

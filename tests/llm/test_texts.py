@@ -40,6 +40,11 @@ def test_quality_counts(spark):
     assert kept.columns == docs.columns and [r.doc_id for r in kept.collect()] == [4, 8]
 
 
+def test_filter_measures_each_text_once(spark, capsys):
+    quality.keep_good_documents(frame(spark, ODD)).explain()
+    assert capsys.readouterr().out.count("[#*$%&|<>]") == 1
+
+
 def test_licence_phrases(spark):
     phrases = {"gnu general public license": "gpl", "apache license": "apache", "cc by": "cc-by", "mit license": "mit"}
     for r in licenses.scan_licenses(frame(spark, ODD)).select("doc_id", "licenses.*").collect():
