@@ -42,7 +42,8 @@ def test_quality_counts(spark):
 
 def test_filter_measures_each_text_once(spark, capsys):
     quality.keep_good_documents(frame(spark, ODD)).explain()
-    assert capsys.readouterr().out.count("[#*$%&|<>]") == 1
+    # One split into words and one into lines.
+    assert capsys.readouterr().out.count("split(") == 2
 
 
 def test_licence_phrases(spark):
