@@ -5,7 +5,8 @@ times its inverse document frequency. Improved consistent weighted sampling draw
 documents share with a probability equal to their weighted Jaccard similarity. Bands of samples
 form bucket keys, documents of a bucket are compared with the bucket's leaders, and a link is kept
 if the weighted Jaccard similarity, computed from the whole shingle sets, reaches the threshold.
-Linked documents form a class.
+Linked documents form a class. Where a bucket then still holds several classes, all pairs between
+them are tested against an upper bound of their similarity, and those that pass are compared too.
 
 Document frequencies come from a counting sketch of fixed width over all documents. Shingles that
 share a counter raise each other's count by the same share of the corpus at every size, so rare
@@ -31,6 +32,10 @@ BANDS, SAMPLES_PER_BAND = 16, 5
 SKETCH_BITS = 18
 _SKETCH_PARTS = 16
 _SLICE = 2 << 20
+_PROFILE_WIDTH = 128
+_BLOCK = 512
+#: Comparisons per document and block in the first pass over a bucket's classes; the second has all.
+_FIRST_PASS = 2
 
 
 class _Shingled:
@@ -147,6 +152,10 @@ def _signatures(docs: DataFrame, doc_id: str, text: str, sampler) -> DataFrame:
     return rows.mapInArrow(sign, "doc_id long, text_key long, print1 long, print2 long, " + ", ".join(f"{b} long" for b in bands))
 
 
+def _members(nodes: DataFrame, *columns: str) -> DataFrame:
+    return nodes.select("node", *columns, F.explode(F.array(*[f"band{i}" for i in range(BANDS)])).alias("bucket"))
+
+
 def _candidates(nodes: DataFrame) -> DataFrame:
     """Pairs of a document and a leader of one of its buckets.
 
@@ -154,7 +163,7 @@ def _candidates(nodes: DataFrame) -> DataFrame:
     with the documents, not with the square of a bucket, and a hot bucket's leaders come from a
     partial aggregate.
     """
-    members = nodes.select("node", F.explode(F.array(*[f"band{i}" for i in range(BANDS)])).alias("bucket"))
+    members = _members(nodes)
     leaders = (members.groupBy("bucket")
                .agg(F.min("node").alias("first"), F.max("node").alias("last"),
                     F.min_by("node", F.xxhash64("node", "bucket")).alias("drawn"))
@@ -208,6 +217,64 @@ def _links(pairs: DataFrame, sets: DataFrame, sampler, similarity: float) -> Dat
     return joined.mapInArrow(verify, "a long, b long")
 
 
+def _profiles(sets: DataFrame, sampler) -> DataFrame:
+    """The weights of each shingle set added up in a few counters. The smaller values of two
+    profiles add up to no less than the weight that the sets share."""
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            profiles = []
+            for value in batch.column("shingles"):
+                both = np.frombuffer(value.as_buffer(), np.uint32)
+                ids, counts = both[:len(both) // 2], both[len(both) // 2:]
+                sums = np.bincount(ids % _PROFILE_WIDTH, sampler.value.weights(ids, counts), _PROFILE_WIDTH)
+                profiles.append(sums.astype(np.float32).tobytes())
+            yield pa.RecordBatch.from_arrays([batch.column("node"), pa.array(profiles, pa.binary())], ["node", "profile"])
+
+    return sets.mapInArrow(add_up, "node long, profile binary")
+
+
+def _pairs_between_classes(nodes: DataFrame, roots: DataFrame, sets: DataFrame, sampler, similarity: float, most: int | None) -> DataFrame:
+    """Pairs of a bucket that are in different classes and may reach ``similarity``; at most
+    ``most`` per document and block, those with the smallest nodes, if it is given.
+
+    A bucket's members are dealt into blocks, and every two blocks meet in a group of their own.
+    Blocks of the bucket's largest class do not meet each other.
+    """
+    members = _members(nodes.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node")), "root")
+    classes = members.groupBy("bucket", "root").agg(F.count("*").alias("n"))
+    # Two members have met already, as one of them leads.
+    mixed = (classes.groupBy("bucket").agg(F.max_by("root", F.struct("n", "root")).alias("main"), F.max("n").alias("n_main"), F.sum("n").alias("n"))
+             .filter("n > n_main and n > 2")
+             .select("bucket", "main", F.ceil(F.col("n_main") / _BLOCK).alias("main_blocks"), F.ceil((F.col("n") - F.col("n_main")) / _BLOCK).alias("blocks")))
+    place = F.xxhash64("node", "bucket")
+    in_main = F.col("root") == F.col("main")
+    dealt = materialize(nodes.sparkSession, members.join(mixed, "bucket").select(
+        "bucket", "node", "root",
+        F.when(in_main, F.col("blocks") + F.pmod(place, "main_blocks")).otherwise(F.pmod(place, "blocks")).alias("block"),
+        (F.when(in_main, F.col("blocks")).otherwise(F.col("blocks") + F.col("main_blocks")) - 1).alias("last")), "mixed-buckets")
+    profiles = _profiles(sets.join(dealt.select("node").distinct(), "node", "left_semi"), sampler)
+    met = (dealt.join(profiles, "node").withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), "last")))
+           .select("bucket", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"), "block", "node", "root", "profile"))
+
+    def compare(group: pa.Table) -> pa.Table:
+        group = group.sort_by("node")
+        low, high, block, node, root = (group.column(c).to_numpy() for c in ("low", "high", "block", "node", "root"))
+        profiles = np.frombuffer(b"".join(group.column("profile").to_pylist()), np.float32).reshape(-1, _PROFILE_WIDTH)
+        weights = profiles.sum(1)
+        others = np.flatnonzero(block == high)
+        a, b = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+        for i in np.flatnonzero(block == low):
+            near = others[(root[others] != root[i]) & ((node[others] < node[i]) | (low[0] < high[0]))]
+            shared = np.minimum(profiles[near], profiles[i]).sum(1)
+            # A little less than the threshold, for what rounding may take off the sums.
+            near = near[shared * (1 + similarity) >= similarity * (weights[near] + weights[i]) * 0.9999][:most]
+            a.append(np.minimum(node[near], node[i]))
+            b.append(np.maximum(node[near], node[i]))
+        return pa.table({"a": np.concatenate(a), "b": np.concatenate(b)})
+
+    return met.groupBy("bucket", "low", "high").applyInArrow(compare, "a long, b long").distinct()
+
+
 def near_duplicate_classes(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
                            similarity: float = SIMILARITY) -> DataFrame:
     """One row per input row: ``doc_id``, ``text_key`` (hash of the text), ``class_key`` (unique to
@@ -230,9 +297,19 @@ def near_duplicate_classes(docs: DataFrame, doc_id: str = "doc_id", text: str =
         *[F.max(f"band{i}").alias(f"band{i}") for i in range(BANDS)]), "distinct-texts")
     pairs = materialize(spark, _candidates(nodes.filter("band0 <> 0")), "candidates")
     ends = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-    wanted = materialize(spark, nodes.select("node", *prints).join(ends, "node"), "compared")
-    sets = materialize(spark, _shingle_sets(docs, text, wanted), "shingle-sets")
-    roots = connected_components(_links(pairs, sets, sampler, similarity))
+    wanted = materialize(spark, nodes.drop("low_id").join(ends, "node"), "compared")
+    sets = materialize(spark, _shingle_sets(docs, text, wanted.select("node", *prints)), "shingle-sets")
+    links = materialize(spark, _links(pairs, sets, sampler, similarity), "links")
+    roots = connected_components(links)
+    for most in (_FIRST_PASS, None):
+        between = materialize(spark, _pairs_between_classes(wanted, roots, sets, sampler, similarity, most), "pairs-between-classes")
+        if between.isEmpty():
+            break
+        found = materialize(spark, _links(between.join(pairs, ["a", "b"], "left_anti"), sets, sampler, similarity), "links")
+        pairs = pairs.union(between)
+        if not found.isEmpty():
+            links = links.union(found)
+            roots = connected_components(links)
     rooted = nodes.select("node", "low_id", *prints).join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     classes = rooted.groupBy("root").agg(F.min("low_id").alias("class_id"),
                                          F.min_by("node", F.struct(F.col("low_id").isNull(), "low_id", "node")).alias("chosen_node"))

@@ -54,6 +54,15 @@ def test_one_document_of_each_class_stays(spark, copies):
     assert sorted(r.doc_id for r in kept.collect()) == sorted(set(classes.values()))
 
 
+def test_pairs_are_found_among_many_texts_that_share_a_passage(spark):
+    """Only texts with short endings of their own reach the threshold, and only with each other."""
+    rng = random.Random(5)
+    passage, close = prose(rng, 604), [70, 130, 190, 260]
+    rows = [(i, " ".join(passage + prose(rng, 9 if i in close else 18))) for i in range(300)]
+    got = near_duplicate_classes(frame(spark, rows)).collect()
+    assert {r.doc_id: r.class_id for r in got} == {i: close[0] if i in close else i for i in range(300)}
+
+
 def shingles(text):
     words = text.split()
     return {tuple(words[i:i + 5]) for i in range(len(words) - 4)}
