@@ -5,8 +5,8 @@ host's pages: elements in order, some optional, some repeated, with text slots w
 It is inferred by aligning pages one after another. Sibling elements of one signature fold into a
 repeated group, elements that a page lacks become optional, texts that differ become slots. Since
 the result of aligning two wrappers is a wrapper, every task aligns its own pages first and only
-wrappers are exchanged, however many pages a host has. The element whose slots hold most of the
-changing text is the host's article.
+wrappers are exchanged, however many pages a host has. The elements whose slots hold the changing
+text are the host's article.
 """
 
 from __future__ import annotations
@@ -15,6 +15,7 @@ import html
 import json
 import re
 from collections.abc import Iterator
+from functools import lru_cache
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -29,33 +30,103 @@ VOID = frozenset("area base br col embed hr img input link meta source track wbr
 RAW = frozenset("script style textarea title noscript template iframe svg".split())
 INLINE = frozenset("a abbr b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr br img".split())
 ARTICLE = ("article", "main")
+TEXT_BLOCKS = INLINE | frozenset("p li pre blockquote h1 h2 h3 h4 h5 h6".split())
 #: Elements that never belong to an article, and name parts that mark such elements.
-DROPPED_TAGS = frozenset("nav footer aside form button select head dialog".split()) | RAW
+DROPPED_TAGS = frozenset("nav footer aside button select label legend head dialog".split()) | RAW
 DROPPED_NAMES = frozenset(
     "ad ads advert advertisement advertising banner breadcrumb breadcrumbs comment comments consent cookie cookies disqus footer login menu modal "
     "nav navbar navigation newsletter notice popup promo related share sharing sidebar social sponsor sponsored subscribe toolbar widget".split())
+#: Parts of names that tell how a page is laid out, as in has-sidebar or comments-open.
+LAYOUT_NAMES = frozenset("has with without no is open closed enabled disabled".split())
+READER_COMMENTS = frozenset("comment comments disqus".split())
 #: An element that is open when one of these starts, and which the new one closes.
 CLOSED_BY = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
 _SCOPES = frozenset("ul ol dl table div article section body".split())
 
 
-def events(page: str) -> Iterator[tuple[str, str, bool]]:
+KEPT, DOUBTFUL, DROPPED = range(3)
+
+
+@lru_cache(1 << 14)
+def _named(names: str) -> int:
+    """What the names of an element say about it."""
+    names = names.lower().split()
+    if not READER_COMMENTS.isdisjoint(names):
+        return DROPPED
+    parts = [set(re.split(r"[^a-z]+", name)) for name in names]
+    return DOUBTFUL if any(not p.isdisjoint(DROPPED_NAMES) and p.isdisjoint(LAYOUT_NAMES) for p in parts) else KEPT
+
+
+def _judge(tag: str, names: list[str]) -> int:
+    if tag in DROPPED_TAGS:
+        return DROPPED
+    if tag in ("html", "body", "main"):
+        return KEPT
+    found = max(map(_named, names), default=KEPT)
+    if tag == "article":
+        return found if found == DROPPED else KEPT
+    return max(found, DOUBTFUL) if tag == "form" else found
+
+
+def events(page: str) -> list[tuple[str, str, bool]]:
     """(kind, value, dropped) for each step through a page: ``open`` and ``close`` with an element's
-    signature, ``text`` with decoded text. Missing end tags are supplied."""
-    stack: list[tuple[str, str, bool]] = []
+    signature, ``text`` with decoded text.
+
+    A doubtful element, such as a form or one named like a sidebar, is dropped unless it holds over
+    half of the text of the page's marked articles, or of all text outside links if none is marked.
+    """
+    steps = list(_steps(page))
+    holders = _holders(steps) if any(judged == DOUBTFUL for _, _, judged in steps) else ()
+    out, stack = [], [False]
+    for i, (kind, value, judged) in enumerate(steps):
+        if kind == "open":
+            stack.append(stack[-1] or judged == DROPPED or judged == DOUBTFUL and i not in holders)
+        out.append((kind, value, stack[-1]))
+        if kind == "close":
+            stack.pop()
+    return out
+
+
+def _holders(steps: list[tuple[str, str, int]]) -> set[int]:
+    """Steps that open a doubtful element which holds over half of the article's text."""
+    stack, held = [], []
+    text = marked_text = silent = marked = 0
+    for i, (kind, value, judged) in enumerate(steps):
+        if kind == "text":
+            if not silent:
+                size = len(value.strip())
+                text += size
+                marked_text += size if marked else 0
+            continue
+        tag = value.split(".")[0]
+        step = 1 if kind == "open" else -1
+        if kind == "open":
+            stack.append((i, judged, text, marked_text))
+        else:
+            at, judged, text_before, marked_before = stack.pop()
+            if judged == DOUBTFUL:
+                held.append((at, text - text_before, marked_text - marked_before))
+        silent += step * (judged == DROPPED or tag == "a")
+        marked += step * (tag in ARTICLE)
+    return {at for at, all_, in_marked in held if (2 * in_marked > marked_text if marked_text else 2 * all_ > text)}
+
+
+def _steps(page: str) -> Iterator[tuple[str, str, int]]:
+    """Each step through a page, with what an opened element's tag and names say about it. Missing
+    end tags are supplied."""
+    stack: list[tuple[str, str]] = []
     at, raw = 0, None
 
-    def close_to(depth: int) -> Iterator[tuple[str, str, bool]]:
+    def close_to(depth: int) -> Iterator[tuple[str, str, int]]:
         while len(stack) > depth:
-            _, signature, dropped = stack.pop()
-            yield "close", signature, dropped
+            yield "close", stack.pop()[1], KEPT
 
     for token in _TOKEN.finditer(page):
         tag = (token[2] or "").lower()
         if raw and not (token[1] and tag == raw):
             continue
         if token.start() > at and not raw:
-            yield "text", html.unescape(page[at:token.start()]), bool(stack and stack[-1][2])
+            yield "text", html.unescape(page[at:token.start()]), KEPT
         at, raw = token.end(), None
         if not tag:
             continue
@@ -65,7 +136,7 @@ def events(page: str) -> Iterator[tuple[str, str, bool]]:
                 yield from close_to(depth)
             continue
         if tag in VOID:
-            yield "text", " ", bool(stack and stack[-1][2])
+            yield "text", " ", KEPT
             continue
         closes = CLOSED_BY.get(tag) or (None if tag in INLINE else {"p"})
         for depth in range(len(stack) - 1, -1, -1) if closes else ():
@@ -74,17 +145,16 @@ def events(page: str) -> Iterator[tuple[str, str, bool]]:
                 break
             if stack[depth][0] in _SCOPES:
                 break
-        names = {w for m in _NAMING.finditer(token[3]) for w in re.split(r"[^a-z]+", (m[1] or m[2] or m[3] or "").lower()) if w} if token[3] else set()
-        dropped = bool(stack and stack[-1][2]) or tag in DROPPED_TAGS or not names.isdisjoint(DROPPED_NAMES)
-        signature = ".".join([tag, *sorted(names)])
-        stack.append((tag, signature, dropped))
-        yield "open", signature, dropped
+        names = [m[1] or m[2] or m[3] or "" for m in _NAMING.finditer(token[3])] if token[3] else []
+        signature = ".".join([tag, *sorted({w for name in names for w in re.split(r"[^a-z]+", name.lower()) if w})])
+        stack.append((tag, signature))
+        yield "open", signature, _judge(tag, names)
         if token[3].endswith("/") and tag == "svg":
             yield from close_to(len(stack) - 1)
         elif tag in RAW:
             raw = tag
     if not raw and at < len(page):
-        yield "text", html.unescape(page[at:]), bool(stack and stack[-1][2])
+        yield "text", html.unescape(page[at:]), KEPT
     yield from close_to(0)
 
 

@@ -46,3 +46,17 @@ def test_articles_are_kept_and_the_rest_left_out(spark):
     texts = {r.page_id: r.text for r in got}
     assert {i: texts[i] for i in expected} == expected and texts[20] == texts[21] == ""
     assert extract_articles(pages.limit(0)).count() == 0
+
+
+def texts_of(spark, pages):
+    rows = [(i, f"https://one.example/{i}", p) for i, p in enumerate(pages)]
+    return [r.text for r in extract_articles(spark.createDataFrame(rows, "page_id long, url string, html string")).orderBy("page_id").collect()]
+
+
+def test_elements_around_the_article_are_kept_whatever_their_names(spark):
+    around = ["<body class='has-sidebar'><article>{}</article></body>", "<body><main class='with-sidebar'>{}</main></body>",
+              "<body><article class='post comments-open'>{}</article></body>", "<body><form><div class='widget'><article>{}</article></div></form></body>",
+              "<body><form><div>{}</div><select><option>No</select></form></body>"]
+    for wrapped in around:
+        pages = [wrapped.format(f"<p>Story {i} of the day</p>") + "<div class='site-sidebar'>More</div><form>Search</form>" for i in range(3)]
+        assert texts_of(spark, pages) == [f"Story {i} of the day" for i in range(3)], wrapped
