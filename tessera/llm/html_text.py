@@ -220,38 +220,53 @@ def _slot_chars(node: list) -> int:
     return (node[CHARS] if node[TEXT] is None else 0) + sum(map(_slot_chars, node[INSIDE]))
 
 
-def article_path(wrapper: list) -> list[str]:
-    """Signatures from the root to the article: a marked one, else the deepest element that holds
-    over half of the text in slots. Empty if the whole page is the article."""
-    marked = [([], wrapper)]
-    for path, node in marked:
-        for inner in node[INSIDE]:
-            if inner[SIGNATURE].split(".")[0] in ARTICLE:
-                return [*path, inner[SIGNATURE]]
-            marked.append(([*path, inner[SIGNATURE]], inner))
-    path, node, total = [], wrapper, _slot_chars(wrapper)
+def _marked(node: list, path: list[str]) -> Iterator[tuple[list[str], int]]:
+    """Path and characters in slots of every outermost marked element."""
+    for inner in node[INSIDE]:
+        here = [*path, inner[SIGNATURE]]
+        if inner[SIGNATURE].split(".")[0] in ARTICLE:
+            yield here, _slot_chars(inner)
+        else:
+            yield from _marked(inner, here)
+
+
+def article_paths(wrapper: list) -> list[list[str]]:
+    """Signatures from the root to each part of the article. An empty path is the whole page.
+
+    Marked elements are the article if they hold at least half of the text in slots. Otherwise it is
+    all that the deepest element with every slot holds, without containers that are the same on all pages.
+    """
+    total = _slot_chars(wrapper)
+    marked = list(_marked(wrapper, []))
+    if marked and 2 * sum(chars for _, chars in marked) >= total:
+        return [path for path, chars in marked if chars or not total]
+    path, node = [], wrapper
     while total:
         inner = max(node[INSIDE], key=_slot_chars, default=None)
-        if inner is None or inner[SIGNATURE].split(".")[0] in INLINE | {"p", "li", "pre"} or inner[REPEATED] or 2 * _slot_chars(inner) <= total:
+        if inner is None or inner[SIGNATURE].split(".")[0] in TEXT_BLOCKS or inner[REPEATED] or _slot_chars(inner) < total:
             break
         path.append(inner[SIGNATURE])
         node = inner
-    return path
+    parts = [inner for inner in node[INSIDE] if _slot_chars(inner) or inner[OPTIONAL] or inner[SIGNATURE].split(".")[0] in TEXT_BLOCKS]
+    if not total or node[TEXT] != "" or len(parts) == len(node[INSIDE]) or any(p[SIGNATURE].split(".")[0] in INLINE for p in parts):
+        return [path]
+    return [[*path, signature] for signature in dict.fromkeys(p[SIGNATURE] for p in parts)]
 
 
-def article_text(page: str, path: list[str]) -> str:
-    """Text blocks inside the element at ``path``, one per line. A page without that element is read
+def article_text(page: str, paths: list[list[str]]) -> str:
+    """Text blocks inside the elements at ``paths``, one per line. A page without any of them is read
     by its own wrapper."""
-    for where in (path, None):
-        where = article_path(page_wrapper(page)) if where is None else where
-        blocks, words, now, inside, met = [], [], [], 0, not where
+    for where in (paths, None):
+        where = article_paths(page_wrapper(page)) if where is None else where
+        whole = [] in where
+        blocks, words, now, inside, met = [], [], [], 0, whole
         for kind, value, dropped in events(page):
             if kind == "open":
                 now.append(value)
-                if inside or now == where:
+                if inside or now in where:
                     inside += 1
                     met = True
-            if not dropped and (inside or not where):
+            if not dropped and (inside or whole):
                 if kind == "text":
                     words.append(value)
                 elif value.split(".")[0] not in INLINE:
@@ -270,7 +285,7 @@ _HOST = r"^[a-zA-Z][a-zA-Z0-9+.-]*://([^/?#]*)"
 
 
 def infer_articles(pages: DataFrame) -> DataFrame:
-    """Path of the article (JSON list) for every ``host`` of (host, html) rows."""
+    """Paths of the article (JSON list of lists) for every ``host`` of (host, html) rows."""
     def emit(wrappers: dict[str, list]) -> pa.RecordBatch:
         return pa.RecordBatch.from_arrays([pa.array(list(wrappers), pa.string()), pa.array([json.dumps(w) for w in wrappers.values()], pa.string())], ["host", "wrapper"])
 
@@ -294,9 +309,9 @@ def infer_articles(pages: DataFrame) -> DataFrame:
 
     @F.pandas_udf("string")
     def locate(wrappers):
-        return wrappers.map(lambda w: json.dumps(article_path(json.loads(w))))
+        return wrappers.map(lambda w: json.dumps(article_paths(json.loads(w))))
 
-    return whole.select("host", locate("wrapper").alias("path"))
+    return whole.select("host", locate("wrapper").alias("paths"))
 
 
 def extract_articles(pages: DataFrame) -> DataFrame:
@@ -314,11 +329,11 @@ def extract_articles(pages: DataFrame) -> DataFrame:
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for piece in batches_of(batch, "html"):
-                texts = [article_text(p, json.loads(path)) for p, path in zip(piece.column("html").to_pylist(), piece.column("path").to_pylist())]
+                texts = [article_text(p, json.loads(where)) for p, where in zip(piece.column("html").to_pylist(), piece.column("paths").to_pylist())]
                 yield pa.RecordBatch.from_arrays([piece.column("page_id"), piece.column("url"), pa.array(texts, pa.string()), pa.array(list(map(len, texts)), pa.int64())],
                                                  ["page_id", "url", "text", "n_chars"])
 
-    return hosted.join(paths, "host").select("page_id", "url", "html", "path").mapInArrow(extract, "page_id long, url string, text string, n_chars long")
+    return hosted.join(paths, "host").select("page_id", "url", "html", "paths").mapInArrow(extract, "page_id long, url string, text string, n_chars long")
 
 
 def page_articles(spark, tables_dir: str) -> DataFrame:

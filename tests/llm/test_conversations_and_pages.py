@@ -60,3 +60,14 @@ def test_elements_around_the_article_are_kept_whatever_their_names(spark):
     for wrapped in around:
         pages = [wrapped.format(f"<p>Story {i} of the day</p>") + "<div class='site-sidebar'>More</div><form>Search</form>" for i in range(3)]
         assert texts_of(spark, pages) == [f"Story {i} of the day" for i in range(3)], wrapped
+
+
+def test_all_parts_of_an_article_are_kept(spark):
+    first, second = "The first and longer part of story {} has this text", "The second part of {} is here"
+    expected = [f"Title {i}\n{first.format(i)}\n{second.format(i)}" for i in range(3)]
+    parts = [f"<h1>Title {i}</h1><div class='one'><p>{first.format(i)}</p></div><div class='two'><p>{second.format(i)}</p></div>" for i in range(3)]
+    assert texts_of(spark, [f"<body><div class='top'>Our site</div>{p}</body>" for p in parts]) == expected
+    teasers = [f"<body><article class='teaser'>Read {i}</article><div class='story'>{p}</div></body>" for i, p in enumerate(parts)]
+    assert texts_of(spark, teasers) == [f"Read {i}\n{text}" for i, text in enumerate(expected)]
+    two = [f"<body><article class='teaser'>Read {i}</article><article class='story'>{p}</article></body>" for i, p in enumerate(parts)]
+    assert texts_of(spark, two) == [f"Read {i}\n{text}" for i, text in enumerate(expected)]
