@@ -5,6 +5,9 @@ letters of the same case and script, vowels vowels, given names names of the sam
 entity always gets the same surrogate, so references stay linked across texts, and different
 entities of a format never share one. Where two entities of a text that are read as different kinds
 would still collide, the later one is permuted again.
+
+Names are found behind a title or by a common given name before a capitalised word. Every other
+mention of a part of a found name in the same text gets that part's surrogate.
 """
 
 from __future__ import annotations
@@ -31,6 +34,10 @@ GIVEN_NAMES = (
 )
 #: The first letters are tested before the alternatives, which saves most of the search.
 TITLES = r"(?=[DFHMSГ])(?:Mr|Mrs|Ms|Miss|Dr|Herr|Frau|Monsieur|Madame|Mme|Señor|Señora|Sr|Sra|Господин|Госпожа)"
+#: A common given name; its first letter is tested before the alternatives too.
+GIVEN = rf"(?=[{''.join(sorted({name[0] for names in GIVEN_NAMES for name in names}))}])(?:{'|'.join(name for names in GIVEN_NAMES for name in names)})"
+NAME = (rf"(?<!\p{{L}})(?:{TITLES}\.? \p{{Lu}}\p{{L}}+(?: (?!{TITLES}\b)\p{{Lu}}\p{{L}}+)?|{GIVEN} (?!{TITLES}\b)\p{{Lu}}\p{{L}}+)")
+TITLE_BEFORE = rf"^{TITLES}\.? |^"
 
 
 class Kind(NamedTuple):
@@ -54,10 +61,12 @@ KINDS = (
     Kind("phone", r"(?<![\w+])\+\d{1,3}[ -]?\(?\d{2,4}\)?(?:[ -]?\d{2,4}){2,3}(?!\w)|(?<!\w)\(?\d{3}\)?[ -]\d{3}-\d{4}(?!\w)", kept_start=r"^\+\d{1,3}(?=[ (-])|^"),
     Kind("national_id", r"(?<![\w-])\d{3}-\d{2}-\d{4}(?![\w-])"),
     Kind("card", r"(?<![\w-])\d{4}(?:[ -]?\d{4}){2}[ -]?\d{1,7}(?![\w-])"),
-    Kind("name", rf"(?<!\p{{L}}){TITLES}\.? \p{{Lu}}\p{{L}}+(?: (?!{TITLES}\b)\p{{Lu}}\p{{L}}+)?", kept_start=r"^[^ ]* ", letters=NAME_LETTERS),
+    Kind("name", NAME, kept_start=TITLE_BEFORE, letters=NAME_LETTERS),
 )
-#: Every entity holds a digit, an @, an equals sign, a colon or a title; other texts are left alone.
-_HINT = rf"[0-9@=:]|{TITLES}"
+#: Every entity holds a digit, an @, an equals sign, a colon, a title or a given name; other texts are left alone.
+_HINT = rf"[0-9@=:]|{TITLES}|{GIVEN} "
+#: Between a letter and anything else.
+_WORD_EDGE = r"(?<=\p{L})(?!\p{L})|(?<!\p{L})(?=\p{L})"
 
 
 def _shift(element: Column, alphabet_size: int, key: str, before: Column) -> Column:
@@ -139,11 +148,31 @@ def surrogate(entity: Column, key: str) -> Column:
     return out
 
 
+def _name_parts(entities: Column, surrogates: Column) -> Column:
+    """Distinct (part, new) of all names among the entities."""
+    def parts(pair: Column) -> Column:
+        start = F.length(F.regexp_extract(pair["entity"], TITLE_BEFORE, 0)) + 1
+        old, new = (F.split(F.substr(pair[c], start), " ") for c in ("entity", "surrogate"))
+        return F.zip_with(old, new, lambda part, made: F.struct(part.alias("part"), made.alias("new")))
+
+    pairs = F.zip_with(entities, surrogates, lambda e, n: F.struct(e.alias("entity"), n.alias("surrogate")))
+    names = F.filter(pairs, lambda pair: pair["entity"].rlike(f"^(?:{NAME})$"))
+    return F.array_distinct(F.flatten(F.transform(F.array_distinct(names), parts)))
+
+
+def _replace_mentions(plain: Column, parts: Column, new: Column) -> Column:
+    """``plain`` with every whole word that is one of ``parts`` replaced by its surrogate."""
+    def word(w: Column) -> Column:
+        return F.coalesce(F.get(new, F.array_position(parts, w).cast("int") - 1), w)
+
+    return F.when(F.size(parts) > 0, F.array_join(F.transform(F.split(plain, _WORD_EDGE, -1), word), "")).otherwise(plain)
+
+
 def replace_private_data(docs: DataFrame, key: str, text: str = "text", report: str | None = None) -> DataFrame:
     """``docs`` with private data in the column ``text`` replaced; other columns and rows stay.
 
     ``key`` is the secret that surrogates depend on. ``report`` names an optional column, new
-    or replaced, with the number of entities replaced. Texts without any, and null texts, are unchanged.
+    or replaced, with the number of entities replaced, not counting further mentions of parts of a name. Texts without any, and null texts, are unchanged.
     """
     pattern = "|".join(f"(?:{k.pattern})" for k in KINDS)
     # Other columns wait in a struct, where their names cannot clash.
@@ -160,7 +189,9 @@ def replace_private_data(docs: DataFrame, key: str, text: str = "text", report:
         return F.when(F.get("_entities", first) == F.get("_entities", i), new).otherwise(surrogate(new, key))
 
     checked = made.withColumn("_surrogates", F.when(distinct, F.col("_surrogates")).otherwise(F.transform("_surrogates", apart)))
-    between = F.split(whole, pattern, -1)
+    checked = checked.withColumn("_names", _name_parts(F.col("_entities"), F.col("_surrogates")))
+    checked = checked.withColumn("_parts", F.transform("_names", lambda n: n["part"])).withColumn("_new_parts", F.transform("_names", lambda n: n["new"]))
+    between = F.transform(F.split(whole, pattern, -1), lambda plain: _replace_mentions(plain, F.col("_parts"), F.col("_new_parts")))
     pieces = F.zip_with(between, "_surrogates", lambda plain, new: F.concat(plain, F.coalesce(new, F.lit(""))))
     done = F.when(F.size("_entities") > 0, F.array_join(pieces, "")).otherwise(whole).alias(text)
     columns = [done if c == text else F.col("row").getField(c).alias(c) for c in docs.columns if c != report]

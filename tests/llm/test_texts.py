@@ -95,6 +95,16 @@ def test_surrogates_keep_format_and_identity(spark):
     assert sum(d if i % 2 else sum(divmod(2 * d, 10)) for i, d in enumerate(digits)) % 10 == 0
 
 
+def test_every_mention_of_a_name_gets_the_same_surrogate(spark):
+    texts = ["Dr Anna Schmidt spoke. Later Anna Schmidt left; Schmidt's friend Anna had gone, the Schmidts not.", "We met Peter Lindqvist. Lindqvist (Peter) waved."]
+    titled, plain = (r.text for r in privacy.replace_private_data(frame(spark, texts), key="k").dropDuplicates(["doc_id"]).orderBy("doc_id").collect())
+    given, family = re.match(r"Dr (\w+) (\w+) spoke", titled).groups()
+    assert given != "Anna" and family != "Schmidt"
+    assert titled == f"Dr {given} {family} spoke. Later {given} {family} left; {family}'s friend {given} had gone, the Schmidts not."
+    given, family = re.match(r"We met (\w+) (\w+)\.", plain).groups()
+    assert given != "Peter" and family != "Lindqvist" and plain == f"We met {given} {family}. {family} ({given}) waved."
+
+
 @pytest.fixture(scope="module")
 def vocabulary():
     return bpe.read_vocabulary()
