@@ -15,6 +15,7 @@ NBSP = "\u00a0"
 
 SCRIPTS_AND_COMMENTS = r"(?is)<script\b[^>]*>.*?</script\s*>|<!--.*?-->"
 TAG = r"(?s)<[^>]*>"
+TABLE_TAG = r"(?i)</?(?:table|caption|colgroup|col|thead|tbody|tfoot|tr|t[dh])\b[^>]*>"
 ROW_START = r"(?i)<tr\b[^>]*>"
 EDGE_SPACE = rf"(?U)^[{WS_CLASS}{NBSP}]+|[{WS_CLASS}{NBSP}]+$"
 
@@ -50,10 +51,21 @@ def open_tag(tag: str, css_class: str) -> str:
 
 
 def first_table_with_class(html: Column, css_class: str) -> Column:
-    """Inner HTML of the first table whose class list holds ``css_class``; '' if there is none or
-    if it is not closed before another table starts."""
-    found = F.regexp_extract(html, rf"(?is){open_tag('table', css_class)}.*?(?:</table\s*>|<table\b|$)", 0)
-    return F.regexp_extract(found, r"(?is)^<table[^>]*>(.*)</table\s*>$", 1)
+    """Inner HTML of the first table whose class list holds ``css_class``; '' if there is none or if
+    it never closes. Tables inside its cells keep their text but lose their rows and cells, which
+    are not the outer table's."""
+    # Parts begin at a table's start or end tag, the first at the chosen table.
+    parts = F.split(F.regexp_extract(html, rf"(?is){open_tag('table', css_class)}.*", 0), r"(?i)(?=<table\b|</table\s*>)")
+    state = F.struct(F.lit(0).alias("depth"), F.lit("").alias("inner"), F.lit(False).alias("closed"))
+
+    def step(so_far: Column, part: Column) -> Column:
+        depth = so_far["depth"] + F.when(part.rlike(r"^(?i)<table\b"), 1).when(part.rlike(r"^(?i)</table"), -1).otherwise(0)
+        text = F.when(depth == 1, F.regexp_replace(part, r"^(?i)</?table\b[^>]*>", "")).otherwise(F.regexp_replace(part, TABLE_TAG, ""))
+        done = so_far["closed"] | (depth == 0)
+        return F.struct(depth.alias("depth"), F.when(done, so_far["inner"]).otherwise(F.concat(so_far["inner"], text)).alias("inner"),
+                        done.alias("closed"))
+
+    return F.aggregate(parts, state, step, lambda end: F.when(end["closed"], end["inner"]).otherwise(""))
 
 
 def table_rows(table_inner: Column) -> Column:
@@ -64,10 +76,7 @@ def table_rows(table_inner: Column) -> Column:
 
 def row_cells(row: Column, tag: str = "td") -> Column:
     """Cells of one row as text, each repeated by its colspan."""
-    end = rf"(?=</{tag}\s*>|<t[dh]\b|</tr\s*>|$)"
-    attrs = F.regexp_extract_all(row, F.lit(rf"(?is)<{tag}\b([^>]*)>.*?{end}"), 1)
-    bodies = F.regexp_extract_all(row, F.lit(rf"(?is)<{tag}\b[^>]*>(.*?){end}"), 1)
-    zipped = F.arrays_zip(attrs.alias("a"), bodies.alias("b"))
-    return F.flatten(F.transform(zipped, lambda c: F.array_repeat(
-        cell_text(c["b"]),
-        F.coalesce(F.regexp_extract(c["a"], r"(?i)colspan\s*=\s*[\"']?(\d+)", 1).try_cast("int"), F.lit(1)))))
+    cells = F.regexp_extract_all(row, F.lit(rf"(?is)<{tag}\b[^>]*>.*?(?=</{tag}\s*>|<t[dh]\b|</tr\s*>|$)"), 0)
+    span = rf"(?is)^<{tag}\b[^>]*?\scolspan\s*=\s*[\"']?(\d+)"
+    return F.flatten(F.transform(cells, lambda c: F.array_repeat(
+        cell_text(c), F.coalesce(F.regexp_extract(c, span, 1).try_cast("int"), F.lit(1)))))

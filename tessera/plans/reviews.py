@@ -31,10 +31,15 @@ def rating_class(score: Column) -> Column:
 
 
 def parsed_pages(pages: DataFrame) -> DataFrame:
-    """Pages with their ``reviews``, null unless the whole body is one JSON array. Read as a field,
-    a lone object is no array of one, and text after the array is an error."""
-    wrapped = F.concat(F.lit('{"reviews":'), F.col("body"), F.lit("}"))
-    return pages.withColumn("reviews", F.from_json(wrapped, f"struct<reviews: {REVIEW_JSON}>")["reviews"])
+    """Pages with their ``reviews``, null unless the whole body is one JSON array.
+
+    Parsers stop at the end of the first value. Read as an object's field, only a closing brace or a
+    further field can follow the array unnoticed, and neither can as an array's single element.
+    """
+    body = F.col("body")
+    wrapped = F.from_json(F.concat(F.lit('{"reviews":'), body, F.lit("}")), f"struct<reviews: {REVIEW_JSON}>")["reviews"]
+    alone = F.json_array_length(F.concat(F.lit("["), body, F.lit("]"))) == 1
+    return pages.withColumn("reviews", F.when(alone, wrapped))
 
 
 def unparsable_pages(pages: DataFrame) -> DataFrame:

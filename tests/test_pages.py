@@ -16,6 +16,8 @@ from tessera.plans import shop as S
     ("<TABLE class=wikitable>d</TABLE>", "d"),
     ('<table class="wikitable">open<table class="other">e</table>', ""),
     ('<table class="wikitable">open', ""),
+    ('<table class="wikitable"><tr><td>f<table><tr><td>g</td></tr></table>h</td></tr></table><table>i</table>', "<tr><td>fgh</td></tr>"),
+    ('<table class="wikitable">j<table>k<table>l</table></table>', ""),
 ])
 def test_table_is_chosen_by_whole_class_and_closes_itself(spark, html, expected):
     assert spark.createDataFrame([(html,)], "h string").select(first_table_with_class(F.col("h"), "wikitable")).first()[0] == expected
@@ -23,10 +25,10 @@ def test_table_is_chosen_by_whole_class_and_closes_itself(spark, html, expected)
 
 def test_only_complete_json_arrays_are_review_pages(spark):
     good = '[{"reviewId": "r1", "content": "fine", "score": 5}]'
-    bodies = [good, "[]", '{"error": 1}', good + " junk", good[:-5], None, ""]
+    bodies = [good, "[]", '{"error": 1}', good + " junk", good[:-5], None, "", good + "} junk", good + ', "x": 1', good + "] junk", good + ", []", f" {good}\n"]
     pages = spark.createDataFrame(list(enumerate(bodies)), "page_id long, body string").withColumn("app_id", F.lit("a.fine.b"))
-    assert [(r.page_id, r.review_id) for r in V.review_rows(pages).collect()] == [(0, "r1")]
-    assert sorted(r.page_id for r in V.unparsable_pages(pages).collect()) == [2, 3, 4, 5, 6]
+    assert [(r.page_id, r.review_id) for r in V.review_rows(pages).collect()] == [(0, "r1"), (11, "r1")]
+    assert sorted(r.page_id for r in V.unparsable_pages(pages).collect()) == [*range(2, 11)]
 
 
 def test_large_ids_survive_ordered_operators(spark):
