@@ -1,21 +1,23 @@
 """Table profiling: column profile, summary statistics, histograms, correlations, value counts,
 contingency tables, distinct values and the two ends of a sorted table.
 
-Every statistic over many columns is one wide aggregation (one scan, partial aggregates merged
-across tasks) whose single result row is then turned into long form; nothing is computed per
-column in a driver loop.
+Every statistic over many columns comes from scans of the whole table that treat all columns at once,
+with partial results merged across tasks; no column has a job of its own.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import math
+from collections.abc import Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import FractionalType, IntegralType
 
 from tessera.operators.ranking import ranked_small
-from tessera.session import checkpoint_root, ship_package
+from tessera.session import ship_package
 
 
 def numeric_columns(df: DataFrame) -> list[str]:
@@ -23,13 +25,6 @@ def numeric_columns(df: DataFrame) -> list[str]:
     return [f.name for f in df.schema.fields if isinstance(f.dataType, (IntegralType, FractionalType))]
 
 
-def _long(row_frame: DataFrame, names: Sequence[str], fields: Sequence[str]) -> DataFrame:
-    """Turn a one-row frame with columns ``{field}__{i}`` into one row per name."""
-    structs = [F.struct(F.lit(n).alias("column_name"), *[F.col(f"{f}__{i}").alias(f) for f in fields])
-               for i, n in enumerate(names)]
-    return row_frame.select(F.inline(F.array(*structs)))
-
-
 def profile(df: DataFrame) -> DataFrame:
     """Ordinal, name, short SQL type, row count and non-null count of every column."""
     fields = df.schema.fields
@@ -45,107 +40,122 @@ def describe(df: DataFrame, cols: Sequence[str] | None = None, exact: bool = Tru
              accuracy: int = 10_000) -> DataFrame:
     """Count, mean, sample deviation, min, quartiles and max per numeric column.
 
-    Quartiles interpolate linearly between order statistics. ``exact`` takes them from
-    ``exact_quantiles`` (distributed, no column's values gathered in one task); ``exact=False``
-    uses mergeable sketches with rank error 1/accuracy in the same single scan as the moments.
+    Quartiles interpolate linearly between order statistics. One scan gives the moments and mergeable
+    sketches of rank error 1 / ``accuracy``; ``exact`` adds the scan of ``exact_quantiles``, without it
+    the sketches' quartiles are returned.
     """
     cols = list(cols) if cols is not None else numeric_columns(df)
     qs = [0.25, 0.5, 0.75]
-    aggs = []
-    for i, c in enumerate(cols):
-        x = F.col(f"`{c}`").cast("double")
-        aggs += [F.count(x).alias(f"count__{i}"), F.avg(x).alias(f"mean__{i}"),
-                 F.stddev_samp(x).alias(f"std__{i}"), F.min(x).alias(f"min__{i}"),
-                 F.max(x).alias(f"max__{i}")]
-        if not exact:
-            aggs.append(F.percentile_approx(x, qs, accuracy).cast("array<double>").alias(f"pct__{i}"))
-    wide = df.agg(*aggs)
-    fields = ["count", "mean", "std", "min", "max"] + ([] if exact else ["pct"])
-    long = _long(wide, cols, fields)
+    x = [F.col(f"`{c}`").cast("double") for c in cols]
+    wanted = _bracket_ranks(qs, accuracy) if exact else qs
+    stats = df.agg(*[F.struct(F.count(v).alias("count"), F.avg(v).alias("mean"), F.stddev_samp(v).alias("std"), F.min(v).alias("min"),
+                              F.max(v).alias("max"), F.percentile_approx(v, wanted, accuracy).alias("near")) for v in x]).first()
     if exact:
-        quartiles = (exact_quantiles(df, cols, qs).groupBy("column_name")
-                     .agg(*[F.max(F.when(F.col("q") == q, F.col("value"))).alias(f"p{int(q * 100)}") for q in qs]))
-        long = long.join(F.broadcast(quartiles), "column_name", "left")
+        quartiles = _quantiles_between(df, cols, qs, [s["near"] for s in stats], [s["count"] for s in stats])
     else:
-        long = long.select("*", *[F.get("pct", k).alias(f"p{int(q * 100)}") for k, q in enumerate(qs)])
-    return long.select("column_name", "count", "mean", "std", "min", "p25", "p50", "p75", "max")
+        quartiles = {(i, q): s["near"][k] for i, s in enumerate(stats) if s["near"] for k, q in enumerate(qs)}
+    rows = [(c, s["count"], s["mean"], s["std"], s["min"], *[quartiles.get((i, q)) for q in qs], s["max"]) for i, (c, s) in enumerate(zip(cols, stats))]
+    return df.sparkSession.createDataFrame(rows, "column_name string, count long, mean double, std double, min double, "
+                                                 "p25 double, p50 double, p75 double, max double")
 
 
-def exact_quantiles(df: DataFrame, cols: Sequence[str], qs: Sequence[float]) -> DataFrame:
+def exact_quantiles(df: DataFrame, cols: Sequence[str], qs: Sequence[float], accuracy: int = 10_000) -> DataFrame:
     """(column_name, q, value): the q-quantile of each column's non-null values, interpolated
     linearly between the order statistics around h = q * (n - 1). Columns without values have no
     rows.
 
-    Spark's ``percentile`` merges every distinct value of a column into one buffer. Here the
-    (column, value) counts are range-partitioned instead, so a column with very many distinct
-    values spans many tasks: each task takes running counts inside its partition, the offset of
-    each (partition, column) comes from a table with one row per partition and column, and every
-    order statistic is the value whose running count range holds its rank (at most two per
-    quantile and column are gathered).
+    Mergeable sketches bracket every quantile between two values of nearby rank. One further scan
+    counts what lies below each bracket and, value by value, what lies inside: about 4 / ``accuracy``
+    of all values, so no column is sorted or gathered.
     """
-    spark = df.sparkSession
-    checkpoint_root(spark)
-    freq = unpivot_values(df, cols).groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("n"))
-    # Checkpointed, so the partition of every value stays fixed for the offsets and running counts.
-    ranged = (freq.repartitionByRange(F.col("column_name"), F.col("value"))
-              .withColumn("_pid", F.spark_partition_id()).checkpoint(eager=True))
-    totals = ranged.groupBy("_pid", "column_name").agg(F.sum("n").alias("part_n"))
-    offsets = totals.select(
-        "_pid", "column_name",
-        (F.sum("part_n").over(Window.partitionBy("column_name").orderBy("_pid")) - F.col("part_n")).alias("offset"))
-    ranks = (totals.groupBy("column_name").agg(F.sum("part_n").alias("total"))
-             .select("column_name", F.explode(F.array(*[F.lit(float(q)) for q in qs])).alias("q"), "total")
-             .withColumn("h", F.col("q") * (F.col("total") - 1))
-             .select("column_name", "q", "h", F.floor("h").alias("lo"), F.ceil("h").alias("hi")))
-    needed = ranks.select("column_name", F.explode(F.array_distinct(F.array("lo", "hi"))).alias("rank"))
-    running = Window.partitionBy("_pid", "column_name").orderBy("value").rowsBetween(Window.unboundedPreceding, 0)
-    spans = (ranged.join(F.broadcast(offsets), ["_pid", "column_name"])
-             .withColumn("upto", F.col("offset") + F.sum("n").over(running))
-             .withColumn("before", F.col("upto") - F.col("n")))
-    order_stats = (spans.join(F.broadcast(needed), (spans.column_name == needed.column_name)
-                              & (needed.rank >= spans.before) & (needed.rank < spans.upto))
-                   .groupBy(spans.column_name)
-                   .agg(F.map_from_entries(F.collect_list(F.struct(needed.rank, spans.value))).alias("at")))
-    picked = (ranks.join(order_stats, "column_name")
-              .select("column_name", "q", "h", "lo", F.col("at")[F.col("lo")].alias("v_lo"),
-                      F.col("at")[F.col("hi")].alias("v_hi")))
-    value = F.when(F.col("v_lo") == F.col("v_hi"), F.col("v_lo")).otherwise(
-        F.col("v_lo") + (F.col("h") - F.col("lo")) * (F.col("v_hi") - F.col("v_lo")))
-    return picked.select("column_name", "q", value.alias("value"))
-
-
-def unpivot_values(df: DataFrame, cols: Sequence[str], value_type: str = "double") -> DataFrame:
-    """(column_name, value) rows for the given columns, nulls dropped."""
-    return (df.select(F.inline(F.array(*[F.struct(F.lit(c).alias("column_name"),
-                                                  F.col(f"`{c}`").cast(value_type).alias("value")) for c in cols])))
-            .filter(F.col("value").isNotNull()))
+    x = [F.col(f"`{c}`").cast("double") for c in cols]
+    stats = df.agg(*[F.struct(F.count(v).alias("count"), F.percentile_approx(v, _bracket_ranks(qs, accuracy), accuracy).alias("near")) for v in x]).first()
+    found = _quantiles_between(df, cols, qs, [s["near"] for s in stats], [s["count"] for s in stats])
+    return df.sparkSession.createDataFrame([(cols[i], float(q), value) for (i, q), value in found.items()], "column_name string, q double, value double")
+
+
+def _bracket_ranks(qs: Sequence[float], accuracy: int) -> list[float]:
+    """Two ranks around each quantile, twice the sketches' error away."""
+    return [min(max(q + side * 2 / accuracy, 0.0), 1.0) for q in qs for side in (-1, 1)]
+
+
+def _quantiles_between(df: DataFrame, cols: Sequence[str], qs: Sequence[float], near: Sequence[Sequence[float] | None],
+                       sizes: Sequence[int]) -> dict[tuple[int, float], float]:
+    """The quantiles of each column (by position), found between the values ``near`` of ``_bracket_ranks``."""
+    brackets = {(i, q): (near[i][2 * k], near[i][2 * k + 1]) for i in range(len(cols)) if sizes[i] for k, q in enumerate(qs)}
+    result: dict[tuple[int, float], float] = {}
+    while brackets:
+        places = list(brackets)
+        counts = _count_between(df, [(cols[i], *brackets[i, q]) for i, q in places])
+        upto = F.sum("n").over(Window.partitionBy("place").orderBy(F.col("value").asc_nulls_first()))
+        ranks = [(place, rank) for place, (i, q) in enumerate(places) for rank in {math.floor(q * (sizes[i] - 1)), math.ceil(q * (sizes[i] - 1))}]
+        wanted = F.broadcast(df.sparkSession.createDataFrame(ranks, "place int, rank long"))
+        held = {(r["place"], r["rank"]): r["value"] for r in counts.withColumn("upto", upto).join(wanted, "place")
+                .filter("value IS NOT NULL AND rank >= upto - n AND rank < upto").collect()}
+        missed = {}
+        for place, (i, q) in enumerate(places):
+            h = q * (sizes[i] - 1)
+            low, high = held.get((place, math.floor(h))), held.get((place, math.ceil(h)))
+            if low is None or high is None:
+                # Among few values, the next rank can lie outside the bracket.
+                missed[i, q] = -math.inf, math.inf
+            else:
+                result[i, q] = low if low == high else low + (h - math.floor(h)) * (high - low)
+        brackets = missed
+    return result
+
+
+def _count_between(df: DataFrame, brackets: Sequence[tuple[str, float, float]]) -> DataFrame:
+    """(place, value, n) per bracket, a column with a lowest and a highest value: how often each value
+    inside occurs, and under a null value how many are below."""
+    names = list(dict.fromkeys(name for name, _, _ in brackets))
+    ship_package(df.sparkSession)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        below = np.zeros(len(brackets), np.int64)
+        for batch in batches:
+            columns = {name: batch.column(k).drop_null().to_numpy() for k, name in enumerate(names)}
+            for place, (name, low, high) in enumerate(brackets):
+                x = columns[name]
+                under = x < low
+                below[place] += under.sum()
+                # Beyond every number comes NaN, which only an open bracket holds.
+                values, n = np.unique(x[~under & ((x <= high) | (high == np.inf))], return_counts=True)
+                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(n), place), pa.int32()), pa.array(values, pa.float64()), pa.array(n, pa.int64())], ["place", "value", "n"])
+        yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(brackets)), pa.int32()), pa.nulls(len(brackets), pa.float64()), pa.array(below)], ["place", "value", "n"])
+
+    values = df.select(*[F.col(f"`{name}`").cast("double").alias(f"c{k}") for k, name in enumerate(names)])
+    return values.mapInArrow(count, "place int, value double, n long").groupBy("place", "value").agg(F.sum("n").alias("n"))
 
 
 def histograms(df: DataFrame, cols: Sequence[str] | None = None, bins: int = 10) -> DataFrame:
     """Equal-width bin counts per numeric column, empty bins included, the last bin closed.
 
-    A constant column gets the range [v - 0.5, v + 0.5]; a column without values has no rows.
-    Bounds come from one aggregation (one row per column, broadcast); counting is one shuffle on
-    (column, bin) after partial aggregation.
+    A constant column gets the range [v - 0.5, v + 0.5]; a column without values has no rows. One
+    aggregation finds the ranges. Each task then counts the bins of all columns in place and hands on
+    one row per bin.
     """
     cols = list(cols) if cols is not None else numeric_columns(df)
-    wide = df.agg(*[a for i, c in enumerate(cols) for a in (
-        F.min(F.col(f"`{c}`").cast("double")).alias(f"lo__{i}"), F.max(F.col(f"`{c}`").cast("double")).alias(f"hi__{i}"))])
-    raw = _long(wide, cols, ["lo", "hi"]).filter(F.col("lo").isNotNull())
-    same = F.col("lo") == F.col("hi")
-    bounds = raw.select("column_name",
-                        F.when(same, F.col("lo") - 0.5).otherwise(F.col("lo")).alias("lo"),
-                        F.when(same, F.col("hi") + 0.5).otherwise(F.col("hi")).alias("hi"))
-    bounds = bounds.withColumn("w", (F.col("hi") - F.col("lo")) / bins)
-    values = unpivot_values(df, cols).join(F.broadcast(bounds), "column_name")
-    binned = values.select("column_name", F.least(F.floor((F.col("value") - F.col("lo")) / F.col("w")),
-                                                  F.lit(bins - 1)).cast("int").alias("bin"))
-    counts = binned.groupBy("column_name", "bin").agg(F.count(F.lit(1)).alias("count"))
-    grid = bounds.withColumn("bin", F.explode(F.sequence(F.lit(0), F.lit(bins - 1))))
-    return (grid.join(counts, ["column_name", "bin"], "left")
-            .select("column_name", "bin", (F.col("lo") + F.col("bin") * F.col("w")).alias("lower"),
-                    (F.col("lo") + (F.col("bin") + 1) * F.col("w")).alias("upper"),
-                    F.coalesce("count", F.lit(0)).alias("count")))
+    x = [F.col(f"`{c}`").cast("double") for c in cols]
+    ends = df.agg(*[F.struct(F.min(v).alias("low"), F.max(v).alias("high")) for v in x]).first()
+    ranges = {c: (e["low"], e["high"]) if e["low"] < e["high"] else (e["low"] - 0.5, e["high"] + 0.5) for c, e in zip(cols, ends) if e["low"] is not None}
+    grid = [(place, c, b, low + b * ((high - low) / bins), low + (b + 1) * ((high - low) / bins))
+            for place, (c, (low, high)) in enumerate(ranges.items()) for b in range(bins)]
+    ship_package(df.sparkSession)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros((len(ranges), bins), np.int64)
+        for batch in batches:
+            for place, (low, high) in enumerate(ranges.values()):
+                bin_of = np.floor((batch.column(place).drop_null().to_numpy() - low) / ((high - low) / bins))
+                counts[place] += np.bincount(np.minimum(bin_of, bins - 1).astype(np.int64), minlength=bins)
+        yield pa.RecordBatch.from_arrays([pa.array(np.repeat(np.arange(len(ranges)), bins), pa.int32()),
+                                          pa.array(np.tile(np.arange(bins), len(ranges)), pa.int32()), pa.array(counts.ravel())], ["place", "bin", "n"])
+
+    values = df.select(*[F.col(f"`{c}`").cast("double").alias(f"c{k}") for k, c in enumerate(ranges)])
+    counted = values.mapInArrow(count, "place int, bin int, n long").groupBy("place", "bin").agg(F.sum("n").alias("count"))
+    return (df.sparkSession.createDataFrame(grid, "place int, column_name string, bin int, lower double, upper double")
+            .join(counted, ["place", "bin"], "left").select("column_name", "bin", "lower", "upper", F.coalesce("count", F.lit(0)).alias("count")))
 
 
 PAIR_STATS_SCHEMA = ("i int, j int, n double, sx double, sy double, sxx double, syy double, sxy double, "
@@ -170,7 +180,6 @@ def correlation_matrix(df: DataFrame, cols: Sequence[str] | None = None) -> Data
     ship_package(df.sparkSession)
 
     def partial_moments(batches):
-        import numpy as np
         import pandas as pd
         acc = None
         ref = np.array(shifts)
@@ -229,15 +238,16 @@ def value_counts(df: DataFrame, col: str, count_col: str = "count") -> DataFrame
         "position", F.col("position").cast("int"))
 
 
-def crosstab(df: DataFrame, row: str, col: str, count_col: str = "count") -> DataFrame:
+def crosstab(df: DataFrame, row: str, col: str, count_col: str = "count", parts: int = 16) -> DataFrame:
     """Long-form contingency table over all (row value, column value) combinations, zeros included.
 
-    Rows are counted once; both value lists come from the counts. The result has one row per
-    combination, so it suits columns with few distinct values.
+    Rows are counted once; both value lists come from the counts. The column values are dealt into
+    ``parts``, each of which meets every row value in a task of its own.
     """
     seen = df.groupBy(row, col).agg(F.count(F.lit(1)).alias(count_col))
-    values = seen.filter(F.col(col).isNotNull()).agg(F.collect_set(col)).scalar()
-    grid = seen.filter(F.col(row).isNotNull()).select(row).distinct().select(row, F.explode(values).alias(col))
+    rows, columns = (seen.select(c).filter(F.col(c).isNotNull()).distinct() for c in (row, col))
+    grid = (rows.withColumn("_part", F.explode(F.sequence(F.lit(0), F.lit(parts - 1))))
+            .join(columns.withColumn("_part", F.pmod(F.xxhash64(col), F.lit(parts)).cast("int")), "_part").drop("_part"))
     return (grid.join(seen, [row, col], "left")
             .select(row, col, F.coalesce(count_col, F.lit(0)).alias(count_col)))
 

@@ -57,3 +57,26 @@ def last_value_in_order(df: DataFrame, keys: Sequence[str], order: Sequence[str]
                                                                    F.lag("run").over(in_order)).alias("_handed")))
     return (filled.join(F.broadcast(handed), "_range", "left")
             .select(*df.columns, F.coalesce(out_col, F.when(key.eqNullSafe(F.col("_key")), F.col("_handed"))).alias(out_col)))
+
+
+def number_runs(df: DataFrame, keys: Sequence[str], time: str, gap_seconds: int, out_col: str = "run_no") -> DataFrame:
+    """Add ``out_col``: the number, from 1, of each row's run within its key. Rows are taken by ``time``,
+    and one that comes more than ``gap_seconds`` after the row before starts a new run."""
+    ranges = _ranges(df, keys, [time])
+    key, in_order = F.struct(*keys), Window.orderBy("_range")
+    within = Window.partitionBy("_range", *keys).orderBy(time)
+    ends = (ranges.groupBy("_range").agg(F.max(F.struct(key.alias("key"), F.col(time).alias("time"))).alias("end"))
+            .select("_range", F.lag("end").over(in_order).alias("_end_before")))
+    before = F.coalesce(F.lag(time).over(within), F.when(key.eqNullSafe(F.col("_end_before.key")), F.col("_end_before.time")))
+    marked = (ranges.join(F.broadcast(ends), "_range", "left").withColumn("_before", before)
+              .withColumn("_starts", F.when(F.col("_before").isNull() | (F.col(time) > F.timestamp_add("SECOND", F.lit(gap_seconds), F.col("_before"))), 1).otherwise(0)))
+    started = (marked.groupBy("_range", *keys).agg(F.sum("_starts").alias("n"))
+               .groupBy("_range").agg(F.min(key).alias("first"), F.max(key).alias("last"), F.max_by("n", key).alias("n")))
+    # A key that fills whole ranges hands the number of its runs so far on through all of them.
+    same_key = Window.partitionBy("last").orderBy("_range").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    handed = (started.withColumn("so_far", F.sum("n").over(same_key))
+              .select("_range", F.col("first").alias("_key"),
+                      F.when(F.lag("last").over(in_order).eqNullSafe(F.col("first")), F.lag("so_far").over(in_order)).alias("_handed")))
+    earlier = F.coalesce(F.when(key.eqNullSafe(F.col("_key")), F.col("_handed")), F.lit(0))
+    return (marked.join(F.broadcast(handed), "_range", "left")
+            .select(*df.columns, (earlier + F.sum("_starts").over(within.rowsBetween(Window.unboundedPreceding, Window.currentRow))).cast("int").alias(out_col)))

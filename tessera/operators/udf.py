@@ -1,6 +1,7 @@
 """Caller-supplied Python functions applied in Arrow batches (the only Python on the hot path)."""
 
-from collections.abc import Callable, Iterator
+from collections import Counter
+from collections.abc import Callable, Iterable, Iterator
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -27,10 +28,24 @@ def map_column(df: DataFrame, col: str, make_fn: Callable[[], Callable[[str], st
     return df.withColumn(out_col, apply(F.col(col)))
 
 
+def count_terms(df: DataFrame, col: str, tokenize: Callable[[str], Iterable[str]], out_col: str) -> DataFrame:
+    """Apply a caller's tokenizer to one column in Arrow batches and add ``out_col``: a map from each
+    term of the text to its occurrences there. Null texts give an empty map without calling it."""
+    ship_package(df.sparkSession)
+
+    @pandas_udf("map<string,bigint>")
+    def apply(texts: pd.Series) -> pd.Series:
+        return texts.map(lambda text: {} if text is None else dict(Counter(tokenize(text))))
+
+    return df.withColumn(out_col, apply(F.col(col)))
+
+
 def map_chunks(df: DataFrame, fn: Callable[[pd.DataFrame], pd.DataFrame], schema: str) -> DataFrame:
-    """Apply a function to chunks of rows in parallel and concatenate the results.
+    """Apply a caller's function to chunks of rows in parallel and concatenate the results, any number
+    of rows per chunk with the columns of ``schema``.
 
-    Chunk order is not kept, so rows should carry their own id.
+    Spark decides where chunks begin and end (at most spark.sql.execution.arrow.maxRecordsPerBatch
+    rows each), so the function should treat every row by itself. Order is not kept.
     """
     ship_package(df.sparkSession)
 

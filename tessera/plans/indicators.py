@@ -21,6 +21,7 @@ from tessera.functions.text import trim_ws
 from tessera.operators.ranking import top_n_per_group
 from tessera.operators.sequence import last_value_in_order
 from tessera.session import checkpoint_root, new_work_dir
+from tessera.sources.columnar import column_schema, columns_of_rows, rows_of_columns
 from tessera.sources.sinks import write_if_absent, write_json_lines, write_parquet
 from tessera.sources.tables import read_table
 
@@ -298,6 +299,31 @@ def gdp_refine(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(f"{root}/refined")
 
 
+def store_gdp_extracts(responses: DataFrame, path: str) -> None:
+    """Store the raw GDP table of every landed page column by column, one JSON record per page. Pages
+    without rows leave no record. Fails if something is stored at ``path``."""
+    pages = landed(responses, GDP_PAGE).select("response_id", "pipeline_id", "requested_at", gdp_page_rows(F.col("body")).alias("rows"))
+    extracts = pages.filter(F.size("rows") > 0).withColumn("table", columns_of_rows(F.col("rows"), ["country", *GDP_CELLS]))
+    write_json_lines(extracts.drop("rows"), path)
+
+
+def transform_stored_extracts(spark: SparkSession, path: str) -> DataFrame:
+    """Refined GDP rows from the stored extracts alone."""
+    names = ["country", *GDP_CELLS]
+    stored = spark.read.schema(f"response_id bigint, pipeline_id bigint, requested_at timestamp_ntz, table {column_schema(names)}").json(path)
+    rows = (stored.select("response_id", "pipeline_id", "requested_at", F.explode(rows_of_columns(F.col("table"), names)).alias("r"))
+            .select("response_id", "pipeline_id", "requested_at", (F.col("r.row_index") + 1).alias("row_ordinal"), *[f"r.{n}" for n in names]))
+    return refine_gdp_rows(rows).drop("requested_at")
+
+
+def gdp_stored_transform(spark: SparkSession, tables_dir: str, destination: str | None = None) -> DataFrame:
+    """Store the raw extract of every landed GDP page at ``destination`` (by default a new folder) and
+    run the transform from there, so that it can be repeated without the pages."""
+    path = destination or new_work_dir(spark, "gdp_stored_extracts")
+    store_gdp_extracts(_responses(spark, tables_dir), path)
+    return transform_stored_extracts(spark, path)
+
+
 def gdp_malformed_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     return malformed_gdp_rows(extract_gdp_rows(landed(_responses(spark, tables_dir), GDP_PAGE)))
 

@@ -11,13 +11,14 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
+import pandas as pd
 from pyspark.ml.feature import StopWordsRemover
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.functions.text import clean_post, extract_emoticons, remove_stopwords, split_ws
 from tessera.operators.ranking import top_n_per_group
-from tessera.operators.udf import map_column
+from tessera.operators.udf import map_chunks, map_column
 from tessera.session import materialize, new_work_dir
 from tessera.sources.tables import read_table
 
@@ -224,3 +225,21 @@ def post_text_user_function(spark: SparkSession, tables_dir: str) -> DataFrame:
     posts = _posts(spark, tables_dir).select("ids", "target", "text")
     return map_column(posts, "text", reverse_lower, "mapped")
 
+
+def find_mentions(posts: pd.DataFrame) -> pd.DataFrame:
+    """One row per mention in a chunk of posts: an @ directly followed by ASCII letters, digits or
+    underscores, numbered from 1 within its text, in lower case."""
+    found = posts.assign(mentioned=posts["text"].str.findall(r"@([A-Za-z0-9_]+)")).explode("mentioned").dropna(subset="mentioned")
+    return found.assign(position=found.groupby(level=0).cumcount() + 1, mentioned=found["mentioned"].str.lower())[["ids", "user", "position", "mentioned"]]
+
+
+def post_mentions(spark: SparkSession, tables_dir: str, find: Callable[[pd.DataFrame], pd.DataFrame] = find_mentions) -> DataFrame:
+    """Who mentions whom: a caller's function applied to chunks of posts, each post giving any number of rows."""
+    posts = _posts(spark, tables_dir).select("ids", "user", "text")
+    return map_chunks(posts, find, "ids bigint, user string, position int, mentioned string")
+
+
+POST_MENTIONS_SQL = """
+SELECT ids, "user", generate_subscripts(found, 1)::INTEGER AS position, lower(unnest(found)) AS mentioned
+FROM (SELECT ids, "user", regexp_extract_all(text, '@([A-Za-z0-9_]+)', 1) AS found FROM sentiment_posts) t
+"""

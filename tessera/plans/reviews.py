@@ -7,13 +7,15 @@ quarantined instead of failing the job.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import regex
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.functions.parse import iso_ntz
 from tessera.functions.text import letter_runs
+from tessera.operators.udf import count_terms
 from tessera.plans.posts import excluded_terms, gap_threshold, top_terms
 from tessera.session import new_work_dir
 from tessera.sources.tables import read_table
@@ -94,6 +96,23 @@ def keyword_counts(keywords: DataFrame) -> DataFrame:
             .groupBy("class", "term").agg(F.count(F.lit(1)).alias("n")))
 
 
+def particle_free_words(text: str) -> list[str]:
+    """Runs of letters; a run of two or more loses a final Korean particle or polite ending."""
+    return [w[:-1] if len(w) > 1 and w[-1] in "은는이가을를요" else w for w in regex.findall(r"\p{L}+", text)]
+
+
+def vocabulary_counts(records: DataFrame, tokenize: Callable[[str], Iterable[str]], stop_list: DataFrame) -> DataFrame:
+    """(class, term, n, reviews): occurrences of each term in each polarity class, and the reviews that
+    hold it, without the terms equal to a ``word`` of ``stop_list``.
+
+    Terms are counted first and looked up in the stop list once each, so the list may be of any size.
+    """
+    counted = count_terms(records.filter(F.col("polarity").isNotNull()).select("polarity", "content"), "content", tokenize, "terms")
+    return (counted.select(F.col("polarity").alias("class"), F.explode("terms").alias("term", "times"))
+            .groupBy("class", "term").agg(F.sum("times").alias("n"), F.count(F.lit(1)).alias("reviews"))
+            .join(stop_list.select(F.col("word").alias("term")), "term", "left_anti").select("class", "term", "n", "reviews"))
+
+
 def distinctive_review_terms(top: DataFrame, k: float = 1.0) -> DataFrame:
     """Each class's top terms minus the positive/negative shared terms whose weight gap is at or
     below mean + k population deviations (applied to all three classes)."""
@@ -104,15 +123,29 @@ def distinctive_review_terms(top: DataFrame, k: float = 1.0) -> DataFrame:
     return top.join(excluded, "term", "left_anti").select("class", "term", "weight")
 
 
-def version_scores(records: DataFrame) -> DataFrame:
-    """Review count, mean score and first/last time per (app, version), each review once: a
-    repeated review_id keeps its occurrence with the smallest (page_id, position)."""
-    key = F.coalesce(F.col("review_id"), F.format_string("#%d:%d", "page_id", "position"))
-    once = (records.groupBy(key.alias("_key"))
-            .agg(F.min_by(F.struct("app_id", "app_version", "score", "at"),
-                          F.struct("page_id", "position")).alias("r"))
+def each_review_once(records: DataFrame, *fields: str) -> DataFrame:
+    """``fields`` of every review: a repeated review_id keeps its occurrence with the smallest
+    (page_id, position), and reviews without an id are all kept."""
+    own = [F.when(F.col("review_id").isNull(), F.col(c)).alias(f"own_{c}") for c in ("page_id", "position")]
+    return (records.groupBy("review_id", *own).agg(F.min_by(F.struct(*fields), F.struct("page_id", "position")).alias("r"))
             .select("r.*"))
-    return (once.groupBy("app_id", "app_version")
+
+
+def complaint_trend(records: DataFrame, weeks: int = 4) -> DataFrame:
+    """Per app and week (from Monday) with a review: its reviews, the negative ones and their share, and
+    the share over the last ``weeks`` calendar weeks. Weeks without reviews add nothing to that share,
+    and older ones do not take their place."""
+    weekly = (each_review_once(records, "app_id", "at", "polarity").filter("at IS NOT NULL AND polarity IS NOT NULL")
+              .groupBy("app_id", F.date_trunc("week", "at").cast("date").alias("week_start"))
+              .agg(F.count(F.lit(1)).alias("reviews"), F.count_if(F.col("polarity") == "negative").alias("negative_reviews")))
+    trailing = Window.partitionBy("app_id").orderBy(F.unix_date("week_start")).rangeBetween(-7 * (weeks - 1), Window.currentRow)
+    return weekly.select("*", (F.col("negative_reviews") / F.col("reviews")).alias("negative_share"),
+                         (F.sum("negative_reviews").over(trailing) / F.sum("reviews").over(trailing)).alias("trailing_share"))
+
+
+def version_scores(records: DataFrame) -> DataFrame:
+    """Review count, mean score and first/last time per (app, version), each review once."""
+    return (each_review_once(records, "app_id", "app_version", "score", "at").groupBy("app_id", "app_version")
             .agg(F.count(F.lit(1)).alias("reviews"), F.avg("score").alias("mean_score"),
                  F.min("at").alias("first_at"), F.max("at").alias("last_at")))
 
@@ -166,5 +199,22 @@ def review_distinctive_terms(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(out).select("class", "term", "weight")
 
 
+def review_vocabulary(spark: SparkSession, tables_dir: str, tokenize: Callable[[str], Iterable[str]] = particle_free_words,
+                      destination: str | None = None) -> DataFrame:
+    """The review vocabulary job: reviews split by a caller's tokenizer, without the entries of the
+    stop-word file and the product names, counted per class and written to ``destination`` (by
+    default a new folder; an earlier table there is replaced). Returns the table as written."""
+    names = product_names(read_table(spark, tables_dir, "review_pages")).withColumnRenamed("name", "word")
+    stop_list = read_table(spark, tables_dir, "stop_words").select("word").unionByName(names)
+    path = destination or new_work_dir(spark, "review_vocabulary")
+    vocabulary_counts(_records(spark, tables_dir), tokenize, stop_list).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
+def review_complaint_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Weekly and trailing four-week share of negative reviews per app."""
+    return complaint_trend(_records(spark, tables_dir))
+
+
 def review_version_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     return version_scores(_records(spark, tables_dir))

@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 
 from tessera.functions.parse import month_distance, ntz_literal, parse_log_stamp
 from tessera.functions.text import trim_ws
-from tessera.operators.sequence import next_in_order
-from tessera.session import new_work_dir
+from tessera.operators.sequence import last_value_in_order, next_in_order, number_runs
+from tessera.session import materialize, new_work_dir
 from tessera.sources.tables import read_table
 
 DEFAULT_AS_OF = dt.datetime(2025, 7, 1)
@@ -95,6 +95,33 @@ def task_durations(parsed: DataFrame) -> DataFrame:
                     F.timestamp_diff("SECOND", F.col("ts"), finished).alias("seconds")))
 
 
+def log_runs(parsed: DataFrame, gap_seconds: int = 3600) -> DataFrame:
+    """Log lines assembled into runs: first and last time, and whether a load finished. A line more than
+    ``gap_seconds`` after the one before it in its pipeline starts a new run; repeated lines change nothing."""
+    moments = parsed.groupBy("pipeline_id", "ts").agg(F.bool_or(is_finished_load()).alias("loaded"))
+    return (number_runs(moments, ["pipeline_id"], "ts", gap_seconds).groupBy("pipeline_id", "run_no")
+            .agg(F.min("ts").alias("started_at"), F.max("ts").alias("ended_at"), F.bool_or("loaded").alias("completed")))
+
+
+def responses_of_runs(runs: DataFrame, responses: DataFrame, margin_seconds: int = 60) -> DataFrame:
+    """Runs with the number of their pipeline's responses from ``margin_seconds`` before the start to as
+    long after the end, and of those the failed ones (status other than 200).
+
+    Runs lie further apart than two margins, so a response can only belong to the last run that began
+    before it. That run is filled forward over both in order of time, without forming pairs.
+    """
+    around = [F.timestamp_add("SECOND", F.lit(sign * margin_seconds), F.col(c)) for sign, c in ((-1, "started_at"), (1, "ended_at"))]
+    starts = runs.select("pipeline_id", around[0].alias("t"), F.lit(0).alias("kind"), F.struct("run_no", around[1].alias("until")).alias("run"),
+                         F.lit(None).cast("boolean").alias("failed"))
+    landed = responses.select("pipeline_id", F.col("requested_at").alias("t"), F.lit(1).alias("kind"),
+                              F.lit(None).cast(starts.schema["run"].dataType).alias("run"), (F.col("status") != 200).alias("failed"))
+    counts = (last_value_in_order(starts.unionByName(landed), ["pipeline_id"], ["t", "kind"], "run", "own")
+              .filter((F.col("kind") == 1) & (F.col("t") <= F.col("own.until"))).groupBy("pipeline_id", "own.run_no")
+              .agg(F.count(F.lit(1)).alias("responses"), F.count_if("failed").alias("failed_responses")))
+    return (runs.join(counts, ["pipeline_id", "run_no"], "left")
+            .select(*runs.columns, *[F.coalesce(c, F.lit(0)).alias(c) for c in ("responses", "failed_responses")]))
+
+
 # ---------------------------------------------------------------------------------------------
 # Queries
 # ---------------------------------------------------------------------------------------------
@@ -127,6 +154,12 @@ def etl_task_durations(spark: SparkSession, tables_dir: str) -> DataFrame:
     return task_durations(parse_log(_log(spark, tables_dir)))
 
 
+def etl_run_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every run of every pipeline beside the responses landed during it, to explain failed loads."""
+    runs = materialize(spark, log_runs(parse_log(_log(spark, tables_dir))), "log_runs")
+    return responses_of_runs(runs, read_table(spark, tables_dir, "web_responses"))
+
+
 # Month names in order for the SQL below.
 _MONTH_CASE = " ".join(
     f"WHEN '{m}' THEN {i}" for i, m in enumerate(
@@ -203,3 +236,19 @@ LOG_REJECTS_SQL = f"""
 SELECT l.pipeline_id, l.line_no, l.line FROM etl_log l
 WHERE NOT EXISTS (SELECT 1 FROM ({PARSED_LOG_SQL}) p WHERE p.pipeline_id = l.pipeline_id AND p.line_no = l.line_no)
 """
+
+RUN_REPORT_SQL = f"""
+WITH b AS (
+  SELECT *, lag(ts) OVER (PARTITION BY pipeline_id ORDER BY ts) AS before FROM ({PARSED_LOG_SQL}) p
+), n AS (
+  SELECT *, sum(CASE WHEN before IS NULL OR ts - before > INTERVAL 60 MINUTE THEN 1 ELSE 0 END)
+              OVER (PARTITION BY pipeline_id ORDER BY ts) AS run_no FROM b
+), r AS (
+  SELECT pipeline_id, run_no::INTEGER AS run_no, min(ts) AS started_at, max(ts) AS ended_at,
+         bool_or(status = 'Finished' AND task = 'do_Load') AS completed FROM n GROUP BY 1, 2
+)
+SELECT r.*, count(w.response_id) AS responses, count(w.response_id) FILTER (WHERE w.status <> 200) AS failed_responses
+FROM r LEFT JOIN web_responses w ON w.pipeline_id = r.pipeline_id
+  AND w.requested_at BETWEEN started_at - INTERVAL 60 SECOND AND ended_at + INTERVAL 60 SECOND
+GROUP BY ALL
+"""

@@ -12,6 +12,7 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -312,9 +313,9 @@ def shop_order_delete(spark: SparkSession, tables_dir: str, cutoff: dt.datetime
     return publish_version(spark, kept, "tessera_shop_orders", _tables_root(spark))
 
 
-def shop_order_copy(spark: SparkSession, tables_dir: str, year: int = 2023) -> DataFrame:
-    """CREATE TABLE AS SELECT of one year's orders into a new table; fails if the table exists."""
-    name = f"tessera_orders_{year}_{uuid.uuid4().hex[:12]}"
+def shop_order_copy(spark: SparkSession, tables_dir: str, year: int = 2023, table: str | None = None) -> DataFrame:
+    """CREATE TABLE AS SELECT of one year's orders into ``table`` (by default a new name); fails if it exists."""
+    name = table or f"tessera_orders_{year}_{uuid.uuid4().hex[:12]}"
     _t(spark, tables_dir, "shop_orders").createOrReplaceTempView("_tessera_orders_src")
     location = new_work_dir(spark, "shop_order_copy")
     spark.sql(f"CREATE TABLE {name} USING parquet LOCATION '{location}' AS "
@@ -421,34 +422,45 @@ def customers_csv_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
     return back.select(*[F.col(c).cast(types[c]).alias(c) for c in CUSTOMER_COLUMNS])
 
 
+#: Key, required columns, and references (column to table and its key) of each table.
+CONSTRAINTS = {
+    "shop_customers": ("customer_id", [], {}),
+    "shop_suppliers": ("supplier_id", [], {}),
+    "products": ("product_id", ["price"], {"supplier_id": ("shop_suppliers", "supplier_id")}),
+    "shop_orders": ("order_id", ["customer_id", "order_date"], {"customer_id": ("shop_customers", "customer_id")}),
+    "order_details": ("order_detail_id", ["quantity"], {"order_id": ("shop_orders", "order_id"), "product_id": ("products", "product_id")}),
+}
+
+
+def row_violations(tables: dict[str, DataFrame], name: str) -> DataFrame:
+    """Missing required values and missing references of one table, all from a single pass over it in
+    which left joins mark the references that exist."""
+    key, required, references = CONSTRAINTS[name]
+    rows = tables[name]
+    for column, (other, other_key) in references.items():
+        rows = rows.join(tables[other].select(F.col(other_key).alias(column), F.lit(True).alias(f"_{column}_known")).distinct(), column, "left")
+
+    def found(condition: Column, rule: str, column: str, value: Column) -> Column:
+        return F.when(condition, F.struct(F.lit(rule).alias("rule"), F.lit(column).alias("column_name"), value.cast("string").alias("bad_value")))
+
+    checks = ([found(F.col(c).isNull(), "null_required", c, F.lit(None)) for c in required]
+              + [found(F.col(c).isNotNull() & F.col(f"_{c}_known").isNull(), "missing_reference", c, F.col(c)) for c in references])
+    return rows.select(F.lit(name).alias("table_name"), F.col(key).alias("row_id"), F.inline(F.array_compact(F.array(*checks))))
+
+
+def repeated_keys(tables: dict[str, DataFrame], name: str) -> DataFrame:
+    key = CONSTRAINTS[name][0]
+    return tables[name].groupBy(key).count().filter("count > 1").select(
+        F.lit(name).alias("table_name"), F.col(key).alias("row_id"), F.lit("duplicate_key").alias("rule"), F.lit(key).alias("column_name"),
+        F.col(key).cast("string").alias("bad_value"))
+
+
 def constraint_violations(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows breaking the declared primary keys, required columns and foreign keys, one row each."""
-    t = {n: _t(spark, tables_dir, n) for n in ["shop_customers", "shop_suppliers", "products", "shop_orders", "order_details"]}
-    keys = {"shop_customers": "customer_id", "shop_suppliers": "supplier_id", "products": "product_id",
-            "shop_orders": "order_id", "order_details": "order_detail_id"}
-    parts = []
-    for table, key in keys.items():
-        parts.append(t[table].groupBy(key).count().filter(F.col("count") > 1).select(
-            F.lit(table).alias("table_name"), F.lit("duplicate_key").alias("rule"), F.lit(key).alias("column_name"),
-            F.col(key).alias("row_id"), F.col(key).cast("string").alias("bad_value")))
-    for table, col in [("shop_orders", "customer_id"), ("shop_orders", "order_date"),
-                       ("order_details", "quantity"), ("products", "price")]:
-        parts.append(t[table].filter(F.col(col).isNull()).select(
-            F.lit(table).alias("table_name"), F.lit("null_required").alias("rule"), F.lit(col).alias("column_name"),
-            F.col(keys[table]).alias("row_id"), F.lit(None).cast("string").alias("bad_value")))
-    for table, col, ref, ref_col in [("shop_orders", "customer_id", "shop_customers", "customer_id"),
-                                     ("order_details", "order_id", "shop_orders", "order_id"),
-                                     ("order_details", "product_id", "products", "product_id"),
-                                     ("products", "supplier_id", "shop_suppliers", "supplier_id")]:
-        child = t[table].filter(F.col(col).isNotNull())
-        parent = t[ref].select(F.col(ref_col).alias(col))
-        parts.append(child.join(parent, col, "left_anti").select(
-            F.lit(table).alias("table_name"), F.lit("missing_reference").alias("rule"), F.lit(col).alias("column_name"),
-            F.col(keys[table]).alias("row_id"), F.col(col).cast("string").alias("bad_value")))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    tables = {name: _t(spark, tables_dir, name) for name in CONSTRAINTS}
+    parts = ([repeated_keys(tables, name) for name in CONSTRAINTS]
+             + [row_violations(tables, name) for name, (_, required, references) in CONSTRAINTS.items() if required or references])
+    return reduce(DataFrame.unionByName, parts).select("table_name", "rule", "column_name", "row_id", "bad_value")
 
 
 def shop_constraint_violations(spark: SparkSession, tables_dir: str) -> DataFrame:

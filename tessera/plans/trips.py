@@ -13,9 +13,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.functions.parse import ntz_literal
-from tessera.session import new_work_dir
+from tessera.session import materialize, new_work_dir
 from tessera.sources.sinks import write_single_csv, write_summary_json
 from tessera.sources.tables import read_table
+from tessera.sources.versions import read_latest, write_version
 
 PICKUP = "tpep_pickup_datetime"
 YEAR_START = dt.datetime(2024, 1, 1)
@@ -125,6 +126,46 @@ def monthly_partial_totals(trips: DataFrame) -> DataFrame:
                     F.coalesce(F.try_divide(as_double(F.col("distance_sum")), F.col("trips")), F.lit(0.0)).alias("avg_trip_distance")))
 
 
+def file_shares(trips: DataFrame) -> DataFrame:
+    """What each monthly file adds to each pickup date. Files may hold late trips of other months."""
+    return (valid_trips(trips).groupBy("source_file", F.to_date(PICKUP).alias("pickup_date"))
+            .agg(F.count(F.lit(1)).alias("trips"), exact_sum(F.col("fare_amount")).alias("fare_exact")))
+
+
+def store_daily_metrics(trips: DataFrame, destination: str) -> None:
+    """Store the daily metrics of all trips at ``destination``, kept apart by file."""
+    write_version(file_shares(trips), destination)
+
+
+def reload_file(trips: DataFrame, file: str, destination: str) -> None:
+    """Replace the share of one monthly file in the stored daily metrics by that of ``trips``, the rows
+    of its new delivery. Other files' shares stay, so doing it again changes nothing, and readers find
+    the earlier metrics until the new ones are complete."""
+    others = read_latest(trips.sparkSession, destination).filter(F.col("source_file") != file)
+    write_version(others.unionByName(file_shares(trips.withColumn("source_file", F.lit(file)))), destination)
+
+
+def stored_daily_metrics(spark: SparkSession, destination: str) -> DataFrame:
+    """Trips and fare per pickup date over all files stored at ``destination``."""
+    return (read_latest(spark, destination).groupBy("pickup_date")
+            .agg(F.sum("trips").alias("trips"), as_double(F.sum("fare_exact")).alias("daily_fare")))
+
+
+AMOUNTS = ["passenger_count", "trip_distance", "fare_amount", "tip_amount", "tolls_amount", "total_amount"]
+
+
+def hourly_profile(trips: DataFrame) -> DataFrame:
+    """Trips, mean fare and distance, and tips as a share of fares per weekday (1 is Monday) and hour of
+    pickup, over trips that lie in the year and whose amounts are all present and at least 0."""
+    kept = trips.filter(in_year(F.col(PICKUP)) & in_year(F.col("tpep_dropoff_datetime")))
+    for amount in AMOUNTS:
+        kept = kept.filter(F.col(amount) >= 0)
+    fare, tips, distance = (exact_sum(F.col(c)) for c in ("fare_amount", "tip_amount", "trip_distance"))
+    return (kept.groupBy((F.weekday(PICKUP) + 1).alias("weekday"), F.hour(PICKUP).alias("hour"))
+            .agg(F.count(F.lit(1)).alias("trips"), (as_double(fare) / F.count(F.lit(1))).alias("avg_fare"),
+                 (as_double(distance) / F.count(F.lit(1))).alias("avg_distance"), F.try_divide(as_double(tips), as_double(fare)).alias("tip_share")))
+
+
 def reject_reason() -> Column:
     """The first failing validity check of a trip, in a fixed order; null for a valid trip."""
     return (F.when(F.col("fare_amount").isNull(), F.lit("fare_missing"))
@@ -146,24 +187,28 @@ def taxi_trip_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     return trip_totals(valid_trips(trips_table(spark, tables_dir)))
 
 
-def taxi_year_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+def taxi_year_report(spark: SparkSession, tables_dir: str, destination: str | None = None) -> DataFrame:
     """The trip-metrics job: all monthly files as one dataset, valid 2024 trips, year totals
-    written as one JSON object and per-day metrics as one date-sorted CSV file without header.
+    written as one JSON object (``totals``) and per-day metrics as one date-sorted CSV file without
+    header (``daily``) under ``destination``, replacing an earlier report there; by default in a new folder.
 
     One scan feeds both outputs: the daily rollup (at most a few hundred rows) is written first,
     the totals are rolled up from it.
     """
-    root = new_work_dir(spark, "taxi_year_report")
-    daily = daily_rollup(valid_trips(spark.read.schema(TRIP_SCHEMA).parquet(
-        f"{tables_dir.rstrip('/')}/taxi_trips.parquet")))
-    daily.write.parquet(f"{root}/daily_rollup")
-    daily = spark.read.parquet(f"{root}/daily_rollup")
+    root = destination or new_work_dir(spark, "taxi_year_report")
+    daily = materialize(spark, daily_rollup(valid_trips(spark.read.schema(TRIP_SCHEMA).parquet(
+        f"{tables_dir.rstrip('/')}/taxi_trips.parquet"))), "daily_rollup")
     write_summary_json(totals_from_daily(daily), f"{root}/totals")
     report = daily_report(daily)
     write_single_csv(report, f"{root}/daily", [F.col("pickup_date")])
     return report.orderBy("pickup_date")
 
 
+def taxi_hourly_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Demand, fares and tips by weekday and hour."""
+    return hourly_profile(trips_table(spark, tables_dir))
+
+
 def taxi_zone_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
     return zone_daily(valid_trips(trips_table(spark, tables_dir)))
 
@@ -291,6 +336,18 @@ SELECT * FROM (
 WHERE reason IS NOT NULL
 """
 
+HOURLY_PROFILE_SQL = """
+SELECT isodow(tpep_pickup_datetime)::INTEGER AS weekday, hour(tpep_pickup_datetime)::INTEGER AS hour, count(*) AS trips,
+       sum(fare_amount::DECIMAL(38,10))::DOUBLE / count(*) AS avg_fare, sum(trip_distance::DECIMAL(38,10))::DOUBLE / count(*) AS avg_distance,
+       CASE WHEN sum(fare_amount) <> 0 THEN sum(tip_amount::DECIMAL(38,10))::DOUBLE / sum(fare_amount::DECIMAL(38,10))::DOUBLE END AS tip_share
+FROM taxi_trips
+WHERE least(passenger_count, trip_distance, fare_amount, tip_amount, tolls_amount, total_amount) >= 0
+  AND passenger_count + trip_distance + fare_amount + tip_amount + tolls_amount + total_amount IS NOT NULL
+  AND tpep_pickup_datetime >= TIMESTAMP '2024-01-01 00:00:00' AND tpep_pickup_datetime < TIMESTAMP '2025-01-01 00:00:00'
+  AND tpep_dropoff_datetime >= TIMESTAMP '2024-01-01 00:00:00' AND tpep_dropoff_datetime < TIMESTAMP '2025-01-01 00:00:00'
+GROUP BY 1, 2
+"""
+
 DAILY_PARTITION_COUNTS_SQL = """
 SELECT CAST(tpep_pickup_datetime AS DATE) AS pickup_date, count(*)::BIGINT AS trips
 FROM taxi_trips

@@ -53,11 +53,11 @@ def top_n_words(counts: DataFrame, n: int = 100) -> DataFrame:
                       "word", "n")
 
 
-def word_count(spark: SparkSession, tables_dir: str) -> DataFrame:
+def word_count(spark: SparkSession, tables_dir: str, destination: str | None = None) -> DataFrame:
     """The word-count job over the books folder: counts written as ``word<TAB>n`` lines sorted by
-    word, failing if the output folder exists; returns the counts as written."""
+    word to ``destination`` (by default a new folder), failing if it exists; returns them as written."""
     counts = word_counts(lines_under(read_table(spark, tables_dir, "text_lines"), BOOKS_PREFIX))
-    out = new_work_dir(spark, "word_count")
+    out = destination or new_work_dir(spark, "word_count")
     write_sorted_lines(counts.select("word", F.concat_ws("\t", "word", F.col("n").cast("string")).alias("value")),
                        out, [F.col("word")])
     return spark.read.text(out).select(

@@ -1,8 +1,10 @@
 from collections import Counter
 
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from oracle import assert_same_rows
 from tessera.functions.text import clean_post, remove_stopwords
 from tessera.plans import posts as P
 
@@ -125,3 +127,23 @@ def test_emoticons_count_after_stop_words_go(spark):
     posts = spark.createDataFrame([(4, "so :) good :)"), (4, "xD ^^^"), (0, "T_T :-/ :-o"), (2, "<3"), (0, None)], "target int, text string")
     got = {(r["class"], r.emoticon): r.n for r in P.emoticon_counts(posts, ["so", "xd"]).collect()}
     assert got == {("positive", ":)"): 2, ("positive", "^^^"): 1, ("negative", "T_T"): 1, ("negative", ":-o"): 1}
+
+
+@pytest.mark.parametrize("data", ["sf001", "odd"])
+def test_mentions_match_sql_for_any_chunks(spark, request, data):
+    d = request.getfixturevalue(data)
+    assert_same_rows(P.post_mentions(spark, d), d, P.POST_MENTIONS_SQL)
+    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "7")
+    try:
+        assert_same_rows(P.post_mentions(spark, d), d, P.POST_MENTIONS_SQL)
+    finally:
+        spark.conf.set(setting, before)
+
+
+def test_mentions_of_a_chunk():
+    # Made-up posts.
+    posts = pd.DataFrame({"ids": [1, 2, 3], "user": ["u", "v", "w"], "text": ["hi @Sam and a@b_1! @", "none", "@@x@y é@é"]}, index=[5, 5, 6])
+    found = P.find_mentions(posts.reset_index(drop=True))
+    assert found.values.tolist() == [[1, "u", 1, "sam"], [1, "u", 2, "b_1"], [3, "w", 1, "x"], [3, "w", 2, "y"]]

@@ -107,3 +107,46 @@ def test_page_quarantine_matches_python(spark, request, data):
         if not ok:
             bad.add(p.page_id)
     assert {r.page_id for r in R.review_page_quarantine(spark, d).collect()} == bad
+
+
+@pytest.mark.parametrize("data", ["sf001", "odd"])
+def test_vocabulary_matches_python(spark, request, data):
+    d = request.getfixturevalue(data)
+    pages = spark.read.parquet(f"{d}/review_pages.parquet").collect()
+    stop = {r.word for r in spark.read.parquet(f"{d}/stop_words.parquet").collect()}
+    stop |= {m.group(1) for p in pages for m in [re.fullmatch(r"[^.]+\.([^.]+)\.[^.]+", p.app_id)] if m}
+    n, held = Counter(), Counter()
+    for rec in _py_records(pages):
+        words = [w[:-1] if len(w) > 1 and w[-1] in "은는이가을를요" else w for w in re.findall(r"[^\W\d_]+", rec[4] or "")]
+        kept = [(rec[8], w) for w in words if w not in stop] if rec[8] else []
+        n.update(kept)
+        held.update(set(kept))
+    assert {tuple(r) for r in R.review_vocabulary(spark, d).collect()} == {(*key, n[key], held[key]) for key in n}
+
+
+def test_vocabulary_takes_any_tokenizer_and_compares_stop_words_exactly(spark):
+    # Made-up reviews.
+    records = spark.createDataFrame([("positive", "a b a"), ("positive", "a B"), ("negative", None), ("negative", ""), (None, "a")], "polarity string, content string")
+    stop = spark.createDataFrame([("b",), ("b",), ("a ",), ("a b",), ("",)], "word string")
+    got = R.vocabulary_counts(records, lambda text: text.split(" "), stop).collect()
+    assert {tuple(r) for r in got} == {("positive", "a", 3, 2), ("positive", "B", 1, 1)}
+
+
+@pytest.mark.parametrize("data", ["sf001", "odd"])
+def test_complaint_trend_matches_python(spark, request, data):
+    d = request.getfixturevalue(data)
+    seen, weeks = set(), {}
+    for rec in sorted(_py_records(spark.read.parquet(f"{d}/review_pages.parquet").collect()), key=lambda r: (r[0], r[2])):
+        if rec[3] is not None and rec[3] in seen:
+            continue
+        seen.add(rec[3])
+        if rec[7] and rec[8]:
+            day = rec[7].date()
+            counts = weeks.setdefault((rec[1], day - dt.timedelta(days=day.weekday())), [0, 0])
+            counts[0] += 1
+            counts[1] += rec[8] == "negative"
+    got = {(r.app_id, r.week_start): (r.reviews, r.negative_reviews, r.negative_share, r.trailing_share) for r in R.review_complaint_trend(spark, d).collect()}
+    assert set(got) == set(weeks)
+    for (app, week), (reviews, negative) in weeks.items():
+        last = [weeks.get((app, week - dt.timedelta(days=7 * k)), (0, 0)) for k in range(4)]
+        assert got[app, week] == (reviews, negative, negative / reviews, sum(x[1] for x in last) / sum(x[0] for x in last))

@@ -1,4 +1,7 @@
+import uuid
+
 import pytest
+from pyspark.errors import AnalysisException
 
 from oracle import assert_same_rows
 from tessera.plans import shop as S
@@ -74,3 +77,11 @@ def test_report_queries_match_sql(spark, request, data):
     assert_same_rows(S.city_customer_pair_counts(spark, d), d, S.CITY_CUSTOMER_PAIR_COUNTS_SQL)
     assert_same_rows(trips.taxi_quarantine_counts(spark, d), d, trips.QUARANTINE_COUNTS_SQL)
     assert_same_rows(runlog.etl_log_rejects(spark, d), d, runlog.LOG_REJECTS_SQL)
+
+
+def test_orders_are_not_copied_over_an_existing_table(spark, sf001):
+    name = f"orders_copy_{uuid.uuid4().hex}"
+    copied = S.shop_order_copy(spark, sf001, 2022, name).count()
+    with pytest.raises(AnalysisException):
+        S.shop_order_copy(spark, sf001, 2023, name)
+    assert spark.table(name).count() == copied > 0

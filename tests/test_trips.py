@@ -16,6 +16,7 @@ def test_trip_queries_match_sql(spark, request, data):
     assert_same_rows(T.taxi_monthly_partial_totals(spark, d), d, T.MONTHLY_PARTIAL_TOTALS_SQL)
     assert_same_rows(T.taxi_trip_quarantine(spark, d), d, T.QUARANTINE_SQL)
     assert_same_rows(T.taxi_daily_parquet_write(spark, d), d, T.DAILY_PARTITION_COUNTS_SQL)
+    assert_same_rows(T.taxi_hourly_profile(spark, d), d, T.HOURLY_PROFILE_SQL)
 
 
 def _trips(spark, rows):
@@ -56,3 +57,34 @@ def test_valid_filter_reaches_parquet_scan(spark, sf001):
     plan = T.valid_trips(T.trips_table(spark, sf001))._jdf.queryExecution().executedPlan().toString()
     assert "PushedFilters" in plan and "GreaterThan(fare_amount,0.0)" in plan
     assert "GreaterThanOrEqual(tpep_pickup_datetime" in plan
+
+
+def test_hourly_amounts_are_filtered_in_the_scan(spark, sf001):
+    plan = T.taxi_hourly_profile(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    assert all(f"GreaterThanOrEqual({c},0" in plan for c in T.AMOUNTS)
+
+
+def test_reloading_a_file_replaces_its_share_only(spark, tmp_path):
+    march, april, june = (dt.datetime(2024, m, 1, 12) for m in (3, 4, 6))
+    landed = _trips(spark, [(march, 10.0, 1.0, "a"), (march, 10.0, 1.0, "a"), (june, 7.0, 1.0, "a"), (march, 5.0, 1.0, "b"), (april, 3.0, 1.0, "b")])
+    place = str(tmp_path / "metrics")
+
+    def stored():
+        return {r.pickup_date.month: (r.trips, r.daily_fare) for r in T.stored_daily_metrics(spark, place).collect()}
+
+    T.store_daily_metrics(landed, place)
+    assert stored() == {3: (3, 25.0), 4: (1, 3.0), 6: (1, 7.0)}
+    reader = T.stored_daily_metrics(spark, place)
+    corrected = _trips(spark, [(march, 10.0, 1.0, "a"), (april, 1.0, 1.0, "a"), (april, -1.0, 1.0, "a")])
+    for _ in range(2):
+        T.reload_file(corrected, "a", place)
+        assert stored() == {3: (2, 15.0), 4: (2, 4.0)}
+    assert reader.count() == 3
+    T.reload_file(corrected.limit(0), "b", place)
+    assert stored() == {3: (1, 10.0), 4: (1, 1.0)}
+
+
+def test_year_report_replaces_an_earlier_one(spark, sf001, tmp_path):
+    for _ in range(2):
+        days = T.taxi_year_report(spark, sf001, str(tmp_path)).count()
+        assert spark.read.csv(f"{tmp_path}/daily").count() == days and spark.read.json(f"{tmp_path}/totals").count() == 1

@@ -1,4 +1,5 @@
 import pytest
+from pyspark.errors import AnalysisException
 
 from oracle import assert_same_rows
 from tessera.plans import wordcount as W
@@ -24,3 +25,11 @@ def test_keyed_counts_skip_bad_lines(spark):
     got = {r.word: r.n for r in W.keyed_count_sums(lines).collect()}
     assert got == {"a": 5, "b c": 5}
     assert W.keyed_count_sums(lines.limit(0)).count() == 0
+
+
+def test_an_earlier_result_is_never_replaced(spark, sf001, tmp_path):
+    place = str(tmp_path / "counts")
+    words = W.word_count(spark, sf001, place).count()
+    with pytest.raises(AnalysisException):
+        W.word_count(spark, sf001, place)
+    assert spark.read.text(place).count() == words
