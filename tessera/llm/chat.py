@@ -27,11 +27,13 @@ def fold_events(events: DataFrame) -> DataFrame:
     order in the conversation), seq, kind (start, delta, edit or regenerate), role and text.
 
     The text is that of the last edit, or nothing after the last start or regenerate, plus all later
-    deltas. The first non-null role counts. Null texts and roles count as empty. Events repeated
-    with the same seq are one event. An empty log gives no messages.
+    deltas. The first non-null role counts. Null texts and roles count as empty. Events of one message
+    with the same seq are one event: if they differ, an edit, start or regenerate goes before a delta,
+    then the text that sorts last, then any role before none. An empty log gives no messages.
     """
     event = F.struct("seq", (F.col("kind") != "delta").alias("resets"), F.coalesce("text", F.lit("")).alias("text"), F.col("role").alias("role"))
-    log = events.groupBy("conv_id", "message").agg(F.array_sort(F.collect_set(event)).alias("log"))
+    log = events.groupBy("conv_id", "message").agg(F.sort_array(F.collect_set(event)).alias("log"))
+    log = log.withColumn("log", F.filter("log", lambda e, i: ~F.get("log", i + 1)["seq"].eqNullSafe(e["seq"]) | (i == F.size("log") - 1)))
     last = F.array_max(F.transform("log", lambda e, i: F.when(e["resets"], i).otherwise(0)))
     kept = F.slice("log", F.col("last") + 1, F.size("log"))
     return (log.withColumn("last", last)

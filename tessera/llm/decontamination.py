@@ -6,6 +6,9 @@ read as overlapping windows a little longer than the class's largest item. An it
 document lies in one window as a whole and makes up a third of it or more, so one of the window's
 minima nearly surely equals the item's. Windows that share a minimum with an item are compared with
 it by exact containment of its five-word shingles.
+
+Items of one to four words are a single shorter shingle. They are looked up among all runs of as many
+words in the documents.
 """
 
 from __future__ import annotations
@@ -18,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tessera.llm.filters import KeyFilter
-from tessera.llm.words import batches_of, hash_shingles, hash_words, mix
+from tessera.llm.words import SHINGLE_WORDS, Words, batches_of, chain, hash_shingles, hash_words, mix
 from tessera.session import materialize, ship_package
 
 CONTAINMENT = 0.8
@@ -40,14 +43,21 @@ def _keys(minima: np.ndarray, k: int, size_class) -> np.ndarray:
 
 
 def _index(items: DataFrame, item_id: str, text: str) -> DataFrame:
-    """Per item: its distinct shingles, size class (power of two that holds them) and minima keys."""
+    """Per item: its distinct shingles, size class (power of two that holds them) and minima keys. An
+    item too short for a whole shingle has its number of words, negative, as class and one key."""
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for piece in batches_of(batch, "text", _SLICE):
-                shingles = hash_shingles(hash_words(piece.column("text")))
+                words = hash_words(piece.column("text"))
+                shingles = hash_shingles(words)
                 sets, classes, keys = [], [], []
                 for i in range(len(piece)):
                     own = shingles.hashes[shingles.first[i]:shingles.first[i + 1]]
+                    if 0 < words.counts[i] < SHINGLE_WORDS:
+                        classes.append(-int(words.counts[i]))
+                        sets.append(own.view(np.int64))
+                        keys.append(mix(own).view(np.int64))
+                        continue
                     classes.append(max(len(own) - 1, 0).bit_length())
                     sets.append(np.unique(own).view(np.int64))
                     keys.append([] if not len(own) else np.concatenate(
@@ -62,16 +72,29 @@ def _index(items: DataFrame, item_id: str, text: str) -> DataFrame:
     return read_items.withColumn("item", F.monotonically_increasing_id())
 
 
+def _short_runs(words: Words, n: int, known: KeyFilter) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct (text, shingle) of all runs of ``n`` words that may be an item."""
+    if len(words.hashes) < n:
+        return np.zeros(0, np.int64), np.zeros(0, np.uint64)
+    runs = chain(words.hashes, n) ^ np.uint64(n)
+    at = known.passes(mix(runs))
+    owner = np.searchsorted(words.first, at, side="right") - 1
+    inside = at + n <= words.first[owner + 1]
+    found = np.unique(np.rec.fromarrays([owner[inside], runs[at[inside]]]))
+    return found["f0"], found["f1"]
+
+
 def _windows(docs: DataFrame, doc_id: str, text: str, classes: list[int], known) -> DataFrame:
     """Windows of documents that seem to share a minimum with an item."""
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for piece in batches_of(batch, "text", _SLICE):
-                shingles = hash_shingles(hash_words(piece.column("text")))
+                words = hash_words(piece.column("text"))
+                shingles = hash_shingles(words)
                 if not len(shingles.hashes):
                     continue
                 blocks = []
-                for size_class in classes:
+                for size_class in filter(lambda c: c >= 0, classes):
                     step = max(1, (1 << size_class) // 2)
                     per_text = -(-shingles.counts // step)
                     owner = np.repeat(np.arange(len(piece)), per_text)
@@ -94,10 +117,16 @@ def _windows(docs: DataFrame, doc_id: str, text: str, classes: list[int], known)
                     _, step, owner, begin = blocks[c]
                     texts.append(int(owner[i]))
                     sets.append(np.unique(shingles.hashes[begin[i]:min(begin[i] + 3 * step, shingles.first[owner[i] + 1])]).view(np.int64))
+                keys = list(found.values())
+                for size_class in filter(lambda c: c < 0, classes):
+                    owners, runs = _short_runs(words, -size_class, known.value)
+                    texts.extend(owners.tolist())
+                    sets.extend(runs.view(np.int64)[:, None])
+                    keys.extend(mix(runs).view(np.int64)[:, None])
                 at = pa.array(texts, pa.int64())
                 yield pa.RecordBatch.from_arrays(
                     [piece.column("doc_id").take(at), piece.column("text_key").take(at),
-                     pa.array(list(found.values()), pa.list_(pa.int64())), pa.array(sets, pa.list_(pa.int64()))],
+                     pa.array(keys, pa.list_(pa.int64())), pa.array(sets, pa.list_(pa.int64()))],
                     ["doc_id", "text_key", "keys", "window_shingles"])
 
     rows = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"), F.xxhash64(text).alias("text_key"))
@@ -110,8 +139,8 @@ def contaminated_documents(docs: DataFrame, items: DataFrame, doc_id: str = "doc
     """One row per document and item it contains: ``doc_id``, ``text_key`` (hash of the text),
     ``item_id`` and ``containment``, the share of the item's shingles found in one place.
 
-    Words are runs of letters and digits, without case. An item of one to four words is a single
-    shingle and is found only in texts that consist of it. Null or wordless texts match nothing.
+    Words are runs of letters and digits, without case. An item of one to four words is found wherever
+    these stand together, so a single common word is found in many texts. Null or wordless texts match nothing.
     Repeated documents or items give one row per distinct (id, text) pair. Null ids are kept. An
     empty table on either side gives an empty result.
     """

@@ -15,6 +15,8 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tessera.llm.quality import free_names
+
 #: After lower-casing, ASCII characters other than letters and digits separate words.
 SEPARATORS = r"[\x00-/:-`{-\x7F]+"
 RARE_WORDS = 6
@@ -63,11 +65,11 @@ def file_words(text: str) -> Column:
     return F.filter(F.split(F.lower(F.coalesce(F.col(text), F.lit(""))), SEPARATORS), lambda w: w != "")
 
 
-def licence_word_frequencies(files: DataFrame, templates: Sequence[Template]) -> dict[str, int]:
-    """Number of files that hold each template word, over all files. Its size is bounded by the
+def licence_word_frequencies(files: DataFrame, templates: Sequence[Template], words: str) -> dict[str, int]:
+    """Number of files that hold each template word in their array ``words``, over all files. Its size is bounded by the
     templates' vocabulary."""
     vocabulary = sorted({w for t in templates for w in t.notice.split()})
-    held = F.explode(F.array_intersect("_words", F.array(*map(F.lit, vocabulary))))
+    held = F.explode(F.array_intersect(words, F.array(*map(F.lit, vocabulary))))
     counts = files.select(held.alias("word")).groupBy("word").count()
     return dict.fromkeys(vocabulary, 0) | {r["word"]: r["count"] for r in counts.collect()}
 
@@ -102,7 +104,7 @@ def _matches(template: Template, frequencies: dict[str, int], words: Column, rar
 
 def scan_licenses(docs: DataFrame, text: str = "text", phrases: Sequence[Template] = PHRASES,
                   notices: Sequence[Template] = NOTICES) -> DataFrame:
-    """``docs`` with a struct column ``licenses``.
+    """``docs`` with a struct column ``licenses``, which replaces a column of that name.
 
     Its fields: ``n_words``; ``n_base``, the places where a phrase stands; ``first_word`` and
     ``last_word``, the smallest and largest start of these (words from 0, null if none);
@@ -111,12 +113,14 @@ def scan_licenses(docs: DataFrame, text: str = "text", phrases: Sequence[Templat
     place, 0 if none. An empty table gives an empty result.
     """
     templates = [*phrases, *notices]
-    files = docs.withColumn("_words", file_words(text))
-    frequencies = licence_word_frequencies(files, templates)
+    # Columns of passing use, named apart from those of ``docs``.
+    words_name, rare_name, base, more = passing = free_names(docs, "words", "rare", "base", "more")
+    files = docs.withColumn(words_name, file_words(text))
+    frequencies = licence_word_frequencies(files, templates, words_name)
     anchors = sorted({t.notice.split()[_anchor(t, frequencies)] for t in templates})
-    words, rare = F.col("_words"), F.col("_rare")
+    words, rare = F.col(words_name), F.col(rare_name)
     placed = F.filter(F.transform(words, lambda w, i: F.when(w.isin(anchors), F.struct(w.alias("word"), i.alias("at")))), lambda x: x.isNotNull())
-    files = files.withColumn("_rare", F.when(F.arrays_overlap(words, F.array(*map(F.lit, anchors))), placed)
+    files = files.withColumn(rare_name, F.when(F.arrays_overlap(words, F.array(*map(F.lit, anchors))), placed)
                              .otherwise(F.array().cast("array<struct<word:string,at:int>>")))
 
     def labelled(template: Template) -> Column:
@@ -127,19 +131,19 @@ def scan_licenses(docs: DataFrame, text: str = "text", phrases: Sequence[Templat
         return F.flatten(F.array(*map(labelled, which)))
 
     none = F.array().cast("array<struct<label:string,start:int,score:double>>")
-    files = (files.withColumn("_base", F.when(F.size(rare) > 0, found(phrases)).otherwise(none))
-             .withColumn("_more", F.when(F.size(rare) > 0, found(notices)).otherwise(none)))
-    starts = F.transform("_base", lambda m: m["start"].cast("long"))
+    files = (files.withColumn(base, F.when(F.size(rare) > 0, found(phrases)).otherwise(none))
+             .withColumn(more, F.when(F.size(rare) > 0, found(notices)).otherwise(none)))
+    starts = F.transform(base, lambda m: m["start"].cast("long"))
 
     def labels(*columns: str) -> Column:
         return F.array_join(F.array_sort(F.array_distinct(F.flatten(F.array(*[F.transform(c, lambda m: m["label"]) for c in columns])))), ",")
 
-    best = F.array_max(F.transform(F.concat("_base", "_more"), lambda m: m["score"]))
-    report = F.struct(F.size(words).cast("long").alias("n_words"), F.size("_base").cast("long").alias("n_base"),
+    best = F.array_max(F.transform(F.concat(base, more), lambda m: m["score"]))
+    report = F.struct(F.size(words).cast("long").alias("n_words"), F.size(base).cast("long").alias("n_base"),
                       F.array_min(starts).alias("first_word"), F.array_max(starts).alias("last_word"),
-                      labels("_base").alias("base_labels"), labels("_base", "_more").alias("labels"),
+                      labels(base).alias("base_labels"), labels(base, more).alias("labels"),
                       F.coalesce(best, F.lit(0.0)).alias("score"))
-    return files.withColumn("licenses", report).drop("_words", "_rare", "_base", "_more")
+    return files.withColumn("licenses", report).drop(*passing)
 
 
 def document_licenses(spark, tables_dir: str) -> DataFrame:

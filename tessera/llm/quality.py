@@ -11,12 +11,14 @@ from pyspark.sql import functions as F
 SPACE = r"[\x20\x09-\x0D]"
 WINDOW = 5
 
-#: Frequent function words of English, German, French and Spanish.
+#: Frequent function words of English, German, French, Spanish, Italian, Portuguese, Dutch and Polish.
 STOP_WORDS = (
     "the", "be", "to", "of", "and", "that", "have", "with", "in", "is", "for", "it",
     "der", "die", "das", "und", "den", "von", "zu", "mit", "ist", "nicht", "ein", "eine",
     "le", "la", "les", "de", "des", "et", "un", "une", "du", "que", "est", "pour",
     "el", "los", "las", "en", "y", "del", "se", "por", "con", "una", "su", "para",
+    "il", "di", "che", "per", "non", "sono", "gli", "della", "os", "do", "da", "em", "um", "uma", "não", "com",
+    "het", "een", "van", "niet", "op", "dat", "w", "na", "nie", "z", "jest", "się",
 )
 
 
@@ -35,11 +37,19 @@ RULES = (
     Rule("symbols_per_word", "n_symbols / n_words", most=0.1),
     Rule("repeated_lines", "n_dup_lines / n_lines", most=0.6),
     Rule("repeated_words", "n_repeat_words / n_words", most=0.2),
-    # A short text may lack function words by chance.
-    Rule("stop_words", "if(n_words < 30, 1, n_stop_words / n_words)", least=0.02),
+    # A short text may lack function words by chance, and other scripts have none in the list.
+    Rule("stop_words", "if(n_words < 30 or not latin, 1, n_stop_words / n_words)", least=0.02),
 )
 
 
+def free_names(docs: DataFrame, *names: str) -> list[str]:
+    """Names for columns of passing use that ``docs`` does not have."""
+    prefix = "_"
+    while any(c.startswith(prefix) for c in docs.columns):
+        prefix += "_"
+    return [prefix + name for name in names]
+
+
 def _let(value: Column, body) -> Column:
     """``body(value)`` with ``value`` computed once, however often the body uses it."""
     return F.transform(F.array(value), body)[0]
@@ -66,14 +76,20 @@ def repeated_window_words(words: Column, n: int = WINDOW) -> Column:
 
 
 def measure(docs: DataFrame, text: str = "text") -> DataFrame:
-    """``docs`` with a struct column ``measures`` of counts over each whole text.
+    """``docs`` with a struct column ``measures`` of counts over each whole text, which replaces a
+    column of that name.
 
-    Words are runs without ASCII white space; a null text has none. All counts are bigint.
+    Words are runs without ASCII white space; a null text has none. All counts are bigint. ``latin``
+    is false if under half of the letters are Latin ones; it is only looked up for texts that have
+    hardly any stop words, and true for others.
     """
     whole = F.coalesce(F.col(text), F.lit(""))
-    split = docs.withColumn("_words", F.filter(F.split(whole, SPACE + "+"), lambda w: w != "")) \
-        .withColumn("_lines", F.filter(F.split(whole, "\n"), lambda line: line.rlike(r"[^\x20\x09-\x0D]")))
-    words, lines = F.col("_words"), F.col("_lines")
+    words_name, lines_name = free_names(docs, "words", "lines")
+    split = docs.withColumn(words_name, F.filter(F.split(whole, SPACE + "+"), lambda w: w != "")) \
+        .withColumn(lines_name, F.filter(F.split(whole, "\n"), lambda line: line.rlike(r"[^\x20\x09-\x0D]")))
+    words, lines = F.col(words_name), F.col(lines_name)
+    stop_words = F.size(F.filter(words, lambda w: F.lower(w).isin(*STOP_WORDS)))
+    latin = _let(stop_words, lambda n: F.when(n * 50 < F.size(words), 2 * F.regexp_count(whole, F.lit(r"\p{IsLatin}")) >= F.regexp_count(whole, F.lit(r"\p{L}"))).otherwise(True))
     counts = {
         "n_words": F.size(words),
         "word_chars": F.length(F.array_join(words, "")),
@@ -81,13 +97,15 @@ def measure(docs: DataFrame, text: str = "text") -> DataFrame:
         "n_lines": F.size(lines),
         "n_dup_lines": F.size(lines) - F.size(F.array_distinct(lines)),
         "n_repeat_words": repeated_window_words(words),
-        "n_stop_words": F.size(F.filter(words, lambda w: w.isin(*STOP_WORDS))),
+        "n_stop_words": stop_words,
     }
-    return split.withColumn("measures", F.struct(*[c.cast("long").alias(k) for k, c in counts.items()])).drop("_words", "_lines")
+    return (split.withColumn("measures", F.struct(*[c.cast("long").alias(k) for k, c in counts.items()], latin.alias("latin")))
+            .drop(words_name, lines_name))
 
 
 def judge(measured: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
-    """Adds ``base_failed``, ``failed_rules`` (names in table order) and ``kept``.
+    """``measured`` with the fields of ``measures`` as columns, ``base_failed``, ``failed_rules`` (names in
+    table order) and ``kept``. A column that has the name of a field is kept as ``_own_<name>``.
 
     ``base_failed`` holds for texts of under 10 words or with more than a fifth of their words in
     repeated windows; the rule table is not consulted for them beyond naming what fails.

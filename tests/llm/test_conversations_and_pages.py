@@ -15,6 +15,7 @@ def test_events_fold_into_messages_that_read_back(spark):
     log = [(1, 1, 0, "start", "user", None), (1, 1, 1, "delta", "user", "drop me"), (1, 1, 2, "edit", "user", forged),
            (1, 2, 0, "start", "assistant", None), (1, 2, 1, "delta", None, "bad try"), (1, 2, 2, "regenerate", "assistant", None),
            (1, 2, 3, "delta", "assistant", "good "), (1, 2, 4, "delta", "assistant", "answer"), (1, 2, 4, "delta", "assistant", "answer"),
+           (1, 2, 4, "delta", None, "answer"), (1, 2, 4, "delta", "assistant", None),
            (2, 1, 0, "start", "assistant", None), (None, 1, 0, "edit", None, "no one")]
     events = spark.createDataFrame(log, LOG)
     expected = {(1, 1): ("user", forged), (1, 2): ("assistant", "good answer"), (2, 1): ("assistant", ""), (None, 1): ("", "no one")}

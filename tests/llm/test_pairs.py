@@ -89,6 +89,15 @@ def test_items_are_found_inside_long_documents(spark):
     assert clean == ({*range(40), 50, 51} - {d for d, _ in expected})
 
 
+def test_short_items_are_found_inside_documents(spark):
+    texts = ["What is the capital of France?", "The capital. Of France", "capital-of FRANCE", "of France the capital", "Paris!", "Parish", "x " * 5000 + "paris", None,
+             "capital", "the the the"]
+    docs = frame(spark, [*enumerate(texts), (4, texts[4])])
+    items = spark.createDataFrame([(1, "capital of France"), (2, "Paris"), (3, "one two three four"), (4, "the the"), (5, None)], "item_id long, text string")
+    assert sorted((r.doc_id, r.item_id, r.containment) for r in contaminated_documents(docs, items).collect()) == [
+        (0, 1, 1.0), (1, 1, 1.0), (2, 1, 1.0), (4, 2, 1.0), (6, 2, 1.0), (9, 4, 1.0)]
+
+
 def test_empty_tables(spark):
     docs, items = frame(spark, []), spark.createDataFrame([], "item_id long, text string")
     assert near_duplicate_classes(docs).count() == drop_near_duplicates(docs).count() == contaminated_documents(docs, items).count() == 0

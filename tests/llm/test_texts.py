@@ -157,3 +157,16 @@ def test_empty_tables(spark, vocabulary):
     results = [quality.keep_good_documents(docs), licenses.scan_licenses(docs), sharding.assign_shards(docs), privacy.replace_private_data(docs, "k"),
                bpe.encode_texts(docs, vocabulary), language_model.score_texts(docs)]
     assert [r.count() for r in results] == [0] * 6
+
+
+def test_other_columns_survive(spark):
+    docs = spark.createDataFrame([("mit license", 1, 2, 3, 4, 5)], "text string, _words int, _lines int, _rare int, _base int, __more int")
+    assert licenses.scan_licenses(docs).drop("licenses").collect() == quality.measure(docs).drop("measures").collect() == docs.collect()
+
+
+def test_stop_words_are_known_in_capitals_and_not_asked_of_other_scripts(spark):
+    english = " ".join(f"THE house{i} and garden{i} of" for i in range(12))
+    russian = " ".join(f"дом{i} стоит рядом с садом{i}" for i in range(12))
+    names = " ".join(f"alpha{i} beta{i} gamma{i}" for i in range(20))
+    kept = quality.keep_good_documents(spark.createDataFrame([(1, english), (2, russian), (3, names)], "doc_id int, text string"))
+    assert [r.doc_id for r in kept.collect()] == [1, 2]
