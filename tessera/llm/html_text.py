@@ -57,11 +57,15 @@ def _named(names: str) -> int:
     return DOUBTFUL if any(not p.isdisjoint(DROPPED_NAMES) and p.isdisjoint(LAYOUT_NAMES) for p in parts) else KEPT
 
 
-def _judge(tag: str, names: list[str]) -> int:
+def _judge(tag: str, names: list[str], in_article: bool) -> int:
+    """What is said about an element. Names only count on elements that hold others, as headings and
+    code name what they are about. A header is the page's unless an article holds it."""
     if tag in DROPPED_TAGS:
         return DROPPED
-    if tag in ("html", "body", "main"):
+    if tag in ("html", "body", "main") or tag in TEXT_BLOCKS and tag != "li":
         return KEPT
+    if tag == "header" and not in_article:
+        return DOUBTFUL
     found = max(map(_named, names), default=KEPT)
     if tag == "article":
         return found if found == DROPPED else KEPT
@@ -72,7 +76,7 @@ def events(page: str) -> list[tuple[str, str, bool]]:
     """(kind, value, dropped) for each step through a page: ``open`` and ``close`` with an element's
     signature, ``text`` with decoded text.
 
-    A doubtful element, such as a form or one named like a sidebar, is dropped unless it holds over
+    A doubtful element, such as a form, a page header or one named like a sidebar, is dropped unless it holds over
     half of the text of the page's marked articles, or of all text outside links if none is marked.
     """
     steps = list(_steps(page))
@@ -146,9 +150,12 @@ def _steps(page: str) -> Iterator[tuple[str, str, int]]:
             if stack[depth][0] in _SCOPES:
                 break
         names = [m[1] or m[2] or m[3] or "" for m in _NAMING.finditer(token[3])] if token[3] else []
-        signature = ".".join([tag, *sorted({w for name in names for w in re.split(r"[^a-z]+", name.lower()) if w})])
+        # Names of articles and text blocks tell of one page's topic, not of the template.
+        placed = () if tag in ARTICLE or tag in TEXT_BLOCKS else names
+        signature = ".".join([tag, *sorted({w for name in placed for w in re.split(r"[^a-z]+", name.lower()) if w})])
+        judged = _judge(tag, names, any(outer in ARTICLE for outer, _ in stack))
         stack.append((tag, signature))
-        yield "open", signature, _judge(tag, names)
+        yield "open", signature, judged
         if token[3].endswith("/") and tag == "svg":
             yield from close_to(len(stack) - 1)
         elif tag in RAW:
@@ -193,7 +200,19 @@ def align(a: list, b: list) -> list:
     return [a[SIGNATURE], text, a[CHARS] + b[CHARS], a[OPTIONAL] or b[OPTIONAL], a[REPEATED] or b[REPEATED], _align_lists(a[INSIDE], b[INSIDE])]
 
 
+def _share_names(a: list, b: list) -> str | None:
+    """Signature of the names that two elements of one tag share, if they share any."""
+    (tag, *names), (other, *others) = a[SIGNATURE].split("."), b[SIGNATURE].split(".")
+    common = sorted(set(names) & set(others))
+    return ".".join([tag, *common]) if tag == other and common else None
+
+
 def _align_lists(a: list, b: list) -> list:
+    if len(a) == len(b) and [x[SIGNATURE] for x in a] != [x[SIGNATURE] for x in b]:
+        # Names that differ from page to page, such as a category, go from elements in the same place.
+        signatures = [x[SIGNATURE] if x[SIGNATURE] == y[SIGNATURE] else _share_names(x, y) for x, y in zip(a, b)]
+        if None not in signatures and len(set(signatures)) == len(signatures):
+            return [[signature, *align(x, y)[TEXT:]] for signature, x, y in zip(signatures, a, b)]
     if [x[SIGNATURE] for x in a] == [x[SIGNATURE] for x in b]:
         return [align(x, y) for x, y in zip(a, b)]
     # Longest common subsequence of signatures; what is outside it is optional.
@@ -253,6 +272,18 @@ def article_paths(wrapper: list) -> list[list[str]]:
     return [[*path, signature] for signature in dict.fromkeys(p[SIGNATURE] for p in parts)]
 
 
+@lru_cache(1 << 16)
+def _fits(signature: str, element: str) -> bool:
+    """Whether an element has the tag and all names of a wrapper's signature."""
+    (tag, *names), (other, *others) = signature.split("."), element.split(".")
+    return tag == other and set(names) <= set(others)
+
+
+@lru_cache(1 << 10)
+def _read_paths(paths: str) -> list[list[str]]:
+    return json.loads(paths)
+
+
 def article_text(page: str, paths: list[list[str]]) -> str:
     """Text blocks inside the elements at ``paths``, one per line. A page without any of them is read
     by its own wrapper."""
@@ -263,7 +294,7 @@ def article_text(page: str, paths: list[list[str]]) -> str:
         for kind, value, dropped in events(page):
             if kind == "open":
                 now.append(value)
-                if inside or now in where:
+                if inside or any(len(path) == len(now) and all(map(_fits, path, now)) for path in where):
                     inside += 1
                     met = True
             if not dropped and (inside or whole):
@@ -329,7 +360,7 @@ def extract_articles(pages: DataFrame) -> DataFrame:
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for piece in batches_of(batch, "html"):
-                texts = [article_text(p, json.loads(where)) for p, where in zip(piece.column("html").to_pylist(), piece.column("paths").to_pylist())]
+                texts = [article_text(p, _read_paths(where)) for p, where in zip(piece.column("html").to_pylist(), piece.column("paths").to_pylist())]
                 yield pa.RecordBatch.from_arrays([piece.column("page_id"), piece.column("url"), pa.array(texts, pa.string()), pa.array(list(map(len, texts)), pa.int64())],
                                                  ["page_id", "url", "text", "n_chars"])
 

@@ -115,9 +115,20 @@ def _permute_card(number: Column, key: str) -> Column:
     return F.concat(body, last.cast("string"))
 
 
+def _next_last_letter(word: Column) -> Column:
+    """The word with its last letter moved on by one in its alphabet."""
+    last = F.right(word, F.lit(1))
+    new = last
+    for alphabet in NAME_LETTERS:
+        place = F.instr(F.lit(alphabet), last)
+        new = F.when(place > 0, F.substring(F.lit(alphabet), F.pmod(place, F.lit(len(alphabet))) + 1, F.lit(1))).otherwise(new)
+    return F.concat(F.substring(word, F.lit(1), F.length(word) - 1), new)
+
+
 def _permute_name(name: Column, key: str) -> Column:
     def word(part: Column) -> Column:
-        new = _permute(part, NAME_LETTERS, key)
+        # A permutation leaves a few short names as they are; these get another last letter.
+        new = F.transform(F.array(_permute(part, NAME_LETTERS, key)), lambda made: F.when(made == part, _next_last_letter(part)).otherwise(made))[0]
         for names in GIVEN_NAMES:
             table = F.array(*map(F.lit, names))
             place = F.array_position(table, part)

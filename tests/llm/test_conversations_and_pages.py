@@ -5,7 +5,7 @@ import hashlib
 from pyspark.sql import functions as F
 
 from tessera.llm.chat import conversation_digests, fold_events, format_conversations, read_back
-from tessera.llm.html_text import extract_articles
+from tessera.llm.html_text import align, article_paths, article_text, extract_articles, page_wrapper
 
 LOG = "conv_id long, message long, seq int, kind string, role string, text string"
 
@@ -72,3 +72,22 @@ def test_all_parts_of_an_article_are_kept(spark):
     assert texts_of(spark, teasers) == [f"Read {i}\n{text}" for i, text in enumerate(expected)]
     two = [f"<body><article class='teaser'>Read {i}</article><article class='story'>{p}</article></body>" for i, p in enumerate(parts)]
     assert texts_of(spark, two) == [f"Read {i}\n{text}" for i, text in enumerate(expected)]
+
+
+def test_names_inside_an_article_say_nothing_about_it(spark):
+    page = ("<body><header>Hello, visitor {0}</header><div class='post'><header><h2 id='related-work'>Related {0}</h2></header><pre><code>x = {0} <span class='comment'># a share</span></code></pre>"
+            "<h3 id='social-impact'>Impact {0}</h3><p>Long enough text of story {0} to be the article</p><ol><li class='comment'>First!</li></ol></div></body>")
+    marked = page.replace("<div class='post'>", "<article>").replace("</div>", "</article>")
+    text = "x = {0} # a share\nImpact {0}\nLong enough text of story {0} to be the article"
+    assert texts_of(spark, [page.format(i) for i in range(3)]) == [text.format(i) for i in range(3)]
+    assert texts_of(spark, [marked.format(i) for i in range(3)]) == [f"Related {i}\n" + text.format(i) for i in range(3)]
+
+
+def test_wrappers_do_not_grow_with_names_of_single_pages():
+    page = "<body class='page'><div class='post {0}-topic'><article id='{0}'><h2 id='{0}-start'>Start {0}</h2><p>Text {0}</p></article></div><div class='box'>Box</div></body>"
+    words = ["".join(chr(97 + i // 26 ** k % 26) for k in range(3)) for i in range(300)]
+    wrapper = page_wrapper(page.format(words[0]))
+    for word in words[1:]:
+        wrapper = align(wrapper, page_wrapper(page.format(word)))
+    assert len(str(wrapper)) < 1000
+    assert article_text(page.format("new"), article_paths(wrapper)) == "Start new\nText new"

@@ -170,3 +170,11 @@ def test_stop_words_are_known_in_capitals_and_not_asked_of_other_scripts(spark):
     names = " ".join(f"alpha{i} beta{i} gamma{i}" for i in range(20))
     kept = quality.keep_good_documents(spark.createDataFrame([(1, english), (2, russian), (3, names)], "doc_id int, text string"))
     assert [r.doc_id for r in kept.collect()] == [1, 2]
+
+
+def test_every_short_name_changes(spark):
+    names = [a + b for a in "BCDFGHJKLMNPRSTVWZ" for b in "aeiou"]
+    docs = spark.createDataFrame([(f"Mr {name} left",) for name in names], "text string")
+    for key in ("corpus", "documents"):
+        made = [r.text.split()[1] for r in privacy.replace_private_data(docs, key).collect()]
+        assert not [name for name, new in zip(names, made) if name == new]
