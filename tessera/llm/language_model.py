@@ -1,8 +1,13 @@
-"""Log probabilities of whole texts under an n-gram model learnt from the other texts.
+"""Log probabilities of whole texts under a model of word pairs learnt from the other texts.
 
-Every word's count is exact. Words and n-grams that make up at least 2**-20 of all tokens, at most
-about a million per level at any corpus size, go into a compact trie that is sent to all tasks.
-Rarer words only ever score by their own count, which each text fetches with a join.
+The model counts every word and every pair of neighbours, however rare, so it grows with the texts.
+The probability of a word w after v is ``(c(v, w) + PRIOR * p(w)) / (c(v) + PRIOR)`` with p(w) the
+add-one share of w.
+
+Words and pairs that make up at least 2**-20 of all tokens, at most about a million of each at any
+corpus size, are sent to all tasks as a compact trie. The places of all others are shuffled by the
+rare word or pair, where they are counted and scored at once. None of those groups can be large,
+because what is frequent stands in the trie.
 """
 
 from __future__ import annotations
@@ -11,27 +16,29 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tessera.llm.ngram_trie import NgramTrie
-from tessera.llm.words import SPACED, batches_of, hash_words, mix
+from tessera.llm.words import SPACED, batches_of, chain, hash_words, mix
 from tessera.session import materialize, ship_package
 
-ORDER = 3
-FREQUENT_BITS = 20
+PRIOR = 1000.0
+FREQUENT_SHARE = 2.0 ** -20
 END = mix(np.array([0xE4D], np.uint64))[0]
 _SLICE = 4 << 20
+_PLACES = ("row long, key long, before long, prior float, doc_id long, held_out boolean, n_tokens long, n_known long, "
+           "base_score double, score double")
 
 
 def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Word hashes of all texts with an end token after each, a mark on first tokens, and owners."""
+    """Word hashes of all texts with an end token after each, the token before each (the end token
+    before a first word), and the position of the text that each belongs to."""
     words = hash_words(texts, SPACED)
     tokens = np.insert(words.hashes, words.first[1:], END)
-    owner = np.repeat(np.arange(len(texts)), words.counts + 1)
-    begins = np.ones(len(tokens), bool)
-    begins[1:] = owner[1:] != owner[:-1]
-    return tokens, begins, owner
+    # Every text ends with the end token, so the one before a first word is there already.
+    before = np.concatenate([[END], tokens[:-1]]).astype(np.uint64)
+    return tokens, before, np.repeat(np.arange(len(texts)), words.counts + 1)
 
 
 def _counts(texts: DataFrame, keys_of) -> DataFrame:
@@ -54,75 +61,99 @@ def _frequent(counts: DataFrame, least: float) -> tuple[np.ndarray, np.ndarray]:
     return keys.view(np.uint64)[order], n[order]
 
 
-def train(texts: DataFrame, order: int = ORDER) -> tuple[NgramTrie, DataFrame, int, int]:
-    """The trie, the table of all word counts (key, n), the number of tokens and of distinct ones."""
+def train(texts: DataFrame, frequent_share: float = FREQUENT_SHARE) -> tuple[NgramTrie, int, int]:
+    """The trie of frequent words and pairs, the number of tokens and of distinct ones. A pair's
+    number is log10 of ``c(v, w) + PRIOR * p(w)``."""
     spark = texts.sparkSession
     counts = materialize(spark, _counts(texts, lambda column: _tokens(column)[0]), "word-counts")
     tokens, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    least = max(2.0, tokens / 2 ** FREQUENT_BITS)
-    words, n = _frequent(counts, least)
-    trie = NgramTrie(words, n, np.log10((n + 1) / (tokens + distinct + 1)))
-    for level in range(order - 1):
-        shared = spark.sparkContext.broadcast(trie)
-
-        def keys_of(column: pa.Array) -> np.ndarray:
-            hashes, begins, _ = _tokens(column)
-            model = shared.value
-            ids = model.index.find(hashes)
-            node = model.nodes(ids, begins, level)
-            context = model._context(node, begins)
-            # An n-gram is frequent only if the one without its first word is.
-            at = np.flatnonzero((context >= 0) & (node >= 0 if level else ids >= 0))
-            return (context[at] * model.words + ids[at]).astype(np.uint64)
-
-        trie.add_level(*_frequent(_counts(texts, keys_of), least))
-    return trie, counts, tokens, distinct
-
-
-def score_texts(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", order: int = ORDER) -> DataFrame:
+    least = max(2.0, tokens * frequent_share)
+    trie = NgramTrie(*_frequent(counts, least))
+    shared = spark.sparkContext.broadcast(trie)
+
+    def pairs_of(column: pa.Array) -> np.ndarray:
+        hashes, before, _ = _tokens(column)
+        model = shared.value
+        words, contexts = model.index.find(hashes), model.index.find(before)
+        both = (words >= 0) & (contexts >= 0)  # a pair is frequent only if both its words are
+        return (contexts[both] * model.words + words[both]).astype(np.uint64)
+
+    pairs, n = _frequent(_counts(texts, pairs_of), least)
+    last = (pairs % np.uint64(max(1, trie.words))).astype(np.int64)
+    trie.add_pairs(pairs, np.log10(n + PRIOR * (trie.counts[last] + 1) / (tokens + distinct + 1)))
+    return trie, tokens, distinct
+
+
+def score_texts(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
+                frequent_share: float = FREQUENT_SHARE) -> DataFrame:
     """One row per input row: ``doc_id``, ``held_out``, ``n_tokens``, ``n_known``, ``train_tokens``,
-    ``base_score`` (add-one unigram) and ``score`` (the n-gram model), both log10 of the text.
+    ``base_score`` (add-one counts of single words) and ``score`` (word pairs), both log10 of the text.
 
     Texts whose crc32 of the id, as text, leaves 2 when divided by 7 are held out of training; a
     null id does not. Tokens are runs without ASCII white space, with A-Z lower-cased, and one end
     per text, so a null or empty text has one token. Repeated rows count and score each.
+    ``frequent_share`` only decides what the trie holds; scores differ by its rounding at most.
     """
     spark = docs.sparkSession
     ship_package(spark)
     held_out = F.coalesce(F.crc32(F.col(doc_id).cast("string")) % 7 == 2, F.lit(False))
     rows = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"), held_out.alias("held_out"))
-    trie, counts, tokens, distinct = train(rows.filter("not held_out"), order)
+    trie, tokens, distinct = train(rows.filter("not held_out"), frequent_share)
     shared = spark.sparkContext.broadcast(trie)
+    mass = float(tokens + distinct + 1)
 
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """A row per text with the sums over its frequent words and pairs, and one per other place."""
         model = shared.value
+        share = (model.counts + 1) / mass
+        log_share, log_context = np.log10(share), np.log10(model.counts + PRIOR)
         for batch in batches:
             for piece in batches_of(batch, "text", _SLICE):
-                hashes, begins, owner = _tokens(piece.column("text"))
-                ids = model.index.find(hashes)
-                rare = ids < 0
-                size = len(piece)
-                base = np.where(rare, 0.0, model.log_unigram[ids]) if model.words else np.zeros(len(ids))
-                ends = np.concatenate([[0], np.cumsum(np.bincount(owner, rare, size))]).astype(np.int32)
-                rare_words = pa.ListArray.from_arrays(pa.array(ends), pa.array(hashes[rare].view(np.int64)))
+                hashes, before, owner = _tokens(piece.column("text"))
+                words, contexts = model.index.find(hashes), model.index.find(before)
+                size, known = len(piece), words >= 0
+                pairs = np.full(len(words), -1, np.int64)
+                both = np.flatnonzero(known & (contexts >= 0))
+                pairs[both] = model.find_pairs(contexts[both], words[both])
+                base, score = np.zeros(len(words)), np.zeros(len(words))
+                base[known], score[known] = log_share[words[known]], -log_context[words[known]]
+                score[pairs >= 0] += model.values(pairs[pairs >= 0])
+                # A rare word's places meet under the word, those of a frequent one under the pair.
+                open_ = np.flatnonzero(pairs < 0)
+                rare = ~known[open_]
+                key = np.where(rare, hashes[open_], chain(np.stack([before[open_], hashes[open_]], 1).ravel(), 2)[::2])
+                prior = np.zeros(len(open_), np.float32)
+                prior[~rare] = PRIOR * share[words[open_[~rare]]]
+                row = piece.column("row").to_numpy()
+                held = piece.column("held_out").to_numpy(zero_copy_only=False)
+                none = pa.nulls(len(open_), pa.int64())
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(row[owner[open_]]), pa.array(key.view(np.int64)),
+                     pa.array(np.where(rare, before[open_], np.uint64(0)).view(np.int64)), pa.array(prior), none,
+                     pa.array(held[owner[open_]]), none, none, none.cast(pa.float64()), none.cast(pa.float64())], names)
                 yield pa.RecordBatch.from_arrays(
-                    [piece.column("doc_id"), piece.column("held_out"), pa.array(np.bincount(owner, minlength=size)),
-                     pa.array(np.bincount(owner, ~rare, size).astype(np.int64)), pa.array(np.bincount(owner, base, size)),
-                     pa.array(np.bincount(owner, model.score(ids, begins), size)), rare_words],
-                    ["doc_id", "held_out", "n_tokens", "n_known", "base_score", "score", "rare"])
-
-    scored = rows.mapInArrow(score, "doc_id long, held_out boolean, n_tokens long, n_known long, base_score double, score double, "
-                                    "rare array<long>")
-    scored = materialize(spark, scored.withColumn("row", F.monotonically_increasing_id()), "scored")
-    rare = scored.select("row", F.explode("rare").alias("key"))
-    known = F.coalesce("n", F.lit(0))
-    added = rare.join(counts, "key", "left").groupBy("row").agg(
-        F.sum(F.log10((known + 1) / F.lit(float(tokens + distinct + 1)))).alias("rare_score"),
-        F.count_if(known > 0).alias("rare_known"))
-    plus = F.coalesce("rare_score", F.lit(0.0))
-    return scored.drop("rare").join(added, "row", "left").select(
-        "doc_id", "held_out", "n_tokens", (F.col("n_known") + F.coalesce("rare_known", F.lit(0))).alias("n_known"),
-        F.lit(tokens).cast("long").alias("train_tokens"), (F.col("base_score") + plus).alias("base_score"), (F.col("score") + plus).alias("score"))
+                    [piece.column("row"), pa.array(mix(row.astype(np.uint64)).view(np.int64)), pa.nulls(size, pa.int64()),
+                     pa.nulls(size, pa.float32()), piece.column("doc_id"), piece.column("held_out"),
+                     pa.array(np.bincount(owner, minlength=size)), pa.array(np.bincount(owner, known, size).astype(np.int64)),
+                     pa.array(np.bincount(owner, base, size)), pa.array(np.bincount(owner, score, size))], names)
+
+    names = [field.split()[0] for field in _PLACES.split(", ")]
+    learnt = F.when(F.col("before").isNotNull() & ~F.col("held_out"), 1).otherwise(0)
+    placed = (rows.withColumn("row", F.monotonically_increasing_id()).mapInArrow(places, _PLACES)
+              .withColumn("pair_count", F.sum(learnt).over(Window.partitionBy("key", "before")))
+              .withColumn("word_count", F.sum(learnt).over(Window.partitionBy("key"))))
+    rare = F.col("prior") == 0
+    share = (F.col("word_count") + 1) / F.lit(mass)
+    return placed.select(
+        "row", "doc_id", "held_out", "n_tokens",
+        F.coalesce("n_known", F.when(rare & (F.col("word_count") > 0), 1).otherwise(0)).alias("n_known"),
+        F.coalesce("base_score", F.when(rare, F.log10(share)).otherwise(0.0)).alias("base_score"),
+        F.coalesce("score", F.when(rare, F.log10(F.col("pair_count") + PRIOR * share) - F.log10(F.col("word_count") + PRIOR))
+                   .otherwise(F.log10(F.col("pair_count") + F.col("prior")))).alias("score"),
+    ).groupBy("row").agg(
+        F.max("doc_id").alias("doc_id"), F.max("held_out").alias("held_out"), F.max("n_tokens").alias("n_tokens"),
+        F.sum("n_known").alias("n_known"), F.lit(tokens).cast("long").alias("train_tokens"),
+        F.sum("base_score").alias("base_score"), F.sum("score").alias("score")).drop("row")
 
 
 def document_scores(spark, tables_dir: str) -> DataFrame:

@@ -1,15 +1,13 @@
-"""A compact n-gram trie: Elias-Fano coded levels with quantised log probabilities.
+"""A compact trie of word pairs: Elias-Fano coded levels with quantised log values.
 
-A node of level k is an n-gram of k words, numbered in the order of (parent node, last word), so the
-successors of a context are a contiguous run of the next level. Each level stores two monotone
-sequences in Elias-Fano form: the keys ``parent * words + word`` and the pointers to the first
-successor of every node. All parts are flat buffers, read in place without parsing.
+The first level holds words, the second the pairs in the order of (first word, second word), so the
+successors of a context are a contiguous run. Two monotone sequences are stored in Elias-Fano form:
+the keys ``context * words + word`` and the pointers to the first successor of every word. All parts
+are flat buffers, read in place without parsing.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 import numpy as np
 
 _ONE = np.uint64(1)
@@ -56,15 +54,15 @@ class EliasFano:
         high = np.flatnonzero(np.unpackbits(self.high, bitorder="little")) - np.arange(self.size)
         return high.astype(np.uint64) << np.uint64(self.low_bits) | self._lows(np.arange(self.size))
 
-    def find(self, keys: np.ndarray) -> np.ndarray:
-        """Position of each key, or -1: the first value not below it, if that equals it."""
+    def find(self, keys: np.ndarray, start: np.ndarray, stop: np.ndarray) -> np.ndarray:
+        """Position of each key between its ``start`` and ``stop``, or -1 if it is not there."""
         begins = self._directory()
         keys = keys.astype(np.uint64)
         high, low = (keys >> np.uint64(self.low_bits)).astype(np.int64), keys & np.uint64((1 << self.low_bits) - 1)
-        at, end = begins[high].astype(np.int64), begins[high + 1]
+        at, end = np.maximum(begins[high], start), np.minimum(begins[high + 1], stop)
         found = np.full(len(keys), -1, np.int64)
         left = np.flatnonzero(at < end)
-        at, stop, low = at[left], end[left].astype(np.int64), low[left]
+        at, stop, low = at[left], end[left], low[left]
         first, last = at, stop
         while (open_ := first < last).any():  # halve the runs of equal high parts
             middle = (first + last) >> 1
@@ -105,103 +103,37 @@ class WordIndex:
         return found
 
 
-@dataclass
-class _Level:
-    keys: EliasFano
-    pointers: EliasFano
-    codes: np.ndarray
-    levels: np.ndarray
-    backoff_codes: np.ndarray
-    backoff_levels: np.ndarray
-
-
 class NgramTrie:
-    """Discounted n-gram probabilities over a table of frequent words, backing off level by level.
+    """Frequent words with their counts, and under each the frequent pairs that begin with it.
 
-    ``log_unigram`` holds the log10 probability of each frequent word. Words outside the table have
-    none here; the caller adds theirs.
+    ``hashes`` are sorted. Every pair carries one number, stored as one of 256 levels.
     """
 
-    DISCOUNT = 0.5
-
-    def __init__(self, hashes: np.ndarray, counts: np.ndarray, log_unigram: np.ndarray):
+    def __init__(self, hashes: np.ndarray, counts: np.ndarray):
         self.index = WordIndex(hashes)
-        self.log_unigram = log_unigram
-        self.backoff = np.zeros(len(hashes))  # of the frequent words as contexts
-        self.grams: list[_Level] = []
-        self._counts = counts
-        self._log_top = log_unigram  # of the last level added, before quantisation
+        self.counts = counts
+        self.add_pairs(np.zeros(0, np.uint64), np.zeros(0))
 
     def __getstate__(self):
-        return {k: v for k, v in self.__dict__.items() if k not in ("_counts", "_log_top")}
+        return self.__dict__ | {"_first": None}
 
     @property
     def words(self) -> int:
-        return len(self.log_unigram)
-
-    def add_level(self, keys: np.ndarray, counts: np.ndarray) -> None:
-        """Add the n-grams one word longer than the last level's; ``keys`` are sorted."""
-        contexts = (keys // np.uint64(self.words)).astype(np.int64)
-        log_p = np.log10((counts - self.DISCOUNT) / self._counts[contexts]) if len(keys) else np.zeros(0)
-        shorter = self._shorter(contexts, (keys % np.uint64(self.words)).astype(np.int64))
-        size = len(self._counts)
-        kept = np.bincount(contexts, 10 ** log_p, size)
-        lower = np.bincount(contexts, 10 ** shorter, size)
-        backoff = np.log10(np.maximum(1 - kept, 1e-9) / np.maximum(1 - lower, 1e-9))
-        pointers = np.searchsorted(contexts, np.arange(size + 1))
-        if self.grams:
-            self.grams[-1].backoff_codes, self.grams[-1].backoff_levels = _quantise(backoff)
-        else:
-            self.backoff = backoff
-        self.grams.append(_Level(EliasFano(keys, size * self.words + 1), EliasFano(pointers, len(keys) + 1), *_quantise(log_p),
-                                 np.zeros(len(keys), np.uint8), np.zeros(256)))
-        self._counts, self._log_top = counts, log_p
-
-    def _shorter(self, contexts: np.ndarray, words: np.ndarray) -> np.ndarray:
-        """Log probability of each word after its context without the first word."""
-        if not self.grams:
-            return self.log_unigram[words]
-        path, node = [], contexts
-        for level in reversed(self.grams):
-            key = level.keys.values()[node]
-            path.append((key % np.uint64(self.words)).astype(np.int64))
-            node = (key // np.uint64(self.words)).astype(np.int64)
-        tail = np.stack([*path[::-1], words], axis=1)
-        flat, begins = tail.ravel(), np.zeros(tail.size, bool)
-        begins[::tail.shape[1]] = True
-        return self.score(flat, begins)[tail.shape[1] - 1::tail.shape[1]]
-
-    def nodes(self, words: np.ndarray, begins: np.ndarray, level: int) -> np.ndarray:
-        """Per position, the node of the n-gram of ``level`` + 1 words that ends there, or -1."""
-        node = words
-        for k in range(level):
-            node = self._step(node, words, begins, k)
-        return node
-
-    def _step(self, node: np.ndarray, words: np.ndarray, begins: np.ndarray, k: int) -> np.ndarray:
-        context = self._context(node, begins)
-        out = np.full(len(words), -1, np.int64)
-        at = np.flatnonzero((context >= 0) & (words >= 0))
-        out[at] = self.grams[k].keys.find(context[at] * self.words + words[at])
-        return out
-
-    @staticmethod
-    def _context(node: np.ndarray, begins: np.ndarray) -> np.ndarray:
-        context = np.concatenate([[-1], node[:-1]]) if len(node) else node
-        return np.where(begins, -1, context)
-
-    def score(self, words: np.ndarray, begins: np.ndarray) -> np.ndarray:
-        """Log10 probability of each word given those before it in its text. ``begins`` marks first
-        words. A word of -1 (not in the table) gets only the back-off weights."""
-        total = np.where(words >= 0, self.log_unigram[words], 0.0) if self.words else np.zeros(len(words))
-        node = words
-        for k, level in enumerate(self.grams):
-            context = self._context(node, begins)
-            after = self._step(node, words, begins, k)
-            weights = self.backoff if k == 0 else self.grams[k - 1].backoff_levels[self.grams[k - 1].backoff_codes]
-            if len(weights):
-                total += np.where((context >= 0) & (after < 0), weights[context], 0.0)
-            hit = after >= 0
-            total[hit] = level.levels[level.codes[after[hit]]]
-            node = after
-        return total
+        return len(self.counts)
+
+    def add_pairs(self, keys: np.ndarray, values: np.ndarray) -> None:
+        """Set the pairs, given as sorted keys ``context * words + word``, and their numbers."""
+        contexts = keys // np.uint64(max(1, self.words))
+        self.successors = EliasFano(keys, self.words ** 2 + 1)
+        self.pointers = EliasFano(np.searchsorted(contexts, np.arange(self.words + 1, dtype=np.uint64)), len(keys) + 1)
+        self.codes, self.levels = _quantise(values)
+        self._first = None
+
+    def find_pairs(self, contexts: np.ndarray, words: np.ndarray) -> np.ndarray:
+        """Position of each pair of word positions among the successors of its context, or -1."""
+        if self._first is None:
+            self._first = self.pointers.values().astype(np.int64)
+        return self.successors.find(contexts * self.words + words, self._first[contexts], self._first[contexts + 1])
+
+    def values(self, pairs: np.ndarray) -> np.ndarray:
+        return self.levels[self.codes[pairs]]

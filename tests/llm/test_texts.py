@@ -138,13 +138,25 @@ def test_language_model_scores(spark):
     texts = ODD[:9] + [sentence() for _ in range(300)]
     docs = frame(spark, texts)
     rows = language_model.score_texts(docs).collect()
+    # With only the most frequent words and pairs in the trie, the others are counted where they meet.
+    spread = {r.doc_id: r for r in language_model.score_texts(docs, frequent_share=0.02).collect()}
     assert len(rows) == len(texts) + 1
     tokens = [[*WORD.findall(re.sub("[A-Z]", lambda m: m[0].lower(), t or "")), None] for t in texts]
     held = [zlib.crc32(str(i).encode()) % 7 == 2 for i in range(len(texts))]
     counts = Counter(t for i in [*range(len(texts)), 0] if not held[i] for t in tokens[i])
+    pairs = Counter(p for i in [*range(len(texts)), 0] if not held[i] for p in zip([None, *tokens[i]], tokens[i]))
     total = sum(counts.values())
+    prior = language_model.PRIOR
+
+    def log_probability(before, word):
+        share = (counts[word] + 1) / (total + len(counts) + 1)
+        return math.log10((pairs[before, word] + prior * share) / (counts[before] + prior))
+
     for r in rows:
         own = tokens[r.doc_id]
+        score = sum(log_probability(*pair) for pair in zip([None, *own], own))
+        assert math.isclose(r.score, score, rel_tol=0.01) and math.isclose(spread[r.doc_id].score, score, rel_tol=0.01)
+        assert (spread[r.doc_id].n_known, spread[r.doc_id].train_tokens) == (r.n_known, total)
         assert (r.held_out, r.n_tokens, r.n_known, r.train_tokens) == (held[r.doc_id], len(own), sum(counts[t] > 0 for t in own), total)
         assert math.isclose(r.base_score, sum(math.log10((counts[t] + 1) / (total + len(counts) + 1)) for t in own), rel_tol=1e-6)
     unseen = [r for r in rows if r.held_out and r.doc_id >= 9]
