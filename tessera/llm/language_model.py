@@ -5,8 +5,8 @@ The probability of a word w after v is ``(c(v, w) + PRIOR * p(w)) / (c(v) + PRIO
 add-one share of w.
 
 Words and pairs that make up at least 2**-20 of all tokens, at most about a million of each at any
-corpus size, are sent to all tasks as a compact trie. The places of all others are shuffled by the
-rare word or pair, where they are counted and scored at once. None of those groups can be large,
+corpus size, are sent to all tasks as a compact trie. The places of all others meet in buckets, by a
+hash of the rare word or pair, and are counted and scored there. The buckets have about equal sizes,
 because what is frequent stands in the trie.
 """
 
@@ -16,19 +16,27 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tessera.llm.ngram_trie import NgramTrie
-from tessera.llm.words import SPACED, batches_of, chain, hash_words, mix
+from tessera.llm.words import SPACED, batches_of, hash_words, mix
 from tessera.session import materialize, ship_package
 
 PRIOR = 1000.0
 FREQUENT_SHARE = 2.0 ** -20
 END = mix(np.array([0xE4D], np.uint64))[0]
 _SLICE = 4 << 20
-_PLACES = ("row long, key long, before long, prior float, doc_id long, held_out boolean, n_tokens long, n_known long, "
-           "base_score double, score double")
+_BUCKET_TOKENS = 8 << 20
+_SUMS = {"row": "long", "doc_id": "long", "held_out": "boolean", "n_tokens": "long", "n_known": "long",
+         "base_score": "double", "score": "double"}
+_PLACES = {"bucket": "int", "pairs": "array<long>", "pair_words": "array<int>", "pair_rows": "array<long>",
+           "rare": "array<long>", "rare_pairs": "array<long>", "rare_rows": "array<long>",
+           "texts": f"array<struct<{', '.join(f'{name}: {kind}' for name, kind in _SUMS.items())}>>"}
+
+
+def _ddl(columns: dict[str, str]) -> str:
+    return ", ".join(f"{name} {kind}" for name, kind in columns.items())
 
 
 def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -84,6 +92,20 @@ def train(texts: DataFrame, frequent_share: float = FREQUENT_SHARE) -> tuple[Ngr
     return trie, tokens, distinct
 
 
+def _by_bucket(keys: np.ndarray, n: int, *columns: np.ndarray) -> list[pa.ListArray]:
+    """Each column as ``n`` lists, one per bucket of the keys."""
+    buckets = (keys % np.uint64(n)).astype(np.int64)
+    order = np.argsort(buckets, kind="stable")
+    ends = pa.array(np.concatenate([[0], np.cumsum(np.bincount(buckets, minlength=n))]).astype(np.int32))
+    return [pa.ListArray.from_arrays(ends, pa.array(column[order])) for column in columns]
+
+
+def _learnt(keys: np.ndarray, held_out: np.ndarray) -> np.ndarray:
+    """For each place, how many training places have the same key."""
+    _, which = np.unique(keys, return_inverse=True)
+    return np.bincount(which, ~held_out)[which] if len(keys) else np.zeros(0)
+
+
 def score_texts(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
                 frequent_share: float = FREQUENT_SHARE) -> DataFrame:
     """One row per input row: ``doc_id``, ``held_out``, ``n_tokens``, ``n_known``, ``train_tokens``,
@@ -101,59 +123,65 @@ def score_texts(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     trie, tokens, distinct = train(rows.filter("not held_out"), frequent_share)
     shared = spark.sparkContext.broadcast(trie)
     mass = float(tokens + distinct + 1)
+    buckets = 8 + tokens // _BUCKET_TOKENS
 
     def places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """A row per text with the sums over its frequent words and pairs, and one per other place."""
+        """Per slice of texts and bucket, the places that are counted there. One bucket also takes
+        the texts themselves, with their sums over what the trie holds."""
         model = shared.value
-        share = (model.counts + 1) / mass
-        log_share, log_context = np.log10(share), np.log10(model.counts + PRIOR)
+        log_share, log_context = np.log10((model.counts + 1) / mass), np.log10(model.counts + PRIOR)
         for batch in batches:
             for piece in batches_of(batch, "text", _SLICE):
                 hashes, before, owner = _tokens(piece.column("text"))
                 words, contexts = model.index.find(hashes), model.index.find(before)
-                size, known = len(piece), words >= 0
+                known = words >= 0
                 pairs = np.full(len(words), -1, np.int64)
                 both = np.flatnonzero(known & (contexts >= 0))
                 pairs[both] = model.find_pairs(contexts[both], words[both])
                 base, score = np.zeros(len(words)), np.zeros(len(words))
                 base[known], score[known] = log_share[words[known]], -log_context[words[known]]
                 score[pairs >= 0] += model.values(pairs[pairs >= 0])
-                # A rare word's places meet under the word, those of a frequent one under the pair.
-                open_ = np.flatnonzero(pairs < 0)
-                rare = ~known[open_]
-                key = np.where(rare, hashes[open_], chain(np.stack([before[open_], hashes[open_]], 1).ravel(), 2)[::2])
-                prior = np.zeros(len(open_), np.float32)
-                prior[~rare] = PRIOR * share[words[open_[~rare]]]
-                row = piece.column("row").to_numpy()
-                held = piece.column("held_out").to_numpy(zero_copy_only=False)
-                none = pa.nulls(len(open_), pa.int64())
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(row[owner[open_]]), pa.array(key.view(np.int64)),
-                     pa.array(np.where(rare, before[open_], np.uint64(0)).view(np.int64)), pa.array(prior), none,
-                     pa.array(held[owner[open_]]), none, none, none.cast(pa.float64()), none.cast(pa.float64())], names)
+                size, row = len(piece), piece.column("row").to_numpy()
+                texts = pa.StructArray.from_arrays(
+                    [piece.column("row"), piece.column("doc_id"), piece.column("held_out"), pa.array(np.bincount(owner, minlength=size)),
+                     pa.array(np.bincount(owner, known, size).astype(np.int64)), pa.array(np.bincount(owner, base, size)),
+                     pa.array(np.bincount(owner, score, size))], list(_SUMS))
+                ends = np.where(np.arange(buckets + 1) > row[0] % buckets, size, 0).astype(np.int32)
+                # The lowest bit of a place's row tells whether its text is held out.
+                marked = (row << 1 | piece.column("held_out").to_numpy(zero_copy_only=False))[owner]
+                both_words = mix(before * np.uint64(3) + hashes)
+                other, rare = np.flatnonzero(known & (pairs < 0)), np.flatnonzero(~known)
                 yield pa.RecordBatch.from_arrays(
-                    [piece.column("row"), pa.array(mix(row.astype(np.uint64)).view(np.int64)), pa.nulls(size, pa.int64()),
-                     pa.nulls(size, pa.float32()), piece.column("doc_id"), piece.column("held_out"),
-                     pa.array(np.bincount(owner, minlength=size)), pa.array(np.bincount(owner, known, size).astype(np.int64)),
-                     pa.array(np.bincount(owner, base, size)), pa.array(np.bincount(owner, score, size))], names)
-
-    names = [field.split()[0] for field in _PLACES.split(", ")]
-    learnt = F.when(F.col("before").isNotNull() & ~F.col("held_out"), 1).otherwise(0)
-    placed = (rows.withColumn("row", F.monotonically_increasing_id()).mapInArrow(places, _PLACES)
-              .withColumn("pair_count", F.sum(learnt).over(Window.partitionBy("key", "before")))
-              .withColumn("word_count", F.sum(learnt).over(Window.partitionBy("key"))))
-    rare = F.col("prior") == 0
-    share = (F.col("word_count") + 1) / F.lit(mass)
-    return placed.select(
-        "row", "doc_id", "held_out", "n_tokens",
-        F.coalesce("n_known", F.when(rare & (F.col("word_count") > 0), 1).otherwise(0)).alias("n_known"),
-        F.coalesce("base_score", F.when(rare, F.log10(share)).otherwise(0.0)).alias("base_score"),
-        F.coalesce("score", F.when(rare, F.log10(F.col("pair_count") + PRIOR * share) - F.log10(F.col("word_count") + PRIOR))
-                   .otherwise(F.log10(F.col("pair_count") + F.col("prior")))).alias("score"),
-    ).groupBy("row").agg(
-        F.max("doc_id").alias("doc_id"), F.max("held_out").alias("held_out"), F.max("n_tokens").alias("n_tokens"),
-        F.sum("n_known").alias("n_known"), F.lit(tokens).cast("long").alias("train_tokens"),
-        F.sum("base_score").alias("base_score"), F.sum("score").alias("score")).drop("row")
+                    [pa.array(np.arange(buckets, dtype=np.int32)),
+                     *_by_bucket(both_words[other], buckets, both_words[other].view(np.int64), words[other].astype(np.int32), marked[other]),
+                     *_by_bucket(hashes[rare], buckets, hashes[rare].view(np.int64), both_words[rare].view(np.int64), marked[rare]),
+                     pa.ListArray.from_arrays(pa.array(ends), texts)], list(_PLACES))
+
+    def count_places(bucket: pa.Table) -> pa.Table:
+        """The bucket's texts, and per text the sums over its places in the bucket."""
+        def column(name: str) -> np.ndarray:
+            return bucket.column(name).combine_chunks().flatten().to_numpy(zero_copy_only=False)
+
+        share = (shared.value.counts + 1) / mass
+        at, rare_at = column("pair_rows"), column("rare_rows")
+        score = np.log10(_learnt(column("pairs"), at & 1 == 1) + PRIOR * share[column("pair_words")])
+        word_count = _learnt(column("rare"), rare_at & 1 == 1)
+        rare_share = (word_count + 1) / mass
+        rare_score = np.log10(_learnt(column("rare_pairs"), rare_at & 1 == 1) + PRIOR * rare_share) - np.log10(word_count + PRIOR)
+        row, which = np.unique(np.concatenate([at, rare_at]) >> 1, return_inverse=True)
+        of_rare, size = which[len(at):], len(row)
+        sums = pa.table([row, pa.nulls(size, pa.int64()), pa.nulls(size, pa.bool_()), pa.nulls(size, pa.int64()),
+                         np.bincount(of_rare, word_count > 0, size).astype(np.int64), np.bincount(of_rare, np.log10(rare_share), size),
+                         np.bincount(which, np.concatenate([score, rare_score]), size)], list(_SUMS))
+        texts = bucket.column("texts").combine_chunks().flatten()
+        return pa.concat_tables([sums, pa.Table.from_struct_array(texts).cast(sums.schema)])
+
+    return (rows.withColumn("row", F.monotonically_increasing_id()).mapInArrow(places, _ddl(_PLACES))
+            .groupBy("bucket").applyInArrow(count_places, _ddl(_SUMS))
+            .groupBy("row").agg(
+                F.max("doc_id").alias("doc_id"), F.max("held_out").alias("held_out"), F.max("n_tokens").alias("n_tokens"),
+                F.sum("n_known").alias("n_known"), F.lit(tokens).cast("long").alias("train_tokens"),
+                F.sum("base_score").alias("base_score"), F.sum("score").alias("score")).drop("row"))
 
 
 def document_scores(spark, tables_dir: str) -> DataFrame:
