@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.functions.parse import release_period
@@ -67,6 +67,19 @@ def available_periods(history: DataFrame, wanted: Sequence[str] = DEFAULT_WANTED
                     F.col("period").isin(list(wanted)).alias("is_wanted")))
 
 
+def period_growth(history: DataFrame) -> DataFrame:
+    """Each archived half-year value beside the one before it that the history stores, and its growth
+    in percent. Bare years, missing values and gaps are passed over; growth from 0 is null."""
+    half_years = history.filter(F.col("period").rlike(r"^[0-9]{4}-[12]\z"))
+    values = (half_years.groupBy("pipeline_id", "country", "period").agg(latest_value().alias("gdp_usd_billion"))
+              .filter("gdp_usd_billion IS NOT NULL"))
+    in_order = Window.partitionBy("pipeline_id", "country").orderBy("period")
+    before = F.col("previous_gdp")
+    return (values.withColumn("previous_period", F.lag("period").over(in_order))
+            .withColumn("previous_gdp", F.lag("gdp_usd_billion").over(in_order))
+            .withColumn("growth_pct", F.try_divide(100 * (F.col("gdp_usd_billion") - before), before)))
+
+
 def known_keys(history: DataFrame) -> DataFrame:
     return history.select("pipeline_id", "country").distinct()
 
@@ -193,6 +206,24 @@ def gdp_history_backfill_year(spark: SparkSession, tables_dir: str, year: str =
     return rows
 
 
+def gdp_period_growth(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Growth of each economy's GDP from one archived release to the next one stored."""
+    return period_growth(read_table(spark, tables_dir, "gdp_history"))
+
+
+PERIOD_GROWTH_SQL = """
+WITH r AS (
+  SELECT pipeline_id, country, period, gdp_usd_billion,
+         row_number() OVER (PARTITION BY pipeline_id, country, period
+                            ORDER BY archived_at DESC, gdp_usd_billion DESC NULLS LAST) AS rn
+  FROM gdp_history WHERE regexp_full_match(period, '[0-9]{4}-[12]')
+), v AS (SELECT * EXCLUDE (rn) FROM r WHERE rn = 1 AND gdp_usd_billion IS NOT NULL)
+SELECT v.*, b.period AS previous_period, b.gdp_usd_billion AS previous_gdp,
+       100 * (v.gdp_usd_billion - b.gdp_usd_billion) / nullif(b.gdp_usd_billion, 0) AS growth_pct
+FROM v LEFT JOIN v b ON b.pipeline_id = v.pipeline_id AND b.country = v.country
+  AND b.period = (SELECT max(x.period) FROM v x WHERE x.pipeline_id = v.pipeline_id AND x.country = v.country AND x.period < v.period)
+"""
+
 GDP_HISTORY_WIDE_SQL = """
 WITH r AS (
   SELECT pipeline_id, country, period, gdp_usd_billion,

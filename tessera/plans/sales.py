@@ -1,4 +1,5 @@
-"""Sales reports over the order database: a monthly rollup, products bought together, and employees."""
+"""Sales reports over the order database: a monthly rollup, products bought together, employees, and
+customers who come back."""
 
 from __future__ import annotations
 
@@ -81,6 +82,22 @@ def sales_per_employee(orders: DataFrame, employees: DataFrame, details: DataFra
                     F.coalesce("revenue", none).cast("decimal(38,2)").alias("revenue"), "last_order_date"))
 
 
+def customer_retention(orders: DataFrame) -> DataFrame:
+    """Of the customers whose first order fell in a month, how many order in each month after it, up to
+    the latest month with an order. Months in which none of them orders count 0."""
+    months = (orders.filter("customer_id IS NOT NULL AND order_date IS NOT NULL")
+              .select("customer_id", (F.year("order_date") * 12 + F.month("order_date") - 1).alias("month")).distinct())
+    active = (months.withColumn("cohort", F.min("month").over(Window.partitionBy("customer_id")))
+              .groupBy("cohort", (F.col("month") - F.col("cohort")).alias("months_since")).agg(F.count(F.lit(1)).alias("customers")))
+    last = months.agg(F.max("month")).scalar()
+    every_month = (active.filter("months_since = 0")
+                   .select("cohort", F.col("customers").alias("cohort_size"), F.explode(F.sequence(F.lit(0), last - F.col("cohort"))).alias("months_since")))
+    customers = F.coalesce("customers", F.lit(0))
+    return (every_month.join(active, ["cohort", "months_since"], "left")
+            .select(F.make_date(F.floor(F.col("cohort") / 12).cast("int"), F.col("cohort") % 12 + 1, F.lit(1)).alias("cohort_month"), "months_since",
+                    customers.alias("customers"), "cohort_size", (customers / F.col("cohort_size")).alias("share")))
+
+
 def _read(spark: SparkSession, tables_dir: str, *names: str) -> list[DataFrame]:
     return [read_table(spark, tables_dir, name) for name in names]
 
@@ -98,6 +115,21 @@ def employee_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sales_per_employee(*_read(spark, tables_dir, "shop_orders", "shop_employees", "order_details", "products"))
 
 
+def shop_customer_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many of each month's new customers order again in the months after."""
+    return customer_retention(*_read(spark, tables_dir, "shop_orders"))
+
+
+CUSTOMER_RETENTION_SQL = """
+WITH o AS (SELECT DISTINCT customer_id, date_trunc('month', order_date)::DATE AS m FROM shop_orders WHERE customer_id IS NOT NULL AND order_date IS NOT NULL),
+f AS (SELECT customer_id, min(m) AS c FROM o GROUP BY 1),
+s AS (SELECT c, count(*) AS size FROM f GROUP BY c),
+g AS (SELECT c, size, unnest(range(date_diff('month', c, (SELECT max(m) FROM o)) + 1)) AS k FROM s)
+SELECT g.c AS cohort_month, g.k::INTEGER AS months_since, count(o.customer_id) AS customers, g.size AS cohort_size, count(o.customer_id) / g.size AS share
+FROM g JOIN f ON f.c = g.c LEFT JOIN o ON o.customer_id = f.customer_id AND date_diff('month', g.c, o.m) = g.k
+GROUP BY ALL
+"""
+
 SALES_ROLLUP_SQL = """
 WITH l AS (
   SELECT date_trunc('month', o.order_date)::DATE AS month, p.category_id, d.order_id, coalesce(p.price * d.quantity, 0) AS amount

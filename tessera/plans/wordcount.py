@@ -53,6 +53,23 @@ def top_n_words(counts: DataFrame, n: int = 100) -> DataFrame:
                       "word", "n")
 
 
+def keywords(lines: DataFrame, n: int = 10) -> DataFrame:
+    """The ``n`` words of each path that best set it apart: occurrences times
+    ln(1 + paths / paths that hold the word), to 6 decimals; ties by word in code point order."""
+    counts = (lines.select("path", F.explode(split_ws(F.col("line"))).alias("word"))
+              .groupBy("path", "word").agg(F.count(F.lit(1)).alias("n")))
+    spread = counts.groupBy("word").agg(F.count(F.lit(1)).alias("books"))
+    total = counts.agg(F.count_distinct("path")).scalar()
+    scored = counts.join(spread, "word").withColumn("score", F.round(F.col("n") * F.log1p(total / F.col("books")), 6))
+    rank = F.row_number().over(Window.partitionBy("path").orderBy(F.col("score").desc(), "word"))
+    return scored.withColumn("rank", rank).filter(F.col("rank") <= n).select("path", "rank", "word", "n", "books", "score")
+
+
+def book_keywords(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten words that set each book apart from the others."""
+    return keywords(lines_under(read_table(spark, tables_dir, "text_lines"), BOOKS_PREFIX))
+
+
 def word_count(spark: SparkSession, tables_dir: str, destination: str | None = None) -> DataFrame:
     """The word-count job over the books folder: counts written as ``word<TAB>n`` lines sorted by
     word to ``destination`` (by default a new folder), failing if it exists; returns them as written."""
@@ -84,6 +101,21 @@ WHERE word <> ''
 GROUP BY word
 """
 
+BOOK_KEYWORDS_SQL = f"""
+WITH w AS (
+  SELECT path, word, count(*) AS n
+  FROM (SELECT path, unnest(regexp_split_to_array(line, '{_WS_RE2}+')) AS word
+        FROM text_lines WHERE starts_with(path, '{BOOKS_PREFIX}')) t
+  WHERE word <> '' GROUP BY ALL
+), s AS (
+  SELECT *, count(*) OVER (PARTITION BY word) AS books FROM w
+), r AS (
+  SELECT *, round(n * ln(1 + (SELECT count(DISTINCT path) FROM w) / books), 6) AS score FROM s
+)
+SELECT path, (row_number() OVER (PARTITION BY path ORDER BY score DESC, word))::INTEGER AS rank, word, n, books, score
+FROM r QUALIFY rank <= 10
+"""
+
 SUM_KEYED_COUNTS_SQL = f"""
 WITH t AS (
   SELECT line, instr(line, chr(9)) AS p FROM text_lines WHERE starts_with(path, '{COUNTS_PREFIX}')

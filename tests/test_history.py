@@ -13,6 +13,7 @@ def test_history_queries_match_sql(spark, request, data):
     assert_same_rows(H.gdp_history_wide(spark, d), d, H.GDP_HISTORY_WIDE_SQL)
     assert_same_rows(H.gdp_history_lookup_period(spark, d), d, H.GDP_HISTORY_LOOKUP_SQL)
     assert_same_rows(H.gdp_history_available_periods(spark, d), d, H.GDP_HISTORY_AVAILABLE_PERIODS_SQL)
+    assert_same_rows(H.gdp_period_growth(spark, d), d, H.PERIOD_GROWTH_SQL)
 
 
 def _hist(spark, rows):
@@ -61,3 +62,11 @@ def test_archive_and_backfill_jobs_rewrite_periods(spark, sf001):
     assert new.count() >= old.select("pipeline_id", "country", "period").distinct().count() - 1000000
     rows = H.gdp_history_backfill_year(spark, sf001)
     assert rows.count() == old.select("pipeline_id", "country").distinct().count()
+
+
+def test_growth_passes_over_gaps_and_bare_years(spark):
+    t0, t1 = dt.datetime(2024, 1, 1), dt.datetime(2025, 5, 2)
+    hist = _hist(spark, [(1, "A", "2023-1", 90.0, t0), (1, "A", "2023-1", 100.0, t1), (1, "A", "2023-2", None, t0), (1, "A", "2024", 5.0, t0),
+                         (1, "A", "2024-1", 110.0, t0), (1, "A", "2024-1\n", 1.0, t0), (2, "A", "2024-1", 0.0, t0), (2, "A", "2024-2", 3.0, t0)])
+    got = sorted(((r.pipeline_id, r.period, r.previous_period, r.growth_pct) for r in H.period_growth(hist).collect()), key=str)
+    assert got == [(1, "2023-1", None, None), (1, "2024-1", "2023-1", 10.0), (2, "2024-1", None, None), (2, "2024-2", "2024-1", None)]

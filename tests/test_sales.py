@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 from oracle import assert_same_rows
 from tessera.plans import sales as S
 
-CASES = [(S.shop_sales_rollup, S.SALES_ROLLUP_SQL), (S.products_bought_together, S.BOUGHT_TOGETHER_SQL), (S.employee_sales, S.EMPLOYEE_SALES_SQL)]
+CASES = [(S.shop_sales_rollup, S.SALES_ROLLUP_SQL), (S.products_bought_together, S.BOUGHT_TOGETHER_SQL), (S.employee_sales, S.EMPLOYEE_SALES_SQL),
+         (S.shop_customer_retention, S.CUSTOMER_RETENTION_SQL)]
 
 
 @pytest.mark.parametrize("data", ["sf001", "odd"])
@@ -39,3 +40,13 @@ def test_large_baskets_lose_and_repeat_no_pair(spark, part_products):
     assert {(r.product_a, r.product_b): r.orders_both for r in got} == {pair: n for pair, n in expected.items() if n} and len(got) == sum(map(bool, expected.values()))
     for r in got:
         assert (r.orders_a, r.orders_b) == (held[r.product_a], held[r.product_b]) and abs(r.lift - r.orders_both * 6 / (r.orders_a * r.orders_b)) < 1e-12
+
+
+def test_months_without_a_returning_customer_count_none(spark):
+    # Made-up orders over a turn of the year.
+    days = [(1, dt.datetime(2023, 11, 30)), (1, dt.datetime(2023, 11, 1)), (1, dt.datetime(2024, 1, 1)), (2, dt.datetime(2023, 11, 2)),
+            (3, dt.datetime(2023, 12, 31)), (None, dt.datetime(2024, 5, 1)), (4, None)]
+    orders = spark.createDataFrame(days, "customer_id long, order_date timestamp_ntz")
+    got = sorted((r.cohort_month.isoformat()[:7], r.months_since, r.customers, r.cohort_size, r.share) for r in S.customer_retention(orders).collect())
+    assert got == [("2023-11", 0, 2, 2, 1.0), ("2023-11", 1, 0, 2, 0.0), ("2023-11", 2, 1, 2, 0.5), ("2023-12", 0, 1, 1, 1.0), ("2023-12", 1, 0, 1, 0.0)]
+    assert S.customer_retention(orders.limit(0)).count() == 0

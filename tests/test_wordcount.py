@@ -11,6 +11,7 @@ def test_word_queries_match_sql(spark, request, data):
     assert_same_rows(W.word_count(spark, d), d, W.WORD_COUNT_SQL)
     assert_same_rows(W.sum_keyed_counts(spark, d), d, W.SUM_KEYED_COUNTS_SQL)
     assert_same_rows(W.top_words(spark, d), d, W.TOP_WORDS_SQL)
+    assert_same_rows(W.book_keywords(spark, d), d, W.BOOK_KEYWORDS_SQL)
 
 
 def test_tokens_keep_case_and_punctuation(spark):
@@ -33,3 +34,10 @@ def test_an_earlier_result_is_never_replaced(spark, sf001, tmp_path):
     with pytest.raises(AnalysisException):
         W.word_count(spark, sf001, place)
     assert spark.read.text(place).count() == words
+
+
+def test_words_of_few_books_weigh_more(spark):
+    lines = spark.createDataFrame([("x", "a a b"), ("y", "b"), ("z", " "), ("z", None)], "path string, line string")
+    got = sorted((r.path, r["rank"], r.word, r.n, r.books, r.score) for r in W.keywords(lines).collect())
+    assert got == [("x", 1, "a", 2, 1, 2.197225), ("x", 2, "b", 1, 2, 0.693147), ("y", 1, "b", 1, 2, 0.693147)]
+    assert W.keywords(lines.limit(0)).count() == 0
