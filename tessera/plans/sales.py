@@ -127,7 +127,7 @@ s AS (SELECT c, count(*) AS size FROM f GROUP BY c),
 g AS (SELECT c, size, unnest(range(date_diff('month', c, (SELECT max(m) FROM o)) + 1)) AS k FROM s)
 SELECT g.c AS cohort_month, g.k::INTEGER AS months_since, count(o.customer_id) AS customers, g.size AS cohort_size, count(o.customer_id) / g.size AS share
 FROM g JOIN f ON f.c = g.c LEFT JOIN o ON o.customer_id = f.customer_id AND date_diff('month', g.c, o.m) = g.k
-GROUP BY ALL
+GROUP BY g.c, g.k, g.size
 """
 
 SALES_ROLLUP_SQL = """
